@@ -23,7 +23,7 @@ from farelens.sources.workspace import materialize
 
 Scorer = Callable[[DataFrame, str], DataFrame]
 
-HASHED_LEVELS = 2**15
+HASHED_LEVELS = 2**14
 _CELLS_PER_TASK = 25_000
 _SOLVER_SETTINGS = {
     "featuresCol": "_levels",
@@ -31,7 +31,7 @@ _SOLVER_SETTINGS = {
     "weightCol": "_weight",
     "predictionCol": "_prediction",
     "standardization": False,
-    "maxIter": 100,
+    "maxIter": 20,
     "tol": 1e-5,
 }
 

@@ -121,7 +121,8 @@ def fit_multinomial(
     groups = groups.withColumn("start", F.expr(f"nvl2(_sizes[0], array({', '.join(start)}), NULL)"))
 
     width = len(formula.terms)
-    unique = f"converged AND rank = {width} * (size(array_compact(_sizes)) - 1)"
+    unknowns = f"{width} * (size(array_compact(_sizes)) - 1)"
+    unique = f"_sizes[0] > 0 AND rank = {unknowns} AND (converged OR rank = 0)"
 
     def of_class(array: str) -> Column:
         with_base = f"concat(array_repeat(0D, {width}), {array})"

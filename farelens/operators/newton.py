@@ -36,6 +36,7 @@ _CONVERGED = 1e-8
 _NEARLY_CONVERGED = 1e-4
 _NOISE = 1e-13
 _IDLE_PASSES = 3
+_REACH = 1e5
 
 
 class Loss(NamedTuple):
@@ -126,7 +127,7 @@ def _fit_block(
     search = _Search(matrix("start"), matrix("_extent"), objective.floor)
     while search.active.any():
         active, candidates = search.propose()
-        search.advance(active, candidates, *evaluate(active, candidates))
+        search.advance(active, candidates, evaluate(active, candidates))
 
     vectors = pa.list_(pa.float64())
     results = {
@@ -141,6 +142,12 @@ def _fit_block(
     return pa.table(dict(zip(kept.column_names, kept.columns, strict=True)) | results)
 
 
+class _Sums(NamedTuple):
+    loss: np.ndarray
+    gradient: np.ndarray
+    hessian: np.ndarray
+
+
 class _Pass:
     """One Spark job that sums the loss, gradient and Hessian of every candidate."""
 
@@ -166,9 +173,7 @@ class _Pass:
             terms.append(f"_curvature_{i // width}_{j // width} * {x[i]} * {x[j]}")
         self._sums = F.expr(f"array({', '.join(f'sum({term} * n)' for term in terms)}) AS sums")
 
-    def __call__(
-        self, groups: np.ndarray, candidates: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def __call__(self, groups: np.ndarray, candidates: np.ndarray) -> _Sums:
         count, per_group, size = candidates.shape
         trials = (
             self._keys.take(groups.repeat(per_group))
@@ -184,7 +189,7 @@ class _Pass:
         rows, columns = self._upper
         hessian = np.empty((count, per_group, size, size))
         hessian[..., rows, columns] = hessian[..., columns, rows] = sums[..., 1 + size :]
-        return sums[..., 0], sums[..., 1 : 1 + size], hessian
+        return _Sums(sums[..., 0], sums[..., 1 : 1 + size], hessian)
 
 
 class _Search:
@@ -202,61 +207,66 @@ class _Search:
         self._extent = extent
         self._floor = floor
         self._step = np.zeros_like(start)
+        self._descent = np.zeros(count)
+        self._lengths = np.tile(STEP_LENGTHS, (count, 1))
+        self._bracket = np.tile([0, np.inf], (count, 1))
         self._idle = np.zeros(count, dtype=int)
 
     def propose(self) -> tuple[np.ndarray, np.ndarray]:
         """Return the groups still searching and the coefficients that each should try."""
         active = np.flatnonzero(self.active)
-        lengths = STEP_LENGTHS if self.passes.any() else STEP_LENGTHS[:1]
-        return active, self.point[active, None] + lengths[:, None] * self._step[active, None]
-
-    def advance(
-        self,
-        active: np.ndarray,
-        candidates: np.ndarray,
-        loss: np.ndarray,
-        gradient: np.ndarray,
-        hessian: np.ndarray,
-    ) -> None:
-        """Move each group to its best candidate, or shorten its step if none is any better."""
-        usable = np.isfinite(loss) & np.isfinite(hessian).all(axis=(2, 3))
-        loss = np.where(usable, loss, np.inf)
+        lengths = self._lengths[active] if self.passes.any() else self._lengths[active, :1]
+        return active, self.point[active, None] + lengths[..., None] * self._step[active, None]
+
+    def advance(self, active: np.ndarray, candidates: np.ndarray, sums: _Sums) -> None:
+        """Move each group to its best acceptable candidate, or choose new lengths to try.
+
+        A candidate is acceptable if the loss has fallen and flattened there (Wolfe's conditions).
+        """
+        usable = np.isfinite(sums.loss) & np.isfinite(sums.hessian).all(axis=(2, 3))
+        slope = np.where(usable, np.einsum("gci,gi->gc", sums.gradient, self._step[active]), np.inf)
+        flat = (abs(slope) <= 0.9 * self._descent[active, None]) | (self._idle[active, None] > 0)
+        fallen = sums.loss <= self.loss[active, None] * (1 + _NOISE)
+        loss = np.where(usable & fallen & flat, sums.loss, np.inf)
         # Near the minimum the losses differ only by noise, and the plain step is the right one.
         choice = np.argmax(loss <= loss.min(axis=1, keepdims=True) * (1 + _NOISE), axis=1)
-        best = np.arange(len(active)), choice
-        better = usable[best] & (loss[best] <= self.loss[active] * (1 + _NOISE))
 
-        self._step[active[~better]] *= STEP_LENGTHS.min() / STEP_LENGTHS.max() / 4
-        chosen = np.flatnonzero(better), choice[better]
-        self._move(active[better], *(a[chosen] for a in (candidates, loss, gradient, hessian)))
+        found = np.isfinite(loss).any(axis=1)
+        chosen = np.flatnonzero(found), choice[found]
+        self._narrow(active[~found], slope[~found])
+        self._move(active[found], candidates[chosen], _Sums(*(part[chosen] for part in sums)))
         self.passes[active] += 1
         self.active &= np.isfinite(self.loss) & (self.passes < MAX_PASSES)
 
-    def _move(
-        self,
-        groups: np.ndarray,
-        point: np.ndarray,
-        loss: np.ndarray,
-        gradient: np.ndarray,
-        hessian: np.ndarray,
-    ) -> None:
-        inverse, self.rank[groups] = _pseudo_inverse(hessian)
-        step = -np.einsum("gij,gj->gi", inverse, gradient)
+    def _narrow(self, groups: np.ndarray, slope: np.ndarray) -> None:
+        """Try lengths between the longest that still descended and the shortest that didn't."""
+        lengths = self._lengths[groups]
+        low = np.where(slope < 0, lengths, self._bracket[groups, :1]).max(axis=1)
+        high = np.where(slope < 0, self._bracket[groups, 1:], lengths).min(axis=1)
+        self._bracket[groups] = np.column_stack([low, high])
+        ends = np.where(low > 0, low, high / _REACH), np.where(high < np.inf, high, low * _REACH)
+        self._lengths[groups] = np.geomspace(*ends, len(STEP_LENGTHS) + 2, axis=1)[:, 1:-1]
+
+    def _move(self, groups: np.ndarray, point: np.ndarray, sums: _Sums) -> None:
+        """Settle on a point, work out the next step from there and decide whether to go on."""
+        inverse, self.rank[groups] = _pseudo_inverse(sums.hessian)
+        step = -np.einsum("gij,gj->gi", inverse, sums.gradient)
+        descent = -np.einsum("gi,gi->g", sums.gradient, step)
         extent = self._extent[groups]
         change = (np.abs(step) * extent / (1 + np.abs(point) * extent)).max(axis=1)
-        gain = -np.einsum("gi,gi->g", gradient, step)
-        self._idle[groups] = np.where(gain <= _NOISE * loss, self._idle[groups] + 1, 0)
+        self._idle[groups] = np.where(descent <= _NOISE * sums.loss, self._idle[groups] + 1, 0)
 
         # Without a minimum the loss levels off too, but the steps stay long.
         level = self._idle[groups] >= _IDLE_PASSES
-        unbounded = loss < self._floor
+        unbounded = sums.loss < self._floor
         converged = (change <= np.where(level, _NEARLY_CONVERGED, _CONVERGED)) & ~unbounded
         self.point[groups] = np.where(converged[:, None], point + step, point)
         self.errors[groups] = np.sqrt(np.einsum("gii->gi", inverse))
-        self.loss[groups] = loss
+        self.loss[groups] = sums.loss
         self.converged[groups] = converged
         self.active[groups] = ~(converged | level | unbounded)
-        self._step[groups] = step
+        self._step[groups], self._descent[groups] = step, descent
+        self._lengths[groups], self._bracket[groups] = STEP_LENGTHS, [0, np.inf]
 
 
 def _pseudo_inverse(hessian: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,8 +7,12 @@ Most blocks are one or more named subqueries for a ``WITH`` clause.
 
 
 def known(value: str) -> str:
-    """A number with null in place of NaN."""
-    return f"if(isnan({value}), NULL, {value})"
+    """A number with null in place of NaN.
+
+    The test goes through text because DuckDB may decide ``isnan`` from a Parquet file's minimum
+    and maximum, which leave NaN out.
+    """
+    return f"if({value}::VARCHAR LIKE '%nan', NULL, {value})"
 
 
 def _all_known(*columns: str) -> str:

@@ -11,6 +11,7 @@ class Folder:
     """A local, HDFS or object-store folder, reached with the session's own credentials."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._path_class(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())

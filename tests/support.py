@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from farelens.operators.lookup import BROADCAST_SETTING
+from farelens.session import session_setting
+from farelens.sources.folders import Folder
 from farelens.sources.tables import COLUMN_TYPES
 
 NAN = math.nan
@@ -47,6 +55,49 @@ def write_tables(folder: Path, **tables: Iterable[Mapping[str, object]]) -> str:
     return str(folder)
 
 
+@contextmanager
+def large_input_settings(spark: SparkSession) -> Iterator[None]:
+    """Make small inputs take the paths of large ones: no broadcast, and no merged partitions."""
+    with (
+        session_setting(spark, BROADCAST_SETTING, 0),
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        yield
+
+
+@contextmanager
+def stop_at_write(table: str, published: bool = False) -> Iterator[None]:
+    """Simulate a stop when the files of a table are written, just before or after they count."""
+    create_text = Folder.create_text
+
+    def create_or_stop(folder: Folder, name: str, text: str) -> None:
+        stops = folder.path.endswith(f"/{table}/_manifests")
+        if published or not stops:
+            create_text(folder, name, text)
+        if stops:
+            raise RuntimeError("simulated stop")
+
+    with (
+        mock.patch.object(Folder, "create_text", create_or_stop),
+        pytest.raises(Exception, match="simulated stop"),
+    ):
+        yield
+
+
+def plan_of(result: DataFrame) -> str:
+    """Return the physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def pairwise_auc(scores: np.ndarray, positive: np.ndarray) -> float:
+    """The share of positive-negative pairs that the scores order right, with ties counting half."""
+    scores, positive = np.asarray(scores), np.asarray(positive, dtype=bool)
+    return float(np.sign(scores[positive, None] - scores[~positive]).mean() + 1) / 2
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in a data folder."""
     with duckdb.connect() as connection:
@@ -57,7 +108,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Return a result's rows as tuples, in a fixed order."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_table(result)
     return _in_order(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
@@ -71,14 +122,18 @@ def assert_rows(
         assert _close(row, other, tolerance), f"{row} instead of {other}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """Assert that a result has the columns, types and rows that the SQL gives."""
-    found, wanted = result.toArrow(), run_sql(sql, data_dir)
+    found, wanted = _as_table(result), run_sql(sql, data_dir)
     assert found.column_names == wanted.column_names
     assert [kind.id for kind in found.schema.types] == [kind.id for kind in wanted.schema.types]
     assert_rows(found, rows_of(wanted))
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sort by the exact values first, so that noise in the numbers can't change the order."""
 
