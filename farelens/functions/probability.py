@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 _SPECIAL_FUNCTIONS = "org.apache.commons.math3.special"
 _NORMAL_FROM_DEGREES = 1e7
-_EXACT_POISSON_MEANS = 8
-_EXACT_POISSON_COUNTS = 26
+_LARGEST_POISSON_COUNT = 10
 
 
 def sigmoid(log_odds: Column) -> Column:
@@ -59,25 +58,7 @@ def uniform_draw(seed: int, *keys: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)
 
 
-def poisson_draw(mean: Column, uniform: Column, angle: Column) -> Column:
-    """Turn two independent uniform draws into a Poisson count with a whole, positive mean.
-
-    Small means invert the distribution function. Larger ones use the normal distribution with
-    the same mean and variance.
-    """
-    table = ", ".join(
-        f"array({', '.join(f'{share!r}D' for share in _poisson_distribution(small))})"
-        for small in range(1, _EXACT_POISSON_MEANS + 1)
-    )
-    distribution = F.get(F.expr(f"array({table})"), (mean - 1).try_cast("int"))
-    normal = F.sqrt(-2 * F.log1p(-uniform)) * F.cos(angle * (2 * math.pi))
-    large = F.greatest(F.floor(mean + F.sqrt(mean) * normal + 0.5), F.lit(0))
-    count = F.when(mean > _EXACT_POISSON_MEANS, large)
-    for candidate in range(_EXACT_POISSON_COUNTS):
-        count = count.when(uniform < distribution[candidate], candidate)
-    return count.otherwise(_EXACT_POISSON_COUNTS)
-
-
-def _poisson_distribution(mean: int) -> list[float]:
-    chances = (math.exp(-mean) * mean**k / math.factorial(k) for k in range(_EXACT_POISSON_COUNTS))
-    return list(accumulate(chances))
+def poisson_draw(uniform: Column) -> Column:
+    """Turn a uniform draw into a Poisson count with mean 1."""
+    chances = [math.exp(-1) / math.factorial(count) for count in range(_LARGEST_POISSON_COUNT)]
+    return sum((uniform >= share).cast("int") for share in accumulate(chances))

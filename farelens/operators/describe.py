@@ -3,24 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelens.functions.values import quoted
+from farelens.operators.reshape import stack
 
 # 2^14 registers give a relative standard error of about 0.8%.
 _SKETCH_BITS = 14
+# A number takes eight running values, and Spark compiles an aggregate only up to 100 of them.
+_COLUMNS_AT_A_TIME = 10
 
 
-def describe(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def describe(rows: DataFrame, by: Sequence[str] = (), columnar: bool = False) -> DataFrame:
     """Describe every column, like ``DataFrame.describe`` but with typed results.
 
     Returns ``column_name`` and ``n``; for numbers ``mean``, ``stddev``, ``min_value`` and
     ``max_value``; and for other types ``min_text`` and ``max_text``.
+
+    Set ``columnar`` for Parquet or cached rows. The columns are then described a few at a time,
+    which reads no byte twice and is about twice as fast for wide tables.
     """
-    return _row_per_column(rows, by, _description)
+    columns = [quoted(name) for name in rows.columns if name not in by]
+    batches = batched(columns, _COLUMNS_AT_A_TIME) if columnar else [columns]
+    return stack(_row_per_column(rows.select(*by, *some), by, _description) for some in batches)
 
 
 def estimate_levels(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

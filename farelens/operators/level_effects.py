@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -24,7 +24,6 @@ from farelens.sources.workspace import materialize
 Scorer = Callable[[DataFrame, str], DataFrame]
 
 HASHED_LEVELS = 2**14
-_CELLS_PER_TASK = 25_000
 _SOLVER_SETTINGS = {
     "featuresCol": "_levels",
     "labelCol": "_label",
@@ -32,7 +31,6 @@ _SOLVER_SETTINGS = {
     "predictionCol": "_prediction",
     "standardization": False,
     "maxIter": 20,
-    "tol": 1e-5,
 }
 
 
@@ -50,57 +48,50 @@ class LevelEffects:
 
     def fit_mean(self, training: DataFrame, response: Column) -> Scorer:
         """Learn the mean of a number."""
-        cells = training.groupBy(*self._level_columns()).agg(
+        cells = training.groupBy(*self._levels()).agg(
             F.avg(response).alias("_label"), F.count("*").alias("_weight")
         )
-        return self._fit(cells, self._ridge, F.col("_prediction"))
+        return self._fit(cells, _ridge_regression, F.col("_prediction"))
 
     def fit_probability(self, training: DataFrame, happened: Column) -> Scorer:
         """Learn the probability of an event."""
         label = happened.cast("double").alias("_label")
-        cells = training.groupBy(*self._level_columns(), label).agg(F.count("*").alias("_weight"))
-        return self._fit(cells, self._logistic, vector_to_array(F.col("_probability"))[1])
-
-    def _ridge(self, cells: DataFrame, rows: int, spread: float) -> Transformer:
-        # MLlib divides the penalty by the label's standard deviation.
-        penalty = self.prior_rows / rows * spread
-        return LinearRegression(regParam=penalty, solver="l-bfgs", **_SOLVER_SETTINGS).fit(cells)
-
-    def _logistic(self, cells: DataFrame, rows: int, spread: float) -> Transformer:
-        # A row adds about p(1 - p), the label's variance, to the curvature of the loss.
-        penalty = self.prior_rows / rows * spread**2
-        outputs = {"probabilityCol": "_probability", "rawPredictionCol": "_log_odds"}
-        return LogisticRegression(regParam=penalty, **outputs, **_SOLVER_SETTINGS).fit(cells)
+        cells = training.groupBy(*self._levels(), label).agg(F.count("*").alias("_weight"))
+        return self._fit(cells, _logistic_regression, vector_to_array(F.col("_probability"))[1])
 
     def _fit(
-        self,
-        cells: DataFrame,
-        learn: Callable[[DataFrame, int, float], Transformer],
-        prediction: Column,
+        self, cells: DataFrame, learner: Callable[[float, float], Estimator], prediction: Column
     ) -> Scorer:
         cells = materialize(cells)
-        [(count, rows, least, most, spread)] = cells.selectExpr(
-            "count(*)", "sum(_weight)", "min(_label)", "max(_label)", _WEIGHTED_SPREAD
+        mean, square = (f"sum(_weight * pow(_label, {k})) / sum(_weight)" for k in (1, 2))
+        [(rows, least, most, spread)] = cells.selectExpr(
+            "sum(_weight)", "min(_label)", "max(_label)", f"sqrt(abs({square} - pow({mean}, 2)))"
         ).collect()
         if least == most:
             return lambda new, name: new.withColumn(name, F.lit(least).cast("double"))
-
-        names = [f"_level_{name}" for name in self.factors]
-        hasher = FeatureHasher(numFeatures=HASHED_LEVELS, inputCols=names, outputCol="_levels")
-        tasks = min(1 + count // _CELLS_PER_TASK, cells.sparkSession.sparkContext.defaultParallelism)
-        model = learn(hasher.transform(cells.repartition(tasks, *names)), rows, spread)
+        model = learner(self.prior_rows / rows, spread).fit(self._hashed(cells))
 
         def score(new: DataFrame, name: str) -> DataFrame:
-            levels = hasher.transform(new.select("*", *self._level_columns()))
-            return model.transform(levels).select(*new.columns, prediction.alias(name))
+            scored = model.transform(self._hashed(new.select("*", *self._levels())))
+            return scored.select(*new.columns, prediction.alias(name))
 
         return score
 
-    def _level_columns(self) -> list[Column]:
-        return [level.cast("string").alias(f"_level_{name}") for name, level in self.factors.items()]
+    def _levels(self) -> list[Column]:
+        return [level.alias(f"_level_{name}") for name, level in self.factors.items()]
+
+    def _hashed(self, levels: DataFrame) -> DataFrame:
+        names = [f"_level_{name}" for name in self.factors]
+        hasher = FeatureHasher(numFeatures=HASHED_LEVELS, inputCols=names, outputCol="_levels")
+        return hasher.setCategoricalCols(names).transform(levels)
+
+
+def _ridge_regression(prior_share: float, spread: float) -> Estimator:
+    # MLlib divides the penalty by the label's standard deviation.
+    return LinearRegression(regParam=prior_share * spread, solver="l-bfgs", **_SOLVER_SETTINGS)
 
 
-_WEIGHTED_SPREAD = (
-    "sqrt(abs(sum(_weight * _label * _label) / sum(_weight)"
-    " - pow(sum(_weight * _label) / sum(_weight), 2)))"
-)
+def _logistic_regression(prior_share: float, spread: float) -> Estimator:
+    # A row adds about p(1 - p), the label's variance, to the curvature of the loss.
+    outputs = {"probabilityCol": "_probability", "rawPredictionCol": "_log_odds"}
+    return LogisticRegression(regParam=prior_share * spread**2, **outputs, **_SOLVER_SETTINGS)

@@ -71,9 +71,12 @@ def binomial_objective(formula: Formula) -> Objective:
 
 def _binomial_loss(response: str, log_odds: Column) -> Loss:
     happened = F.col(response)
-    # Both chances are computed directly, because 1 - p loses all its digits when p is near 1.
-    yes, no = sigmoid(log_odds), sigmoid(-log_odds)
-    return Loss(log_loss(log_odds, happened), [F.when(happened, -no).otherwise(yes)], [[yes * no]])
+    # Both chances come from the smaller odds, because 1 - p loses its digits when p is near 1.
+    odds = F.exp(-F.abs(log_odds))
+    likely, unlikely = 1 / (1 + odds), odds / (1 + odds)
+    miss = F.when(happened == (log_odds > 0), unlikely).otherwise(likely)
+    slope = F.when(happened, -1).otherwise(1) * miss
+    return Loss(log_loss(log_odds, happened), [slope], [[likely * unlikely]])
 
 
 def _classes_overlap(formula: Formula) -> Column:

@@ -15,7 +15,6 @@ from farelens.functions.values import quoted
 from farelens.operators.distribution import SKETCH_ACCURACY
 from farelens.operators.running import running_totals
 
-WEIGHTED_METRICS = ("accuracy", "f1", "weighted_precision", "weighted_recall")
 _AUC_QUANTILES = 1_000
 
 

@@ -32,12 +32,19 @@ MAX_PASSES = 100
 # Longer steps get past absurd readings, which hold the plain step back for many passes.
 STEP_LENGTHS = np.array([1.0, 0.1, 0.5, 1.5, 2.5, 8.0])
 
-_CONVERGED = 1e-8
+# Sizes of a step, relative to the coefficients that it changes.
+_NEAR = 1e-2
 _NEARLY_CONVERGED = 1e-4
+_CONVERGED = 1e-8
+# Relative differences below this are floating-point noise.
 _NOISE = 1e-13
+# A search ends after this many passes in a row that promise no gain above the noise.
 _IDLE_PASSES = 3
+# How much shorter or longer the next lengths get when all were too long or too short.
 _REACH = 1e5
 
+_VECTORS = pa.list_(pa.float64())
+
 
 class Loss(NamedTuple):
     """A row's convex loss, with its first and second derivatives by each linear predictor."""
@@ -129,10 +136,9 @@ def _fit_block(
         active, candidates = search.propose()
         search.advance(active, candidates, evaluate(active, candidates))
 
-    vectors = pa.list_(pa.float64())
     results = {
-        "best": pa.array(search.point.tolist(), vectors),
-        "errors": pa.array(search.errors.tolist(), vectors),
+        "best": pa.array(search.point.tolist(), _VECTORS),
+        "errors": pa.array(search.errors.tolist(), _VECTORS),
         "loss": search.loss,
         "rank": search.rank,
         "converged": search.converged,
@@ -174,18 +180,23 @@ class _Pass:
         self._sums = F.expr(f"array({', '.join(f'sum({term} * n)' for term in terms)}) AS sums")
 
     def __call__(self, groups: np.ndarray, candidates: np.ndarray) -> _Sums:
+        """Return the sums per group and candidate. Candidates that are NaN get NaN for free."""
         count, per_group, size = candidates.shape
+        flat = candidates.reshape(-1, size)
+        tried = np.flatnonzero(~np.isnan(flat).any(axis=1))
         trials = (
-            self._keys.take(groups.repeat(per_group))
-            .append_column("_trial", pa.array(np.arange(count * per_group)))
-            .append_column("_candidate", pa.array(candidates.reshape(-1, size).tolist()))
+            self._keys.take(groups[tried // per_group])
+            .append_column("_trial", pa.array(tried))
+            .append_column("_candidate", pa.array(flat[tried].tolist(), _VECTORS))
         )
-        # At most one block of groups times the step lengths: a few megabytes.
+        # At most one block of groups times the step lengths: some megabytes.
         trials = F.broadcast(self._cells.sparkSession.createDataFrame(trials))
         scored = self._cells.join(trials, self._same_group).withColumns(self._derivatives)
-        result = scored.groupBy("_trial").agg(self._sums).toArrow().sort_by("_trial")
+        result = scored.groupBy("_trial").agg(self._sums).toArrow().to_pydict()
 
-        sums = np.array(result["sums"].to_pylist(), dtype=float).reshape(count, per_group, -1)
+        sums = np.full((len(flat), 1 + size + len(self._upper[0])), np.nan)
+        sums[result["_trial"]] = np.reshape(result["sums"], (-1, sums.shape[1]))
+        sums = sums.reshape(count, per_group, -1)
         rows, columns = self._upper
         hessian = np.empty((count, per_group, size, size))
         hessian[..., rows, columns] = hessian[..., columns, rows] = sums[..., 1 + size :]
@@ -242,7 +253,7 @@ class _Search:
         """Try lengths between the longest that still descended and the shortest that didn't."""
         lengths = self._lengths[groups]
         low = np.where(slope < 0, lengths, self._bracket[groups, :1]).max(axis=1)
-        high = np.where(slope < 0, self._bracket[groups, 1:], lengths).min(axis=1)
+        high = np.fmin.reduce(np.where(slope < 0, self._bracket[groups, 1:], lengths), axis=1)
         self._bracket[groups] = np.column_stack([low, high])
         ends = np.where(low > 0, low, high / _REACH), np.where(high < np.inf, high, low * _REACH)
         self._lengths[groups] = np.geomspace(*ends, len(STEP_LENGTHS) + 2, axis=1)[:, 1:-1]
@@ -266,7 +277,10 @@ class _Search:
         self.converged[groups] = converged
         self.active[groups] = ~(converged | level | unbounded)
         self._step[groups], self._descent[groups] = step, descent
-        self._lengths[groups], self._bracket[groups] = STEP_LENGTHS, [0, np.inf]
+        # A step that hardly changes any prediction needs no alternatives.
+        spare = (change[:, None] < _NEAR) & (STEP_LENGTHS != 1)
+        self._lengths[groups] = np.where(spare, np.nan, STEP_LENGTHS)
+        self._bracket[groups] = [0, np.inf]
 
 
 def _pseudo_inverse(hessian: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

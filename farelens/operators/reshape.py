@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelens.functions.values import nan_to_null
+from farelens.functions.values import nan_to_null, quoted
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -43,6 +43,17 @@ def variants(rows: DataFrame, name: str, cases: Mapping[str, Mapping[str, Column
     return rows.select("*", F.inline(F.array(*structs)))
 
 
+def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for costly expressions that later filters depend on.
+
+    Spark pushes a filter below a projection by copying the expressions into every place where the
+    filter uses them. It can't do so with the output of a generator, even of a single row.
+    """
+    kept = [quoted(name) for name in rows.columns if name not in columns]
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return rows.select(*kept, F.inline(F.array(values)))
+
+
 def fill_grid(
     report: DataFrame, levels: Mapping[str, Iterable[str]], counts: Sequence[str] = ()
 ) -> DataFrame:

@@ -13,10 +13,13 @@ from farelens.operators.cleaning import drop_missing
 from farelens.operators.counts import count_levels
 from farelens.operators.linear import mean_squared_error, solve_linear
 from farelens.operators.models import Formula, Models
-from farelens.operators.moments import covariance, mean, moments, pool, weighted_moments
+from farelens.operators.moments import covariance, mean, moments, pool
 from farelens.operators.reshape import stack, stack_labelled
 from farelens.sources.workspace import materialize
 
+_BLOCKS = 1024
+_COPIES_PER_BATCH = 1_000_000
+
 
 def cross_validate(
     rows: DataFrame, formulas: Mapping[str, Formula], by: Sequence[str], fold: str, folds: int
@@ -51,31 +54,25 @@ def cross_validate(
 def bootstrap_linear(
     rows: DataFrame, formula: Formula, by: Sequence[str], resamples: int, seed: int
 ) -> Models:
-    """Fit by least squares, with standard errors from a Poisson bootstrap.
+    """Fit by least squares, with standard errors from resampling with replacement.
 
-    A resample holds each row a Poisson(1) number of times, so ``m`` equal rows appear Poisson(m)
-    times together. Equal rows are therefore counted first and drawn once, from a hash of their
-    values. Resamples without a unique fit are skipped.
+    The rows are dealt at random into blocks, and a resample holds each block a Poisson(1) number
+    of times. Because the blocks are random, that has the variance of resampling single rows, and
+    it needs only the blocks' moments: further resamples cost nothing per row. Resamples without a
+    unique fit are skipped.
     """
-    values = [*by, *formula.columns]
-    # A fixed partition count, because the work lies in the resamples and not in the few bytes
-    # by which adaptive execution would size the partitions.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = count_levels(drop_missing(rows, formula.columns), values)
-    cells = cells.withColumn("_cell", F.xxhash64(*values)).repartition(partitions, "_cell")
+    columns, keys = formula.columns, [*by, "_resample"]
+    dealt = _deal_into_blocks(drop_missing(rows, columns).select(*by, *columns), seed)
+    blocks = moments(dealt, columns, [*by, "_block"])
 
     # Resample 0 is the data as they are.
-    copies = cells.withColumn("_resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-    draws = {
-        name: uniform_draw(seed, F.lit(stream), "_cell", "_resample")
-        for stream, name in enumerate(("_uniform", "_angle"))
-    }
-    drawn = poisson_draw(F.col("n"), F.col("_uniform"), F.col("_angle"))
-    times = F.when(F.col("_resample") == 0, F.col("n")).otherwise(drawn)
-    weighted = copies.withColumns(draws).withColumn("_times", times)
-
-    keys = [*by, "_resample"]
-    fits = solve_linear(weighted_moments(weighted, formula.columns, keys, "_times"), formula, keys)
+    times = F.when(F.col("_resample") == 0, 1).otherwise(poisson_draw(F.col("_draw")))
+    resampled = (
+        blocks.withColumn("_resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+        .withColumn("_draw", uniform_draw(seed, "_block", "_resample"))
+        .withColumn("n", F.col("n") * times)
+    )
+    fits = solve_linear(pool(resampled, columns, keys), formula, keys)
     spreads = (
         f"stddev_samp(coefficients[{i}]) FILTER (WHERE _resample > 0)"
         for i in range(len(formula.terms))
@@ -89,6 +86,24 @@ def bootstrap_linear(
     return Models(table.withColumn("std_errors", errors), formula, by)
 
 
+def _deal_into_blocks(rows: DataFrame, seed: int) -> DataFrame:
+    """Give each row a random ``_block`` that doesn't depend on how the rows are laid out.
+
+    Rows have no key, and equal ones must be dealt independently. So equal rows are counted and
+    then numbered again, in batches that spread a very frequent row over many tasks.
+    """
+    last_copy = f"least(n, _first + {_COPIES_PER_BATCH - 1})"
+    # A fixed partition count: adaptive execution would go by the few bytes that the counts take.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        count_levels(rows, rows.columns)
+        .withColumn("_first", F.expr(f"explode(sequence(1, n, {_COPIES_PER_BATCH}))"))
+        .repartition(partitions, *rows.columns, "_first")
+        .withColumn("_copy", F.expr(f"explode(sequence(_first, {last_copy}))"))
+        .withColumn("_block", F.pmod(F.xxhash64(F.lit(seed), *rows.columns, "_copy"), _BLOCKS))
+    )
+
+
 def slope_within_strata(
     rows: DataFrame, response: str, feature: str, by: Sequence[str], strata: Sequence[str]
 ) -> DataFrame:

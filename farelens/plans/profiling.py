@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,7 +75,7 @@ def fleet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the count, mean, standard deviation and range of every column of the study inputs."""
-    return _for_each_study_table(spark, data_dir, describe)
+    return _for_each_study_table(spark, data_dir, partial(describe, columnar=True))
 
 
 def approx_distinct_levels(spark: SparkSession, data_dir: str) -> DataFrame:

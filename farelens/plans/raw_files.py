@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from farelens.functions.csv_text import parse_decimal, parse_whole
 from farelens.operators.linear import fit_linear
+from farelens.operators.reshape import compute_once
 from farelens.plans.fleets import CARD, TIP_FORMULA
 from farelens.plans.vintages import SCORE, TRAIN, payment_code
 from farelens.session import run_together
@@ -59,15 +60,16 @@ class RawTrips:
     def records(self) -> DataFrame:
         """Return the sound lines as typed trips. An unreadable or absent value is null."""
         payment = F.nullif(F.col("payment_type"), F.lit(""))
-        return self._lines.where(F.col("kind") == raw_lines.RECORD).select(
-            *LINE_COLUMNS,
-            parse_whole(F.col("id"), "bigint").alias("id"),
-            parse_whole(F.col("passenger_count")).alias("passenger_count"),
-            parse_decimal(F.col("trip_distance")).alias("trip_distance"),
-            parse_decimal(F.col("tip_amount")).alias("tip_amount"),
-            payment.alias("payment_raw"),
-            payment_code(payment).alias("payment_type"),
-        )
+        typed = {
+            "id": parse_whole(F.col("id"), "bigint"),
+            "passenger_count": parse_whole(F.col("passenger_count")),
+            "trip_distance": parse_decimal(F.col("trip_distance")),
+            "tip_amount": parse_decimal(F.col("tip_amount")),
+            "payment_raw": payment,
+            "payment_type": payment_code(payment),
+        }
+        sound = self._lines.where(F.col("kind") == raw_lines.RECORD)
+        return compute_once(sound, typed).select(*LINE_COLUMNS, *typed)
 
     def malformed(self) -> DataFrame:
         """Return the damaged lines, whole, with the ``reason`` why each can't be loaded."""

@@ -53,9 +53,9 @@ def fleet_study(
 def _explore(trips: DataFrame, report_dir: str) -> None:
     delivered, training = trips.drop("fleet"), study_trips(trips).where("is_training")
     reports = {
-        "input_description": lambda: describe(delivered),
+        "input_description": lambda: describe(delivered, columnar=True),
         "preview": lambda: head(delivered, order_by=["record_id"]),
-        "training_description": lambda: describe(delivered.where(is_training())),
+        "training_description": lambda: describe(delivered.where(is_training()), columnar=True),
         "correlations": lambda: pearson(training, PROFILED_COLUMNS, ["fleet"]),
         "summaries": lambda: summaries_around_trimming(training),
         "payment_counts": lambda: count_levels(training, ["fleet", "payment_type"]),

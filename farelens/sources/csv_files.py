@@ -108,8 +108,9 @@ def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def _cast(value: Column, found: str, wanted: str) -> Column:
-    if wanted in ("int", "bigint") and found == "string":
+    if (found, wanted) == ("string", "bigint"):
         return parse_whole(value, wanted)
-    if wanted in ("int", "bigint") and found == "double":
-        return F.when(value == F.rint(value), value.try_cast(wanted))
+    if found in ("string", "double") and wanted in ("int", "bigint"):
+        number = value.try_cast("double")
+        return F.when(number % 1 == 0, number.try_cast(wanted))
     return value.cast("string").try_cast(wanted) if "time" in wanted else value.try_cast(wanted)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from farelens.functions.csv_text import header_names, is_well_quoted, split_fields, unquote
 from farelens.operators.lookup import Lookup
+from farelens.operators.reshape import compute_once
 from farelens.operators.running import running_totals
 from farelens.sources.workspace import materialize
 
@@ -89,13 +90,9 @@ def classify_lines(lines: DataFrame, wanted: Mapping[str, Sequence[str]]) -> Dat
         name: unquote(F.expr(f"try_element_at(fields, _at[{index}])"))
         for index, name in enumerate(wanted)
     }
-    return (
-        Lookup(layouts, ["file_name"])
-        .attach(lines)
-        .withColumn("fields", split_fields(text))
-        .withColumns({"kind": kind, **values})
-        .drop("_length", "_digest", "_width", "_at")
-    )
+    matched = Lookup(layouts, ["file_name"]).attach(lines)
+    split = compute_once(matched, {"fields": split_fields(text)})
+    return compute_once(split, {"kind": kind, **values}).drop("_length", "_digest", "_width", "_at")
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:

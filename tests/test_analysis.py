@@ -18,7 +18,9 @@ from farelens.sources.stored_table import StoredTable
 from farelens.sources.tables import CsvDelivery
 from tests.support import assert_matches_sql, assert_rows, stop_at_write
 
-STUDY = f"SELECT model, item, value FROM (({PASSENGER_EFFECT_STUDY}) UNION ALL ({PAYMENT_CLASSIFIER_STUDY}))"
+STUDY = f"""
+SELECT model, item, value FROM (({PASSENGER_EFFECT_STUDY}) UNION ALL ({PAYMENT_CLASSIFIER_STUDY}))
+"""
 DESCRIPTION = f"SELECT * EXCLUDE table_name FROM ({DESCRIBE_COLUMNS}) WHERE table_name ="
 
 EXPECTED = {

@@ -37,8 +37,8 @@ def test_raw_files_are_landed_and_then_loaded(spark, tmp_path, capsys):
     (tmp_path / "raw").mkdir()
     for name, lines in raw_files().items():
         (tmp_path / "raw" / name).write_text("\n".join(lines))
-    main(["land", "--input", f"{tmp_path}/raw", "--lines", f"{tmp_path}/landing/csv_lines"])
-    main(["stream", "csv_ingest", "--landing", f"{tmp_path}/landing", "--output", f"{tmp_path}/out"])
+    main(["land", "--input", f"{tmp_path}/raw", "--lines", f"{tmp_path}/csv_lines"])
+    main(["stream", "csv_ingest", "--landing", str(tmp_path), "--output", f"{tmp_path}/out"])
     main(["show", f"{tmp_path}/out/trips", "--rows", "50"])
     assert capsys.readouterr().out.count("yellow_2009_train_1.csv") == 17
 

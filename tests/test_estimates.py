@@ -97,7 +97,8 @@ def test_the_scatter_sample_is_a_fair_repeatable_draw(spark, folder):
 
 
 def test_bootstrap_errors_are_near_the_sandwich_errors(spark, folder):
-    result = to_pandas(tip_models.tip_bootstrap_errors(spark, folder)).set_index(["vintage", "term"])
+    result = to_pandas(tip_models.tip_bootstrap_errors(spark, folder))
+    result = result.set_index(["vintage", "term"])
     for vintage, (design, tips) in card_designs(folder).items():
         kept = ((design[:, 1:] > 0) & (design[:, 1:] < [100, 10])).all(axis=1)
         design, tips = design[kept], tips[kept]

@@ -61,7 +61,8 @@ def test_labels_and_features_match_mllib(noisy):
 
 
 def test_a_line_worked_by_hand(spark):
-    rows = grouped(spark, "x int, y int", {"a": [(1, 2), (2, 4), (3, 5), (4, 4), (5, 5), (6, None)]})
+    points = [(1, 2), (2, 4), (3, 5), (4, 4), (5, 5), (6, None)]
+    rows = grouped(spark, "x int, y int", {"a": points})
     assert_rows(
         significance_table(fit_linear(rows, LINE, ["g"])),
         [
@@ -295,7 +296,8 @@ def test_the_estimated_auc_withstands_ties_and_extreme_scores(spark, decimals):
     draw = np.random.default_rng(5)
     positive = draw.random(6000) < 0.1
     scores = np.r_[1e300, -1e300, draw.normal(positive[2:], 1).round(decimals)]
-    rows = grouped(spark, "score double, y boolean", {"a": zip(scores, positive.tolist(), strict=True)})
+    pairs = zip(scores, positive.tolist(), strict=True)
+    rows = grouped(spark, "score double, y boolean", {"a": pairs})
     found = metrics.estimate_auc(rows.repartition(4), ["g"], "score", "y").first()
     assert (found.positives, found.negatives) == (positive.sum(), 6000 - positive.sum())
     assert found.auc == pytest.approx(pairwise_auc(scores, positive), abs=0.0015)

@@ -4,7 +4,6 @@ import hashlib
 from datetime import datetime
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation
@@ -145,8 +144,8 @@ def test_a_constant_column_has_no_spread_and_no_correlation(spark):
 def test_correlations_match_mllib(spark, correlate):
     draw = np.random.default_rng(1)
     a = draw.integers(0, 4, 300)
-    table = pd.DataFrame({"a": a, "b": a + draw.normal(size=300), "c": draw.lognormal(a, 2).round()})
-    rows = frame(spark, "a bigint, b double, c double", table.itertuples(index=False))
+    b, c = a + draw.normal(size=300), draw.lognormal(a, 2).round()
+    rows = frame(spark, "a bigint, b double, c double", zip(a, b, c, strict=True))
     vectors = VectorAssembler(inputCols=rows.columns, outputCol="v").transform(rows)
     matrix = Correlation.corr(vectors, "v", correlate.__name__).first()[0].toArray()
 
@@ -156,7 +155,7 @@ def test_correlations_match_mllib(spark, correlate):
 
 
 def test_shares_count_null_as_a_level_and_as_a_group(spark):
-    rows = frame(spark, "g int, level string", [(1, "a"), (1, "a"), (1, "a"), (1, None), (None, "a")])
+    rows = frame(spark, "g int, level string", [(1, "a")] * 3 + [(1, None), (None, "a")])
     assert_rows(
         add_shares(count_levels(rows, rows.columns), ["g"]),
         [(1, "a", 3, 4, 75.0), (1, None, 1, 4, 25.0), (None, "a", 1, 1, 100.0)],
