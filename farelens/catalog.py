@@ -67,6 +67,7 @@ REPORTS: dict[str, Report] = {
 JOBS: dict[str, analysis.Job] = {job.name: job for job in analysis.JOBS}
 
 STREAMS: dict[str, Callable[..., StreamingQuery]] = {
+    "raw_file_ingest": ingest.start_raw_file_ingest,
     "csv_ingest": ingest.start_csv_ingest,
     "for_hire_mix": monitors.start_for_hire_mix,
     "fleet_description": monitors.start_fleet_description,

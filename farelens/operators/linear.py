@@ -27,7 +27,9 @@ _PERFECT = 1e-14
 _DECISIVE = 1e-11
 
 
-def fit_linear(rows: DataFrame, formula: Formula, by: Sequence[str], min_rows: int = 0) -> Models:
+def fit_linear(
+    rows: DataFrame, formula: Formula, by: Sequence[str] = (), min_rows: int = 0
+) -> Models:
     """Fit the formula to each group's complete rows. See ``solve_linear`` for the result."""
     return solve_linear(moments(rows, formula.columns, by), formula, by, min_rows)
 

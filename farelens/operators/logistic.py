@@ -22,7 +22,9 @@ _SEPARATED_LOSS = math.log(2) / 2
 _IMPOSSIBLE = -1e4
 
 
-def fit_logistic(rows: DataFrame, formula: Formula, by: Sequence[str], min_rows: int = 0) -> Models:
+def fit_logistic(
+    rows: DataFrame, formula: Formula, by: Sequence[str] = (), min_rows: int = 0
+) -> Models:
     """Fit the log-odds of a boolean response to each group's complete rows, in one scan."""
     cells = tally(drop_missing(rows, formula.columns), [*by, *formula.columns])
     return fit_logistic_counts(cells, formula, by, min_rows)
@@ -145,7 +147,8 @@ def fit_multinomial(
 def _multinomial_loss(is_class: Sequence[Column], *log_odds: Column) -> Loss:
     scores = [F.lit(0.0), *log_odds]
     top = F.greatest(*scores)
-    odds = [F.exp(score - top) for score in scores]
+    shared = [F.exp(score - top).alias(f"_odds_{k}") for k, score in enumerate(scores)]
+    odds = [F.col(f"_odds_{k}") for k in range(len(scores))]
     total = sum(odds[1:], odds[0])
     own = F.coalesce(*[F.when(member, s) for member, s in zip(is_class, scores, strict=True)])
 
@@ -156,4 +159,5 @@ def _multinomial_loss(is_class: Sequence[Column], *log_odds: Column) -> Loss:
         F.log(total) + (top - own),
         [F.when(is_class[k], -others[k]).otherwise(chance[k]) for k in modelled],
         [[chance[k] * (others[k] if k == m else -chance[m]) for m in modelled] for k in modelled],
+        shared,
     )

@@ -29,13 +29,15 @@ class Lookup:
         limit = table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
         self.is_small = _size_in_bytes(self.table) <= int(limit)
 
-    def attach(self, rows: DataFrame, columns: Sequence[str] = (), how: str = "left") -> DataFrame:
-        """Add the table's columns, by default all, to the rows with the same key.
+    def attach(self, rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+        """Add the table's columns, by default all, to the rows with the same key. All rows stay.
 
-        A null key matches a null key, as it does in grouping.
+        A null key matches a null key, as it does in grouping. Without keys the table is one row.
         """
         keys = self.keys
         table = self.table.select(*keys, *columns) if columns else self.table
+        if not keys:
+            return rows.withColumns({name: table.select(name).scalar() for name in table.columns})
         if not self.is_small:
             keys = [*keys, "_salt"]
             # The partition number, unlike a random number, is the same when a task is retried.
@@ -44,7 +46,7 @@ class Lookup:
         theirs = {key: f"_lookup_key_{position}" for position, key in enumerate(keys)}
         table = table.withColumnsRenamed(theirs)
         same_key = F.expr(" AND ".join(f"{quoted(key)} <=> {theirs[key]}" for key in keys))
-        joined = rows.join(F.broadcast(table) if self.is_small else table, same_key, how)
+        joined = rows.join(F.broadcast(table) if self.is_small else table, same_key, "left")
         return joined.drop("_salt", *theirs.values())
 
 

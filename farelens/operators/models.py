@@ -84,8 +84,9 @@ class Models:
     def score_with_each(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Score every row with every model, adding the model's ``by`` columns.
 
-        This is for comparing a handful of models. The rows fan out where they are read, so an
-        aggregate that follows shrinks them again before anything is shuffled.
+        This is for groups that the calendar bounds, such as years: their keys form one array.
+        The rows fan out where they are read, so an aggregate that follows shrinks them again
+        before anything is shuffled.
         """
         groups = self.lookup.table.agg(F.collect_list(F.struct(*self.by))).scalar()
         return self.score(rows.select("*", F.inline(groups)), name)

@@ -47,11 +47,15 @@ _VECTORS = pa.list_(pa.float64())
 
 
 class Loss(NamedTuple):
-    """A row's convex loss, with its first and second derivatives by each linear predictor."""
+    """A row's convex loss, with its first and second derivatives by each linear predictor.
+
+    They may refer by name to the ``shared`` columns, which keeps their expressions small.
+    """
 
     value: Column
     slopes: Sequence[Column]
     curvatures: Sequence[Sequence[Column]]
+    shared: Sequence[Column] = ()
 
 
 @dataclass(frozen=True)
@@ -94,7 +98,7 @@ def minimize(
         cells: A stored table of complete rows, each standing for ``n`` equal ones.
         groups: One row per group, with ``objective.group_facts()`` and an array ``start`` of
             first coefficients. A group whose ``start`` is null is skipped.
-        by: The grouping columns, at least one.
+        by: The grouping columns.
         objective: The loss.
 
     Returns:
@@ -102,6 +106,10 @@ def minimize(
         Hessian there, the roots of its inverse's diagonal as ``errors``, whether the search
         ``converged``, and the number of passes it took as ``iterations``.
     """
+    if not by:
+        cells, groups = (rows.withColumn("_all", F.lit(0)) for rows in (cells, groups))
+        return minimize(cells, groups, ["_all"], objective).drop("_all")
+
     spark = cells.sparkSession
     limit = int(spark.conf.get(GROUPS_SETTING, str(DEFAULT_GROUPS_PER_FIT)))
 
@@ -166,12 +174,14 @@ class _Pass:
         self._upper = np.triu_indices(objective.size)
 
         offsets = range(0, objective.size, width)
-        loss = objective.loss(*[formula.predictor("_candidate", offset) for offset in offsets])
-        self._derivatives = {"_loss": loss.value}
+        predictors = [formula.predictor("_candidate", i).alias(f"_linear_{i}") for i in offsets]
+        loss = objective.loss(*[F.col(f"_linear_{i}") for i in offsets])
+        derivatives = [loss.value.alias("_loss")]
         for k, slope in enumerate(loss.slopes):
-            self._derivatives[f"_slope_{k}"] = slope
+            derivatives.append(slope.alias(f"_slope_{k}"))
             for m in range(k, objective.predictors):
-                self._derivatives[f"_curvature_{k}_{m}"] = loss.curvatures[k][m]
+                derivatives.append(loss.curvatures[k][m].alias(f"_curvature_{k}_{m}"))
+        self._layers = [layer for layer in (predictors, loss.shared, derivatives) if layer]
 
         x = ["1D", *map(quoted, formula.features)] * objective.predictors
         terms = ["_loss", *(f"_slope_{i // width} * {x[i]}" for i in range(objective.size))]
@@ -191,7 +201,9 @@ class _Pass:
         )
         # At most one block of groups times the step lengths: some megabytes.
         trials = F.broadcast(self._cells.sparkSession.createDataFrame(trials))
-        scored = self._cells.join(trials, self._same_group).withColumns(self._derivatives)
+        scored = self._cells.join(trials, self._same_group)
+        for layer in self._layers:
+            scored = scored.select("*", *layer)
         result = scored.groupBy("_trial").agg(self._sums).toArrow().to_pydict()
 
         sums = np.full((len(flat), 1 + size + len(self._upper[0])), np.nan)

@@ -39,7 +39,12 @@ _FILE_NAME = r"\A(yellow|green)_([0-9]{4})_(train|score)(?![a-z])"
 
 
 def read_raw_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Turn files named like ``yellow_2009_train_01.csv`` into rows for the ``csv_lines`` table.
+    """Turn a folder of raw files into rows for the ``csv_lines`` table."""
+    return stamp_lines(raw_lines.locate_lines(spark.read.text(folder)))
+
+
+def stamp_lines(located: DataFrame) -> DataFrame:
+    """Number the lines of files named like ``yellow_2009_train_01.csv``, adding what names say.
 
     A file with any other name fails the read, so that none is left out unnoticed.
     """
@@ -48,7 +53,7 @@ def read_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     checked = F.when(name.rlike(_FILE_NAME), name).otherwise(refusal)
     fleet, year, role = (F.regexp_extract(checked, _FILE_NAME, group) for group in (1, 2, 3))
     stamps = {"fleet": fleet, "vintage": year.cast("int"), "file_role": role}
-    return raw_lines.read_lines(spark, folder).withColumns(stamps).select(*COLUMN_TYPES[LINES])
+    return raw_lines.number_lines(located).withColumns(stamps).select(*COLUMN_TYPES[LINES])
 
 
 class RawTrips:

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelens.operators.cleaning import drop_missing
 from farelens.operators.correlation import pearson
 from farelens.operators.counts import count_levels
 from farelens.operators.describe import describe
@@ -16,7 +17,6 @@ from farelens.plans.fleets import (
     STUDY_COLUMNS,
     is_training,
     reported_coefficients,
-    study_trips,
 )
 from farelens.plans.for_hire import RIDES, ride_mix
 from farelens.plans.passenger_effect import PassengerEffects
@@ -36,14 +36,15 @@ def fleet_study(
 ) -> DataFrame:
     """Profile one fleet, fit its two passenger models and its payment classifier, and test them.
 
-    Returns one row per ``model`` and ``item``, with its ``value``. The files are parsed once; all
-    reports and models read the parsed trips.
+    Returns one row per ``model`` and ``item``, with its ``value``. The trips are parsed and split
+    once, and all reports and models read them from the cache.
     """
-    parsed = delivery.read_inferred(f"{fleet}_trips").withColumn("fleet", F.lit(fleet))
-    with cached(parsed) as trips:
+    marks = {"fleet": F.lit(fleet), "is_training": is_training()}
+    with cached(delivery.read_inferred(f"{fleet}_trips").withColumns(marks)) as trips:
+        complete = drop_missing(trips, STUDY_COLUMNS)
         steps = [
-            partial(_model_passengers, trips, report_dir, fleet, evaluate_linear),
-            partial(_model_payments, trips, report_dir, fleet),
+            partial(_model_passengers, complete, report_dir, fleet, evaluate_linear),
+            partial(_model_payments, complete, report_dir, fleet),
             partial(_explore, trips, report_dir),
         ]
         passengers, payments, _ = run_together(delivery.spark, steps)
@@ -51,11 +52,13 @@ def fleet_study(
 
 
 def _explore(trips: DataFrame, report_dir: str) -> None:
-    delivered, training = trips.drop("fleet"), study_trips(trips).where("is_training")
+    delivered = trips.drop("fleet", "is_training")
+    delivered_training = trips.where("is_training").drop("fleet", "is_training")
+    training = drop_missing(trips, STUDY_COLUMNS).where("is_training")
     reports = {
         "input_description": lambda: describe(delivered, columnar=True),
         "preview": lambda: head(delivered, order_by=["record_id"]),
-        "training_description": lambda: describe(delivered.where(is_training()), columnar=True),
+        "training_description": lambda: describe(delivered_training, columnar=True),
         "correlations": lambda: pearson(training, PROFILED_COLUMNS, ["fleet"]),
         "summaries": lambda: summaries_around_trimming(training),
         "payment_counts": lambda: count_levels(training, ["fleet", "payment_type"]),
@@ -65,14 +68,14 @@ def _explore(trips: DataFrame, report_dir: str) -> None:
 
 
 def _model_passengers(trips: DataFrame, report_dir: str, fleet: str, evaluate: bool) -> DataFrame:
-    effects = PassengerEffects(study_trips(trips), [fleet])
+    effects = PassengerEffects(trips, [fleet])
     reports = {"linear_coefficients": lambda: reported_coefficients(effects.models)}
     store_reports(trips.sparkSession, report_dir, reports)
     return effects.results(evaluate)
 
 
 def _model_payments(trips: DataFrame, report_dir: str, fleet: str) -> DataFrame:
-    classifier = PaymentClassifier(study_trips(trips), [fleet])
+    classifier = PaymentClassifier(trips, [fleet])
     reports = {
         "classifier_coefficients": classifier.models.coefficient_table,
         "classifier_summary": classifier.summary,

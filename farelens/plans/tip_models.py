@@ -111,7 +111,9 @@ def tip_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     errors = cross_validate(trips, formulas, ["vintage"], "fold", FOLDS)
     simplicity = F.array_position(F.lit(list(formulas)), F.col("formula"))
-    ranking = Window.partitionBy("vintage").orderBy(F.asc_nulls_last("cv_rmse"), simplicity)
+    # Errors that differ only by floating-point noise are ties.
+    error = F.round("cv_rmse", 12).asc_nulls_last()
+    ranking = Window.partitionBy("vintage").orderBy(error, simplicity)
     is_best = (F.row_number().over(ranking) == 1) & F.col("cv_rmse").isNotNull()
     return errors.withColumn("is_best", is_best)
 

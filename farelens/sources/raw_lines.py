@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions.csv_text import header_names, is_well_quoted, split_fields, unquote
@@ -29,20 +29,23 @@ RECORD = "record"
 MALFORMED = (NO_HEADER, BAD_QUOTING, WRONG_FIELD_COUNT)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the text files in a folder as ``file_name``, ``line_no`` and ``line_text``.
-
-    Large files are read in blocks by several tasks. A line's number is its place in its block
-    plus the number of lines in the file's earlier blocks.
-    """
-    lines = spark.read.text(folder).selectExpr(
+def locate_lines(text: DataFrame) -> DataFrame:
+    """Note the file and block of each line of Spark's text source, which may be a stream."""
+    return text.selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS place",
         "value AS line_text",
     )
+
+
+def number_lines(located: DataFrame) -> DataFrame:
+    """Turn located lines, in the order read, into ``file_name``, ``line_no`` and ``line_text``.
+
+    Large files are read in blocks by several tasks. A line's number is its place in its block
+    plus the number of lines in the file's earlier blocks.
+    """
     # The places depend on how Spark cuts the files. Both uses below must see the same cut.
-    lines = materialize(lines)
+    lines = materialize(located.withColumn("place", F.monotonically_increasing_id()))
     keys = ["file_name", "block"]
     blocks = lines.groupBy(*keys).agg(F.count("*").alias("n"), F.max("place").alias("last_place"))
     ends = Lookup(running_totals(blocks, ["file_name"], "block", ["n"]), keys)

@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from farelens.operators.reshape import stack
 from farelens.session import run_together
@@ -114,9 +115,18 @@ class CsvDelivery:
             require_columns(rows, columns, f"{self.path}/{folder}")
 
     def read_inferred(self, table: str) -> DataFrame:
-        """Read a table without vintages, inferring the type of every column from all its rows."""
-        rows = self._read_csv(f"{self.path}/{table}")
-        return cast_columns(normalize_names(rows, OLD_SPELLINGS), _current_types(table))
+        """Read a table without vintages, inferring the column types from all its rows.
+
+        Known columns are then cast to their declared types. Those declared as text are read as
+        text from the start, so that codes such as ``007`` stay as they are written.
+        """
+        path, types = f"{self.path}/{table}", _current_types(table)
+        inferred = self._read_csv(path)
+        schema, names = inferred.schema, normalize_names(inferred, OLD_SPELLINGS).columns
+        for field, name in zip(schema, names, strict=True):
+            if types.get(name) == "string":
+                field.dataType = StringType()
+        return cast_columns(self._read_csv(path, schema).toDF(*names), types)
 
     def read_vintages(self, table: str) -> DataFrame:
         """Read each vintage by its own header and stack them under the current column names."""

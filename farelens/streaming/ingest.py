@@ -8,16 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelens.plans.raw_files import LINES, TRIP_PARTITIONS, RawTrips
+from farelens.plans.raw_files import LINES, TRIP_PARTITIONS, RawTrips, stamp_lines
 from farelens.session import run_together
-from farelens.streaming.runner import StreamRunner
+from farelens.sources.raw_lines import locate_lines
+from farelens.streaming.runner import BatchHandler, StreamRunner
 
 
 def start_csv_ingest(runner: StreamRunner) -> StreamingQuery:
-    """Append landing files to the ``trips`` table, and their damaged lines to ``quarantine``.
+    """Load files that land as rows of ``csv_lines``, quarantining their damaged lines.
 
-    A file's lines must land in the same batch. Each table records the batches that it holds, so a
-    batch that comes again after a stop completes whichever table missed it.
+    A file's lines must land in the same batch.
+    """
+    return runner.for_each_batch(runner.read(LINES), _loader(runner))
+
+
+def start_raw_file_ingest(runner: StreamRunner) -> StreamingQuery:
+    """Load the text files that land in ``raw_files``, quarantining their damaged lines."""
+    load, text = _loader(runner), locate_lines(runner.read_text("raw_files"))
+    return runner.for_each_batch(text, lambda lines, batch_id: load(stamp_lines(lines), batch_id))
+
+
+def _loader(runner: StreamRunner) -> BatchHandler:
+    """Append a batch's records to ``trips`` and its damaged lines to ``quarantine``.
+
+    Each table records the batches that it holds, so a batch that comes again after a stop
+    completes whichever table missed it.
     """
     trips, quarantine = runner.table("trips", TRIP_PARTITIONS), runner.table("quarantine")
 
@@ -30,7 +45,7 @@ def start_csv_ingest(runner: StreamRunner) -> StreamingQuery:
         ]
         run_together(runner.spark, appends)
 
-    return runner.for_each_batch(runner.read(LINES), load)
+    return load
 
 
 def ingest_report(runner: StreamRunner) -> DataFrame:

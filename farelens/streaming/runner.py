@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from farelens.session import session_setting
 from farelens.sources.stored_table import StoredTable
@@ -41,11 +41,11 @@ class StreamRunner:
 
     def read(self, table: str) -> DataFrame:
         """Read a table's landing folder as a stream, with its declared schema."""
-        reader = self.spark.readStream.schema(schema_of(table))
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # By default Spark skips files that are a week older than the newest one it has seen.
-        return reader.option("maxFileAge", "36500d").parquet(f"{self.landing_dir}/{table}")
+        return self._reader().schema(schema_of(table)).parquet(f"{self.landing_dir}/{table}")
+
+    def read_text(self, folder: str) -> DataFrame:
+        """Read the lines of the text files that land in a folder as a stream."""
+        return self._reader().text(f"{self.landing_dir}/{folder}")
 
     def path(self, name: str) -> str:
         """Return the path of one of the job's outputs."""
@@ -68,6 +68,13 @@ class StreamRunner:
         with session_setting(self.spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
             return self._writer(aggregate).outputMode("update").foreachBatch(handle).start()
 
+    def _reader(self) -> DataStreamReader:
+        # By default Spark skips files that are a week older than the newest one it has seen.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        if self.files_per_batch:
+            return reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = stream.writeStream.option("checkpointLocation", self.path("checkpoint"))
         if self.interval:

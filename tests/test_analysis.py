@@ -8,25 +8,21 @@ import pytest
 
 from farelens.plans import analysis
 from farelens.plans.for_hire_sql import FOR_HIRE_MIX
-from farelens.plans.passenger_effect_sql import PASSENGER_EFFECT_STUDY
-from farelens.plans.payment_classifier_sql import PAYMENT_CLASSIFIER_STUDY
 from farelens.plans.payment_models_sql import PAYMENT_MODEL_COEFFICIENTS, PAYMENT_PREDICTIONS
 from farelens.plans.profiling_sql import DESCRIBE_COLUMNS, TRAINING_CORRELATIONS
+from farelens.plans.studies_sql import GREEN_STUDY_RESULTS, YELLOW_STUDY_RESULTS
 from farelens.plans.tip_models_sql import TIP_MODEL_COEFFICIENTS, TIP_PREDICTIONS
 from farelens.sources.csv_files import MissingColumnsError
 from farelens.sources.stored_table import StoredTable
 from farelens.sources.tables import CsvDelivery
 from tests.support import assert_matches_sql, assert_rows, stop_at_write
 
-STUDY = f"""
-SELECT model, item, value FROM (({PASSENGER_EFFECT_STUDY}) UNION ALL ({PAYMENT_CLASSIFIER_STUDY}))
-"""
 DESCRIPTION = f"SELECT * EXCLUDE table_name FROM ({DESCRIBE_COLUMNS}) WHERE table_name ="
 
 EXPECTED = {
-    "green_fleet_study/result": f"{STUDY} WHERE fleet = 'green'",
+    "green_fleet_study/result": GREEN_STUDY_RESULTS,
     "green_fleet_study/reports/input_description": f"{DESCRIPTION} 'green_trips'",
-    "yellow_fleet_study/result": f"{STUDY} WHERE fleet = 'yellow' AND item <> 'rmse'",
+    "yellow_fleet_study/result": YELLOW_STUDY_RESULTS,
     "yellow_fleet_study/reports/correlations": (
         f"FROM ({TRAINING_CORRELATIONS}) WHERE fleet = 'yellow'"
     ),

@@ -125,6 +125,13 @@ def test_scoring_keeps_rows_without_a_feature_or_a_model(spark):
     )
 
 
+@pytest.mark.parametrize(("fit", "response"), [(fit_linear, "y"), (fit_logistic, "high")])
+def test_a_fit_without_groups_equals_that_of_one_group(noisy, fit, response):
+    formula = Formula(response, PLANE.features)
+    one_group = fit(noisy, formula, ["g"]).score(noisy)
+    assert_rows(fit(noisy, formula).score(noisy), rows_of(one_group))
+
+
 def test_pooled_moments_equal_those_of_all_rows(noisy):
     parts = moments(noisy, PLANE.columns, ["g", "kind"])
     assert_rows(pool(parts, PLANE.columns, ["g"]), rows_of(moments(noisy, PLANE.columns, ["g"])))

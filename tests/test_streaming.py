@@ -1,6 +1,7 @@
 """Every stream is stopped in mid-batch and resumed, and must still give the batch result."""
 
 import os
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -10,14 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelens.plans import payment_models
-from farelens.plans.payment_classifier_sql import HOLDOUT_PAYMENT_PROBABILITIES
 from farelens.plans.raw_files_sql import CSV_TRIP_LOAD
-from farelens.plans.shared_sql import RIDES, TRIPS
-from farelens.plans.tip_models_sql import TIP_FITS
 from farelens.plans.vintages import YELLOW_TRAINING
 from farelens.sources.tables import stored_tables
 from farelens.streaming import ingest, models, monitors
+from farelens.streaming import results_sql as sql
 from farelens.streaming.runner import StreamRunner
+from tests.awkward_data import raw_files
 from tests.support import assert_matches_sql, assert_rows, stop_at_write
 
 FLEET_TABLES = ("yellow_trips", "green_trips")
@@ -69,7 +69,17 @@ def test_raw_files_are_loaded_exactly_once(runner, awkward_dir):
     start = ingest.start_csv_ingest
     run_with_a_stop(start, runner, awkward_dir, ["csv_lines"], "quarantine", published=False)
     assert_matches_sql(runner.table("trips").read(), CSV_TRIP_LOAD, awkward_dir)
+    assert_matches_sql(ingest.ingest_report(runner), sql.INGEST_REPORT, awkward_dir)
     assert runner.table("quarantine").read().count() == 7
+
+
+def test_text_files_are_loaded_as_they_land(runner):
+    landing = Path(runner.landing_dir, "raw_files")
+    landing.mkdir(parents=True)
+    for name, lines in raw_files().items():
+        (landing / name).write_text("\n".join(lines))
+    ingest.start_raw_file_ingest(replace(runner, files_per_batch=3)).awaitTermination()
+    assert runner.table("quarantine").read().count() == 6
     assert_rows(
         ingest.ingest_report(runner),
         [
@@ -85,14 +95,7 @@ def test_raw_files_are_loaded_exactly_once(runner, awkward_dir):
 def test_hourly_counts_take_every_ride_once_however_late(runner, awkward_dir, published):
     start = monitors.start_for_hire_mix
     run_with_a_stop(start, runner, awkward_dir, ["for_hire_rides"], "hourly_mix", published)
-    expected = f"""
-        WITH {RIDES}
-        SELECT date_trunc('hour', pickup_datetime) AS pickup_hour, company, count(*) AS n,
-            count(*) FILTER (sr_flag = 1) AS n_shared,
-            count(*) FILTER (epoch(received_at) - epoch(pickup_datetime) > 86400) AS n_late
-        FROM rides WHERE pickup_datetime IS NOT NULL GROUP BY ALL
-    """
-    assert_matches_sql(monitors.hourly_mix(runner), expected, awkward_dir)
+    assert_matches_sql(monitors.hourly_mix(runner), sql.HOURLY_MIX, awkward_dir)
     undated = pq.read_table(f"{awkward_dir}/for_hire_rides.parquet")["pickup_datetime"].null_count
     assert runner.table("undated_rides").read().count() == undated > 0
 
@@ -100,28 +103,14 @@ def test_hourly_counts_take_every_ride_once_however_late(runner, awkward_dir, pu
 def test_the_daily_description_equals_that_of_all_trips(spark, runner, awkward_dir):
     start = monitors.start_fleet_description
     run_with_a_stop(start, runner, awkward_dir, FLEET_TABLES, "daily_description", published=True)
-    expected = f"""
-        WITH {TRIPS}
-        SELECT fleet, received_at::DATE AS received_day, column_name, count(value) AS n,
-            count(*) - n AS n_missing, avg(value) AS mean, stddev_samp(value) AS stddev,
-            min(value) AS min_value, max(value) AS max_value
-        FROM measures GROUP BY fleet, received_day, column_name
-    """
-    assert_matches_sql(monitors.daily_description(runner), expected, awkward_dir)
+    assert_matches_sql(monitors.daily_description(runner), sql.DAILY_DESCRIPTION, awkward_dir)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_the_payment_monitor_resumes_with_its_stored_model(spark, runner, awkward_dir):
     start = partial(monitors.start_payment_monitor, training=training_once(spark, awkward_dir))
     run_with_a_stop(start, runner, awkward_dir, FLEET_TABLES, "daily_outcomes", published=True)
-    expected = f"""
-        SELECT fleet, pickup_datetime::DATE AS pickup_day, count(*) AS n,
-            count(*) FILTER (prediction = 2) AS n_predicted_cash,
-            count(*) FILTER (prediction = payment_type) AS n_correct, n_correct / n AS accuracy
-        FROM yellow_trips JOIN ({HOLDOUT_PAYMENT_PROBABILITIES}) USING (record_id, payment_type)
-        GROUP BY fleet, pickup_day
-    """
-    assert_matches_sql(monitors.daily_accuracy(runner), expected, awkward_dir)
+    assert_matches_sql(monitors.daily_accuracy(runner), sql.DAILY_ACCURACY, awkward_dir)
 
 
 def test_tip_scoring_neither_loses_nor_repeats_a_row(spark, runner, awkward_dir, as_if_large):
@@ -129,20 +118,13 @@ def test_tip_scoring_neither_loses_nor_repeats_a_row(spark, runner, awkward_dir,
     for part in (0, 1, 1):
         land(runner, awkward_dir, ["yellow_scoring"], part)
         models.start_tip_scoring(runner, training).awaitTermination()
-    expected = f"WITH {TIP_FITS} SELECT vintage, id, pickup_datetime, tip_amount FROM predictions"
-    assert_matches_sql(models.scored_tips(runner), expected, awkward_dir)
+    assert_matches_sql(models.scored_tips(runner), sql.SCORED_TIPS, awkward_dir)
 
 
 def test_refreshed_tip_models_equal_a_fit_to_all_trips(runner, awkward_dir):
     start, tables = models.start_tip_model_refresh, [source.table for source in YELLOW_TRAINING]
     run_with_a_stop(start, runner, awkward_dir, tables, "tip_models", published=False)
-    expected = f"""
-        WITH {TIP_FITS}
-        SELECT vintage, n, b0 AS intercept, b1 AS distance_slope, b2 AS passenger_slope,
-            sqrt(mse) AS rmse
-        FROM fits
-    """
-    assert_matches_sql(models.current_tip_models(runner), expected, awkward_dir)
+    assert_matches_sql(models.current_tip_models(runner), sql.CURRENT_TIP_MODELS, awkward_dir)
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
