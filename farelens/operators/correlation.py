@@ -24,12 +24,17 @@ def pearson(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
     Returns the matrix as ``column_a``, ``column_b``, ``n`` and ``correlation``, which is null if
     either column is constant.
     """
+    return pearson_from_moments(moments(rows, columns, by), columns, by)
+
+
+def pearson_from_moments(table: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Like ``pearson``, for a moments table."""
     entries = []
     for a, b in product(columns, repeat=2):
         ratio = f"try_divide({covariance(a, b)}, sqrt({covariance(a, a)} * {covariance(b, b)}))"
         names = F.lit(a).alias("column_a"), F.lit(b).alias("column_b")
         entries.append(F.struct(*names, "n", F.expr(f"{ratio} AS correlation")))
-    return moments(rows, columns, by).select(*by, F.inline(F.array(*entries)))
+    return table.select(*by, F.inline(F.array(*entries)))
 
 
 def spearman(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

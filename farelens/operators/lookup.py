@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions.values import quoted
+from farelens.session import shuffle_partitions
 from farelens.sources.workspace import materialize
 
 BROADCAST_SETTING = "spark.farelens.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 256 * 2**20
-SALTS = 16
+DEFAULT_BROADCAST_BYTES = 128 * 2**20
+# A key on this share of the rows is hot, so there are at most 100 hot keys.
+HOT_SHARE = 0.01
 
 
 class Lookup:
     """A table with one row per key, computed once and measured.
 
     If it is no larger than ``spark.farelens.broadcastBytes`` it is broadcast, and the large side
-    isn't shuffled at all. Beyond that the join shuffles on the key and a salt, so that a hot key
-    spreads over several tasks, which adaptive execution can split further.
+    isn't shuffled at all. Beyond that the join shuffles, with the hot keys salted.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
@@ -34,20 +35,13 @@ class Lookup:
 
         A null key matches a null key, as it does in grouping. Without keys the table is one row.
         """
-        keys = self.keys
-        table = self.table.select(*keys, *columns) if columns else self.table
-        if not keys:
+        table = self.table.select(*self.keys, *columns) if columns else self.table
+        if not self.keys:
             return rows.withColumns({name: table.select(name).scalar() for name in table.columns})
-        if not self.is_small:
-            keys = [*keys, "_salt"]
-            # The partition number, unlike a random number, is the same when a task is retried.
-            rows = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-            table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        theirs = {key: f"_lookup_key_{position}" for position, key in enumerate(keys)}
-        table = table.withColumnsRenamed(theirs)
-        same_key = F.expr(" AND ".join(f"{quoted(key)} <=> {theirs[key]}" for key in keys))
-        joined = rows.join(F.broadcast(table) if self.is_small else table, same_key, "left")
-        return joined.drop("_salt", *theirs.values())
+        if self.is_small:
+            return _left_join(rows, F.broadcast(table), self.keys)
+        rows, table = _salt_hot_keys(rows, table, self.keys)
+        return _left_join(rows, table, [*self.keys, "_salt"]).drop("_salt")
 
 
 def _size_in_bytes(table: DataFrame) -> int:
@@ -55,3 +49,29 @@ def _size_in_bytes(table: DataFrame) -> int:
     row_size = f"octet_length(to_json(struct(*))) + {8 * len(table.columns)}"
     [(size,)] = table.selectExpr(f"coalesce(sum({row_size}), 0)").collect()
     return size
+
+
+def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    theirs = {key: f"_lookup_key_{position}" for position, key in enumerate(keys)}
+    same_key = F.expr(" AND ".join(f"{quoted(key)} <=> {theirs[key]}" for key in keys))
+    return rows.join(table.withColumnsRenamed(theirs), same_key, "left").drop(*theirs.values())
+
+
+def _salt_hot_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Spread each hot key's rows over all tasks, and copy its table row to each of them.
+
+    A one-pass sketch finds the hot keys. A stream can't be read ahead, and the size of its batches
+    limits what one task gets.
+    """
+    key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
+    hot = []
+    if not rows.isStreaming:
+        [(hot,)] = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).collect()
+    salts = F.when(key.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    return (
+        # The partition number, unlike a random number, is the same when a task is retried.
+        rows.withColumn("_salt", F.spark_partition_id() % salts),
+        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+    )

@@ -39,7 +39,7 @@ _CONVERGED = 1e-8
 # Relative differences below this are floating-point noise.
 _NOISE = 1e-13
 # A search ends after this many passes in a row that promise no gain above the noise.
-_IDLE_PASSES = 3
+_IDLE_PASSES = 8
 # How much shorter or longer the next lengths get when all were too long or too short.
 _REACH = 1e5
 
@@ -251,8 +251,10 @@ class _Search:
         flat = (abs(slope) <= 0.9 * self._descent[active, None]) | (self._idle[active, None] > 0)
         fallen = sums.loss <= self.loss[active, None] * (1 + _NOISE)
         loss = np.where(usable & fallen & flat, sums.loss, np.inf)
-        # Near the minimum the losses differ only by noise, and the plain step is the right one.
-        choice = np.argmax(loss <= loss.min(axis=1, keepdims=True) * (1 + _NOISE), axis=1)
+        # Among losses that differ only by noise the plain step wins, unless the longest one still
+        # descends: that is the plateau before an absurd reading lets go of a coefficient.
+        best = loss <= loss.min(axis=1, keepdims=True) * (1 + _NOISE)
+        choice = np.where(best[:, -1] & (slope[:, -1] < 0), -1, np.argmax(best, axis=1))
 
         found = np.isfinite(loss).any(axis=1)
         chosen = np.flatnonzero(found), choice[found]

@@ -15,6 +15,7 @@ from farelens.operators.linear import mean_squared_error, solve_linear
 from farelens.operators.models import Formula, Models
 from farelens.operators.moments import covariance, mean, moments, pool
 from farelens.operators.reshape import stack, stack_labelled
+from farelens.session import shuffle_partitions
 from farelens.sources.workspace import materialize
 
 _BLOCKS = 1024
@@ -94,7 +95,7 @@ def _deal_into_blocks(rows: DataFrame, seed: int) -> DataFrame:
     """
     last_copy = f"least(n, _first + {_COPIES_PER_BATCH - 1})"
     # A fixed partition count: adaptive execution would go by the few bytes that the counts take.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     return (
         count_levels(rows, rows.columns)
         .withColumn("_first", F.expr(f"explode(sequence(1, n, {_COPIES_PER_BATCH}))"))

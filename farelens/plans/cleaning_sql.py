@@ -91,5 +91,9 @@ SELECT fleet, column_name,
     stddev_samp(value) FILTER (NOT is_training) AS stddev_test,
     (mean_train - mean_test) / nullif(sqrt((stddev_train ** 2 + stddev_test ** 2) / 2), 0)
         AS std_difference
-FROM measures GROUP BY fleet, column_name
+FROM (
+    SELECT fleet, unnest(['passenger_count', 'trip_distance', 'fare_amount', 'tip_amount',
+        'total_amount']) AS column_name
+    FROM fleets)
+LEFT JOIN measures USING (fleet, column_name) GROUP BY fleet, column_name
 """

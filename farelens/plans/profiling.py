@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from farelens.functions.values import within
 from farelens.operators.cleaning import keep_within
-from farelens.operators.correlation import pearson, spearman
+from farelens.operators.correlation import pearson, pearson_from_moments, spearman
 from farelens.operators.counts import add_shares, count_grid, count_levels
 from farelens.operators.describe import describe, estimate_levels
 from farelens.operators.distribution import estimate_percentiles, summarize
+from farelens.operators.moments import moments, pool
 from farelens.operators.reshape import fill_grid, melt, stack_labelled, variants
 from farelens.operators.sampling import sample_per_group
 from farelens.plans.cleaning import complete_trips
@@ -26,11 +27,15 @@ from farelens.plans.fleets import (
     is_training,
     read_trips,
 )
+from farelens.session import run_together
 from farelens.sources.tables import read_table
+from farelens.sources.workspace import materialize
 
 STUDY_TABLES = ("yellow_trips", "green_trips", "for_hire_rides")
 TRIMMING_PERCENTILES = (1, 25, 50, 75, 99)
 
+_MATRIX_LEVELS = {"fleet": FLEETS, "column_a": PROFILED_COLUMNS, "column_b": PROFILED_COLUMNS}
+
 
 def summaries_around_trimming(trips: DataFrame) -> DataFrame:
     """Summarise complete trips as they are (section 'raw') and without outliers ('trimmed')."""
@@ -53,20 +58,25 @@ def scatter_cells(trips: DataFrame) -> DataFrame:
 def fleet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each fleet's summaries before and after trimming, correlations and payment counts."""
     trips = complete_trips(spark, data_dir)
-    keys = ["fleet", "section", "item"]
+    scans = [
+        partial(summaries_around_trimming, trips),
+        partial(materialize, moments(trips, PROFILED_COLUMNS, ["fleet", "payment_type"])),
+    ]
+    quartiles, per_payment = run_together(spark, scans)
 
     levels = {"fleet": FLEETS, "section": ("raw", "trimmed"), "item": PROFILED_COLUMNS}
     summaries = (
-        fill_grid(summaries_around_trimming(trips), levels)
+        fill_grid(quartiles, levels)
         .where((F.col("section") == "raw") | F.col("item").isin(*PRESETS["distance"]))
         .withColumnsRenamed({"min_value": "min", "max_value": "max"})
-        .unpivot(keys, ["min", "q1", "median", "mean", "q3", "max"], "statistic", "value")
+        .unpivot(list(levels), ["min", "q1", "median", "mean", "q3", "max"], "statistic", "value")
     )
-    levels = {"fleet": FLEETS, "column_a": PROFILED_COLUMNS, "column_b": PROFILED_COLUMNS}
-    correlations = fill_grid(pearson(trips, PROFILED_COLUMNS, ["fleet"]), levels).selectExpr(
+    per_fleet = pool(per_payment, PROFILED_COLUMNS, ["fleet"])
+    matrix = pearson_from_moments(per_fleet, PROFILED_COLUMNS, ["fleet"])
+    correlations = fill_grid(matrix, _MATRIX_LEVELS).selectExpr(
         "fleet", "column_a AS item", "column_b AS statistic", "correlation AS value"
     )
-    payments = count_levels(trips, ["fleet", "payment_type"]).selectExpr(
+    payments = per_payment.selectExpr(
         "fleet", "string(payment_type) AS item", "'n' AS statistic", "double(n) AS value"
     )
     others = stack_labelled({"correlation": correlations, "payment": payments}, "section")
@@ -135,10 +145,9 @@ def training_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate passengers, distance and total by rank, which absurd readings can't distort."""
     matrix = spearman(complete_trips(spark, data_dir), PROFILED_COLUMNS, ["fleet"])
-    levels = {"fleet": FLEETS, "column_a": PROFILED_COLUMNS, "column_b": PROFILED_COLUMNS}
     order = F.lit(list(PROFILED_COLUMNS))
     first, second = (F.array_position(order, F.col(name)) for name in ("column_a", "column_b"))
-    return fill_grid(matrix, levels, ["n"]).where(first < second)
+    return fill_grid(matrix, _MATRIX_LEVELS, ["n"]).where(first < second)
 
 
 def scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:

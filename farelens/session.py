@@ -44,6 +44,11 @@ def local_session(cores: int | str = "*", memory: str = "8g", partitions: int =
     )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return how many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
     """Change a runtime setting for the length of a ``with`` block."""

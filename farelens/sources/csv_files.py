@@ -31,6 +31,8 @@ READ_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+LARGE_FILE_BYTES = 512 * 2**20
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that a job needs."""
@@ -42,7 +44,7 @@ def read_csv(
     schema: T.StructType | str | None = None,
     *,
     infer_types: bool = True,
-    multiline: bool = True,
+    multiline: bool | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
     """Read a headered CSV file, or a folder of such files with one layout.
@@ -53,10 +55,12 @@ def read_csv(
     Args:
         schema: The declared columns. Without it the names come from the header.
         infer_types: Without a schema, find the types in an extra pass; otherwise all is text.
-        multiline: Allow line breaks inside quoted values. Spark then reads each file in one task,
-            so turn it off for very large files that are known to have none.
+        multiline: Allow line breaks inside quoted values, which makes Spark read each file in one
+            task. By default ``needs_splitting`` decides.
         partitions: Spread the rows evenly over this many partitions.
     """
+    if multiline is None:
+        multiline = not needs_splitting(spark, path)
     if schema is None:
         found = _reader(spark, multiline).csv(path, inferSchema=infer_types).schema
         schema = T.StructType([_as_clock_reading(field) for field in found])
@@ -64,6 +68,17 @@ def read_csv(
     return rows.repartition(partitions) if partitions else rows
 
 
+def needs_splitting(spark: SparkSession, path: str) -> bool:
+    """Tell whether some file is too large for one task and all files can be cut between lines.
+
+    That is safe unless a line ends inside quotes. Without a large file no content is read.
+    """
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
+        return False
+    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
 def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
     return spark.read.options(**READ_OPTIONS).option("multiLine", multiline)
 

@@ -7,7 +7,7 @@ therefore runs on stored Parquet tables, on streams and on delivered CSV files.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,13 @@ from pyspark.sql.types import StringType
 
 from farelens.operators.reshape import stack
 from farelens.session import run_together
-from farelens.sources.csv_files import cast_columns, normalize_names, read_csv, require_columns
+from farelens.sources.csv_files import (
+    cast_columns,
+    needs_splitting,
+    normalize_names,
+    read_csv,
+    require_columns,
+)
 from farelens.sources.folders import Folder
 
 TableReader = Callable[[str], DataFrame]
@@ -103,10 +109,10 @@ class CsvDelivery:
     spell and order its columns in its own way. Each header is read once and then remembered.
     """
 
-    def __init__(self, spark: SparkSession, path: str, multiline: bool = True) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._read_csv = partial(read_csv, spark, multiline=multiline)
+        self._needs_splitting = cache(partial(needs_splitting, spark))
         self._text: dict[str, DataFrame] = {}
 
     def require(self, table: str, columns: Iterable[str]) -> None:
@@ -126,7 +132,7 @@ class CsvDelivery:
         for field, name in zip(schema, names, strict=True):
             if types.get(name) == "string":
                 field.dataType = StringType()
-        return cast_columns(self._read_csv(path, schema).toDF(*names), types)
+        return cast_columns(self._read_csv(path, schema=schema).toDF(*names), types)
 
     def read_vintages(self, table: str) -> DataFrame:
         """Read each vintage by its own header and stack them under the current column names."""
@@ -154,6 +160,9 @@ class CsvDelivery:
             self._text[folder] = normalize_names(rows, OLD_SPELLINGS)
         return self._text[folder]
 
+    def _read_csv(self, path: str, **options) -> DataFrame:
+        return read_csv(self.spark, path, multiline=not self._needs_splitting(path), **options)
+
 
 def _current_types(table: str) -> dict[str, str]:
     return {OLD_SPELLINGS.get(name, name): kind for name, kind in COLUMN_TYPES[table].items()}

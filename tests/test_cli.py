@@ -28,7 +28,7 @@ def test_a_job_runs_on_csv_files(spark, tmp_path, capsys):
     (tmp_path / "for_hire_rides").mkdir()
     (tmp_path / "for_hire_rides" / "a.csv").write_text("hvfhs_license_num,SR_Flag\nHV0004,1\n")
     folders = ["--input", str(tmp_path), "--output", f"{tmp_path}/out"]
-    main(["run", *folders, "--job", "for_hire_study", "--split-files"])
+    main(["run", *folders, "--job", "for_hire_study"])
     main(["show", f"{tmp_path}/out/for_hire_study/result"])
     assert "Via" in capsys.readouterr().out
 

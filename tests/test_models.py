@@ -215,6 +215,7 @@ def test_only_overlapping_classes_get_a_classifier(spark):
     fitting = {
         "barely overlapping": [*diagonal, (1.99, 2, True)],
         "absurd reading on the right side": [*mixed, (1e9, 1, True)],
+        "reading near the limit of a double's digits": [*mixed, (1e15, 1, True)],
         "absurd reading on the wrong side": [*mixed, (1e6, 1, False)],
     }
     rows = grouped(spark, "x double, z int, y boolean", hopeless | fitting)

@@ -59,6 +59,19 @@ def test_windows_line_endings_are_read(spark, tmp_path, multiline):
     assert_rows(read_csv(spark, str(tmp_path), multiline=multiline), [(1, "x"), (2, "")])
 
 
+@pytest.mark.parametrize(("value", "is_split"), [('say "a,b"', True), ("two\nlines", False)])
+def test_a_large_file_is_split_only_where_that_is_safe(
+    spark, tmp_path, monkeypatch, value, is_split
+):
+    rows = [(number, value) for number in range(2000)]
+    write_csv(frame(spark, "n int, text string", rows), f"{tmp_path}/out", files=1)
+    monkeypatch.setattr("farelens.sources.csv_files.LARGE_FILE_BYTES", 4096)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 4096):
+        found = read_csv(spark, f"{tmp_path}/out")
+        assert (found.rdd.getNumPartitions() > 1) == is_split
+        assert_rows(found, rows)
+
+
 @pytest.mark.parametrize("content", ["b,a\n1,2\n", "a\n1\n", "a,b,c\n1,2,3\n", "a,b\n1,x\n"])
 def test_a_file_that_does_not_match_the_schema_is_refused(spark, tmp_path, content):
     (tmp_path / "good.csv").write_text("a,b\n1,2\n")

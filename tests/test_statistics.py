@@ -80,6 +80,14 @@ def test_a_lookup_gives_the_same_rows_broadcast_or_shuffled(spark):
         assert_rows(large, expected)
 
 
+def test_a_shuffled_lookup_spreads_a_hot_key_over_the_tasks(spark, as_if_large):
+    rows = spark.range(0, 9000, numPartitions=8).selectExpr("if(id % 10 = 0, id, 7) AS k")
+    table = spark.range(9000).selectExpr("int(id) AS k", "2 * id AS v")
+    joined = Lookup(table, ["k"]).attach(rows).withColumn("task", F.spark_partition_id()).collect()
+    assert len(joined) == 9000 and all(row.v == 2 * row.k for row in joined)
+    assert len({row.task for row in joined if row.k == 7}) >= 4
+
+
 def test_running_totals_carry_across_ranges_and_include_ties(spark, as_if_large):
     rows = [("hot", float(i // 2), i) for i in range(400)] + [(None, 1.0, 5), (None, None, 2)]
     totals = running_totals(frame(spark, "g string, x double, n bigint", rows), ["g"], "x", ["n"])
