@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from farelens import catalog
 from farelens.plans.analysis import run_analysis
 from farelens.plans.raw_files import LINES, read_raw_files
 from farelens.session import submitted_session
+from farelens.sources.csv_files import MissingColumnsError
 from farelens.sources.stored_table import StoredTable
 from farelens.sources.tables import CsvDelivery, stored_tables
 from farelens.streaming.runner import StreamRunner
@@ -17,14 +18,17 @@ from farelens.streaming.runner import StreamRunner
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command given by ``argv``, by default the process's own arguments."""
     arguments = _parser().parse_args(argv)
-    arguments.command(arguments)
+    try:
+        arguments.command(arguments)
+    except (FileNotFoundError, MissingColumnsError) as problem:
+        raise SystemExit(f"farelens: {problem}") from problem
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="farelens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
         return added
@@ -45,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = add("stream", _stream)
     stream.add_argument("name", choices=catalog.STREAMS)
-    stream.add_argument("--landing", required=True, help="folder in which Parquet files land")
+    stream.add_argument("--landing", required=True, help="folder in which the files land")
     stream.add_argument("--output", required=True, help="folder for tables and the checkpoint")
     stream.add_argument("--data", help="folder of the training tables, for streams that score")
     stream.add_argument("--interval", help="such as '5 minutes'; default: catch up, then stop")

@@ -249,7 +249,9 @@ class _Search:
         usable = np.isfinite(sums.loss) & np.isfinite(sums.hessian).all(axis=(2, 3))
         slope = np.where(usable, np.einsum("gci,gi->gc", sums.gradient, self._step[active]), np.inf)
         flat = (abs(slope) <= 0.9 * self._descent[active, None]) | (self._idle[active, None] > 0)
-        fallen = sums.loss <= self.loss[active, None] * (1 + _NOISE)
+        # A convex loss that isn't rising has fallen, even where noise in a long sum hides that.
+        current = self.loss[active, None]
+        fallen = (sums.loss <= current * (1 + _NOISE)) | (slope <= current * _NOISE)
         loss = np.where(usable & fallen & flat, sums.loss, np.inf)
         # Among losses that differ only by noise the plain step wins, unless the longest one still
         # descends: that is the plateau before an absurd reading lets go of a coefficient.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.functions.values import nan_to_null
+from farelens.functions.values import log_band, nan_to_null
 from farelens.operators.lookup import Lookup
 from farelens.operators.merge import keep_greatest, merge_into
 from farelens.operators.models import Models
@@ -17,6 +17,11 @@ KEYS = ("vintage", "id")
 # Among the rows sent for one key, the greatest in this order wins.
 PRECEDENCE = ("pickup_datetime", "trip_distance", "passenger_count")
 
+# A batch rewrites only the ranges that hold its ids. The first range holds about a million ids
+# and each further one 9% more, so even random ids make only some hundred ranges.
+_ID_UNIT = 10_000_000
+_RANGES_PER_DOUBLING = 8
+
 _keep_winner = keep_greatest(KEYS, PRECEDENCE)
 
 
@@ -26,22 +31,24 @@ def _candidates(trips: DataFrame, models: Models) -> DataFrame:
 
 
 class CurrentTips:
-    """A stored table of current predictions, divided by vintage.
+    """A stored table of current predictions, divided by vintage and by range of ids.
 
     The winner of a key is a maximum over everything sent for it. So the order of the batches
     doesn't matter, and a batch can be applied again after a stop without changing anything.
     """
 
     def __init__(self, spark: SparkSession, path: str, models: Models) -> None:
-        self.predictions = StoredTable(spark, f"{path}/predictions", partition_by=["vintage"])
-        self.without_id = StoredTable(spark, f"{path}/without_id", partition_by=["batch"])
+        self.predictions = StoredTable(spark, f"{path}/predictions", ["vintage", "id_range"])
+        self.without_id = StoredTable(spark, f"{path}/without_id", ["batch"])
         self._models = models
 
     def upsert(self, trips: DataFrame, batch: str) -> None:
         """Merge a named batch of scoring trips, and set those without an id aside."""
         unkeyed = trips.where("id IS NULL").withColumn("batch", F.lit(batch))
         self.without_id.replace_partitions(unkeyed)
-        merge_into(self.predictions, _candidates(trips, self._models), _keep_winner)
+        id_range = log_band(F.col("id") / _ID_UNIT, _RANGES_PER_DOUBLING)
+        candidates = _candidates(trips, self._models).withColumn("id_range", id_range)
+        merge_into(self.predictions, candidates, _keep_winner)
 
     def read(self) -> DataFrame:
         """Return each key's winning pickup time and its predicted tip."""

@@ -93,8 +93,14 @@ def schema_of(table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, which may be a file or a folder."""
-    return spark.read.schema(schema_of(table)).parquet(f"{data_dir}/{table}.parquet")
+    """Read ``<data_dir>/<table>.parquet``, a file or a folder, as its declared columns.
+
+    The stored schema is checked first, because Spark would read an absent column as all null.
+    """
+    path, types = f"{data_dir}/{table}.parquet", COLUMN_TYPES[table]
+    rows = spark.read.parquet(path)
+    require_columns(rows, types, path)
+    return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()])
 
 
 def stored_tables(spark: SparkSession, data_dir: str) -> TableReader:

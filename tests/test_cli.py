@@ -43,6 +43,11 @@ def test_raw_files_are_landed_and_then_loaded(spark, tmp_path, capsys):
     assert capsys.readouterr().out.count("yellow_2009_train_1.csv") == 17
 
 
+def test_a_missing_input_is_named_in_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="has no folder green_trips"):
+        main(["run", "--input", str(tmp_path), "--output", f"{tmp_path}/out"])
+
+
 def test_a_scoring_stream_needs_its_training_tables():
     with pytest.raises(SystemExit, match="--data"):
         main(["stream", "tip_scoring", "--landing", "a", "--output", "b"])

@@ -1,6 +1,7 @@
 """Grouped fits and their evaluation, against hand calculations, NumPy and MLlib."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -16,12 +17,13 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import functions as F
 
 from farelens.operators import metrics
+from farelens.operators.counts import tally
 from farelens.operators.level_effects import LevelEffects
 from farelens.operators.linear import fit_linear, influence, significance_table
-from farelens.operators.logistic import classify, fit_logistic, fit_multinomial
+from farelens.operators.logistic import binomial_objective, classify, fit_logistic, fit_multinomial
 from farelens.operators.models import Formula
 from farelens.operators.moments import moments, pool
-from farelens.operators.newton import GROUPS_SETTING
+from farelens.operators.newton import GROUPS_SETTING, minimize
 from farelens.operators.robust import fit_huber
 from farelens.operators.validation import bootstrap_linear, slope_within_strata
 from farelens.session import session_setting
@@ -228,6 +230,21 @@ def test_only_overlapping_classes_get_a_classifier(spark):
         assert design.T @ (data[:, 2] - chances) == pytest.approx([0, 0, 0], abs=1e-6)
 
 
+def test_a_fit_converges_although_the_loss_is_as_noisy_as_a_very_long_sum(noisy):
+    formula = Formula("high", ("x",))
+    exact = binomial_objective(formula)
+
+    def rough_loss(log_odds):
+        loss = exact.loss(log_odds)
+        return loss._replace(value=loss.value * (1 + 1e-6 * F.sin(log_odds * 1e12)))
+
+    cells = tally(noisy, ["z", *formula.columns])
+    groups = cells.groupBy("z").agg(*exact.group_facts(), F.lit([0.0, 0.0]).alias("start"))
+    found = minimize(cells, groups, ["z"], replace(exact, loss=rough_loss))
+    expected = fit_logistic(noisy, formula, ["z"]).table.select("z", "coefficients")
+    assert_rows(found.where("converged AND iterations < 10").select("z", "best"), rows_of(expected))
+
+
 def test_many_groups_are_fitted_in_blocks_with_the_same_result(spark, noisy):
     rows = noisy.withColumn("g", F.nullif(F.col("z"), F.lit(1)))
     formula = Formula("high", ("x",))

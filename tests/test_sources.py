@@ -13,8 +13,9 @@ from farelens.operators.merge import add_up, keep_greatest, keep_newest, merge_i
 from farelens.plans.raw_files import read_raw_files
 from farelens.session import session_setting
 from farelens.sources import workspace
-from farelens.sources.csv_files import cast_columns, read_csv, write_csv
+from farelens.sources.csv_files import MissingColumnsError, cast_columns, read_csv, write_csv
 from farelens.sources.stored_table import StoredTable
+from farelens.sources.tables import read_table
 from tests.awkward_data import SKIPPED_HOUR, lines_of
 from tests.support import NAN, assert_rows, frame, stop_at_write
 
@@ -86,6 +87,12 @@ def test_junk_and_fractions_do_not_become_whole_numbers(spark):
     assert_rows(typed, [(1, 2), (None, None), (None, None), (7, None)])
 
 
+def test_a_stored_input_that_lacks_a_column_is_refused(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/green_scoring.parquet")
+    with pytest.raises(MissingColumnsError, match="trip_distance, vintage"):
+        read_table(spark, str(tmp_path), "green_scoring")
+
+
 def test_raw_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
     files = {
         "yellow_2009_train_1.csv": ["a,b", *(f"{i},é" if i % 50 else "" for i in range(3000))],

@@ -108,6 +108,17 @@ def test_upserts_can_be_stopped_repeated_and_reordered(spark, awkward_dir, curre
     assert current.without_id.read().count() == scoring.where("id IS NULL").count() > 0
 
 
+def test_an_upsert_leaves_distant_ids_in_their_files(spark, current):
+    def send(*ids):
+        rows = [(key, 2009, None, 1, 2.0, None) for key in ids]
+        current.upsert(frame(spark, schema_of("yellow_scoring"), rows), str(len(ids)))
+        return set(current.predictions.folders())
+
+    before, after = send(-(2**63), 1, 10**9, 2**63 - 1), send(10**9, 10**9 + 1)
+    assert len(before) == 4 and len(before & after) == 3
+    assert current.read().count() == 5
+
+
 def test_null_and_nan_rank_lowest_among_the_rows_of_an_id(spark, current):
     noon = datetime(2009, 5, 1, 12)
     sent = [

@@ -115,9 +115,15 @@ def test_the_payment_monitor_resumes_with_its_stored_model(spark, runner, awkwar
 
 def test_tip_scoring_neither_loses_nor_repeats_a_row(spark, runner, awkward_dir, as_if_large):
     training = training_once(spark, awkward_dir)
-    for part in (0, 1, 1):
+    for part in (0, 1):
         land(runner, awkward_dir, ["yellow_scoring"], part)
         models.start_tip_scoring(runner, training).awaitTermination()
+    # As if the job had stopped after writing the second batch and before noting that.
+    for name in ("1", ".1.crc"):
+        Path(runner.path("checkpoint"), "commits", name).unlink()
+    resumed = models.start_tip_scoring(runner, training)
+    resumed.awaitTermination()
+    assert resumed.recentProgress[0].batchId == 1
     assert_matches_sql(models.scored_tips(runner), sql.SCORED_TIPS, awkward_dir)
 
 
