@@ -18,7 +18,7 @@ HOT_SHARE = 0.01
 
 
 class Lookup:
-    """A table with one row per key, computed once and measured.
+    """A table with one row per key, or a few, computed once and measured.
 
     If it is no larger than ``spark.farelens.broadcastBytes`` it is broadcast, and the large side
     isn't shuffled at all. Beyond that the join shuffles, with the hot keys salted.

@@ -84,12 +84,16 @@ class Models:
     def score_with_each(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Score every row with every model, adding the model's ``by`` columns.
 
-        This is for groups that the calendar bounds, such as years: their keys form one array.
-        The rows fan out where they are read, so an aggregate that follows shrinks them again
-        before anything is shuffled.
+        The work grows with rows times models, so this is for few groups, such as years. The models
+        are hashed into slots and each row visits every slot. The rows fan out where they are read,
+        and an aggregate that follows shrinks them again before anything is shuffled.
         """
-        groups = self.lookup.table.agg(F.collect_list(F.struct(*self.by))).scalar()
-        return self.score(rows.select("*", F.inline(groups)), name)
+        table = self.computed().table.select(*self.by, "coefficients", F.lit(True).alias("_filled"))
+        slots = max(table.count(), 1)
+        slotted = Lookup(table.withColumn("_slot", F.pmod(F.xxhash64(*self.by), slots)), ["_slot"])
+        visits = rows.withColumn("_slot", F.expr(f"explode(sequence(0L, {slots - 1}))"))
+        paired = slotted.attach(visits).where("_filled").drop("_slot", "_filled")
+        return paired.withColumn(name, self.formula.predictor()).drop("coefficients")
 
     def coefficient_table(self) -> DataFrame:
         """Return ``term``, ``n``, ``estimate``, ``std_error`` and their ratio, ``statistic``."""

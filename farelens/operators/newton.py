@@ -43,8 +43,6 @@ _IDLE_PASSES = 8
 # How much shorter or longer the next lengths get when all were too long or too short.
 _REACH = 1e5
 
-_VECTORS = pa.list_(pa.float64())
-
 
 class Loss(NamedTuple):
     """A row's convex loss, with its first and second derivatives by each linear predictor.
@@ -110,29 +108,28 @@ def minimize(
         cells, groups = (rows.withColumn("_all", F.lit(0)) for rows in (cells, groups))
         return minimize(cells, groups, ["_all"], objective).drop("_all")
 
-    spark = cells.sparkSession
-    limit = int(spark.conf.get(GROUPS_SETTING, str(DEFAULT_GROUPS_PER_FIT)))
-
-    def fit(block: pa.Table) -> DataFrame:
-        return spark.createDataFrame(_fit_block(cells, block, by, objective))
-
+    limit = int(cells.sparkSession.conf.get(GROUPS_SETTING, str(DEFAULT_GROUPS_PER_FIT)))
     first = groups.limit(limit + 1).toArrow()
     if first.num_rows <= limit:
-        return fit(first)
-    return stack(materialize(fit(block)) for block in _blocks(groups, by, limit))
+        return _fit_block(cells, first, by, objective)
+    blocks = _blocks(cells, groups, by, limit)
+    return stack(materialize(_fit_block(*block, by, objective)) for block in blocks)
 
 
-def _blocks(groups: DataFrame, by: Sequence[str], limit: int) -> Iterator[pa.Table]:
-    """Deal the groups out by hash into blocks of about half the limit."""
+def _blocks(
+    cells: DataFrame, groups: DataFrame, by: Sequence[str], limit: int
+) -> Iterator[tuple[DataFrame, pa.Table]]:
+    """Deal the groups, with their cells, out by hash into blocks of about half the limit."""
     groups = materialize(groups)
     count = math.ceil(2 * groups.count() / limit)
     for number in range(count):
-        yield groups.where(F.pmod(F.xxhash64(*by), count) == number).toArrow()
+        in_block = F.pmod(F.xxhash64(*by), count) == number
+        yield materialize(cells.where(in_block)), groups.where(in_block).toArrow()
 
 
 def _fit_block(
     cells: DataFrame, block: pa.Table, by: Sequence[str], objective: Objective
-) -> pa.Table:
+) -> DataFrame:
     def matrix(name: str) -> np.ndarray:
         rows = [row or [math.nan] * objective.size for row in block[name].to_pylist()]
         return np.array(rows, dtype=float).reshape(-1, objective.size)
@@ -145,15 +142,20 @@ def _fit_block(
         search.advance(active, candidates, evaluate(active, candidates))
 
     results = {
-        "best": pa.array(search.point.tolist(), _VECTORS),
-        "errors": pa.array(search.errors.tolist(), _VECTORS),
+        "best": _row_vectors(search.point),
+        "errors": _row_vectors(search.errors),
         "loss": search.loss,
         "rank": search.rank,
         "converged": search.converged,
         "iterations": search.passes,
     }
     kept = block.drop_columns(["start", "_cells", "_extent"])
-    return pa.table(dict(zip(kept.column_names, kept.columns, strict=True)) | results)
+    facts = dict(zip(kept.column_names, kept.columns, strict=True))
+    return cells.sparkSession.createDataFrame(pa.table(facts | results))
+
+
+def _row_vectors(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
 class _Sums(NamedTuple):
@@ -190,24 +192,25 @@ class _Pass:
         self._sums = F.expr(f"array({', '.join(f'sum({term} * n)' for term in terms)}) AS sums")
 
     def __call__(self, groups: np.ndarray, candidates: np.ndarray) -> _Sums:
-        """Return the sums per group and candidate. Candidates that are NaN get NaN for free."""
+        """Return the sums per group and candidate. A candidate that is NaN isn't evaluated."""
         count, per_group, size = candidates.shape
         flat = candidates.reshape(-1, size)
         tried = np.flatnonzero(~np.isnan(flat).any(axis=1))
         trials = (
             self._keys.take(groups[tried // per_group])
             .append_column("_trial", pa.array(tried))
-            .append_column("_candidate", pa.array(flat[tried].tolist(), _VECTORS))
+            .append_column("_candidate", _row_vectors(flat[tried]))
         )
         # At most one block of groups times the step lengths: some megabytes.
         trials = F.broadcast(self._cells.sparkSession.createDataFrame(trials))
         scored = self._cells.join(trials, self._same_group)
         for layer in self._layers:
             scored = scored.select("*", *layer)
-        result = scored.groupBy("_trial").agg(self._sums).toArrow().to_pydict()
+        result = scored.groupBy("_trial").agg(self._sums).toArrow()
 
         sums = np.full((len(flat), 1 + size + len(self._upper[0])), np.nan)
-        sums[result["_trial"]] = np.reshape(result["sums"], (-1, sums.shape[1]))
+        found = result["sums"].combine_chunks().flatten().to_numpy()
+        sums[result["_trial"].to_numpy()] = found.reshape(-1, sums.shape[1])
         sums = sums.reshape(count, per_group, -1)
         rows, columns = self._upper
         hessian = np.empty((count, per_group, size, size))
