@@ -9,7 +9,7 @@ from farelens import catalog
 from farelens.plans.analysis import run_analysis
 from farelens.plans.raw_files import LINES, read_raw_files
 from farelens.session import submitted_session
-from farelens.sources.csv_files import MissingColumnsError
+from farelens.sources.csv_files import InputError
 from farelens.sources.stored_table import StoredTable
 from farelens.sources.tables import CsvDelivery, stored_tables
 from farelens.streaming.runner import StreamRunner
@@ -20,7 +20,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
-    except (FileNotFoundError, MissingColumnsError) as problem:
+    except (FileNotFoundError, InputError) as problem:
         raise SystemExit(f"farelens: {problem}") from problem
 
 

@@ -65,9 +65,14 @@ def weighted_moments(
     return pool(parts, columns, by)
 
 
-def pool(parts: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Combine the moments of disjoint parts into those of the groups they belong to."""
-    return _from_sums(parts.groupBy(*by).agg(*_sums(columns, F.sum)), columns, by)
+def pool(parts: DataFrame, columns: Sequence[str], by: Sequence[str], **also: Column) -> DataFrame:
+    """Combine the moments of disjoint parts into those of the groups they belong to.
+
+    ``also`` names further aggregates over a group's parts.
+    """
+    others = [aggregate.alias(name) for name, aggregate in also.items()]
+    sums = parts.groupBy(*by).agg(*_sums(columns, F.sum), *others)
+    return _from_sums(sums, columns, [*by, *also])
 
 
 def pool_over(

@@ -7,12 +7,19 @@ from functools import reduce
 from itertools import product
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from farelens.functions.values import nan_to_null, quoted
 
 
+def empty_table(spark: SparkSession, types: Mapping[str, DataType | str]) -> DataFrame:
+    """Return a table with the given column types and no rows."""
+    nulls = [F.lit(None).cast(data_type).alias(name) for name, data_type in types.items()]
+    return spark.range(0).select(*nulls)
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeated rows. A column that one lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

@@ -13,7 +13,7 @@ from farelens.operators.cleaning import drop_missing
 from farelens.operators.counts import count_levels
 from farelens.operators.linear import mean_squared_error, solve_linear
 from farelens.operators.models import Formula, Models
-from farelens.operators.moments import covariance, mean, moments, pool
+from farelens.operators.moments import covariance, moments, pool
 from farelens.operators.reshape import stack, stack_labelled
 from farelens.session import shuffle_partitions
 from farelens.sources.workspace import materialize
@@ -117,30 +117,17 @@ def slope_within_strata(
     columns = (feature, response)
     xx, xy, yy = covariance(feature, feature), covariance(*columns), covariance(response, response)
     parts = moments(rows, columns, [*by, *strata])
-    views = parts.withColumn("_view", F.explode(F.lit(["pooled", "within", "strata"]))).selectExpr(
+    within = {
+        name: F.expr(f"sum(n * {value}) / sum(n)")
+        for name, value in {"within_xx": xx, "within_xy": xy, "within_yy": yy}.items()
+    }
+    slope = "try_divide(within_xy, within_xx)"
+    unexplained = f"greatest(within_yy - {slope} * within_xy, 0D)"
+    return pool(parts, columns, by, n_strata=F.count("*"), **within).selectExpr(
         *map(quoted, by),
-        "_view",
-        "if(_view = 'strata', 1, n) AS n",
-        *[f"if(_view = 'pooled', {mean(name)}, 0D) AS {mean(name)}" for name in columns],
-        xx,
-        xy,
-        yy,
-    )
-
-    def of(view: str, value: str) -> str:
-        return f"max({value}) FILTER (WHERE _view = '{view}')"
-
-    slope = f"try_divide({xy}, {xx})"
-    noise = f"try_divide(greatest({yy} - {slope} * {xy}, 0D), {xx})"
-    degrees = f"{of('pooled', 'n')} - {of('strata', 'n')} - 1"
-    return (
-        pool(views, columns, [*by, "_view"])
-        .groupBy(*by)
-        .agg(
-            F.expr(f"{of('pooled', 'n')} AS n"),
-            F.expr(f"{of('strata', 'n')} AS n_strata"),
-            F.expr(f"{of('pooled', slope)} AS pooled_slope"),
-            F.expr(f"{of('within', slope)} AS within_slope"),
-            F.expr(f"sqrt(try_divide({of('within', noise)}, {degrees})) AS within_std_error"),
-        )
+        "n",
+        "n_strata",
+        f"try_divide({xy}, {xx}) AS pooled_slope",
+        f"{slope} AS within_slope",
+        f"sqrt(try_divide({unexplained}, within_xx * (n - n_strata - 1))) AS within_std_error",
     )

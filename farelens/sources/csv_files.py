@@ -34,7 +34,11 @@ READ_OPTIONS = {
 LARGE_FILE_BYTES = 512 * 2**20
 
 
-class MissingColumnsError(ValueError):
+class InputError(ValueError):
+    """An input isn't laid out as a job needs it."""
+
+
+class MissingColumnsError(InputError):
     """An input lacks columns that a job needs."""
 
 

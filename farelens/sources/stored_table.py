@@ -20,9 +20,9 @@ from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farelens.operators.reshape import empty_table
 from farelens.session import run_together
 from farelens.sources import csv_files
 from farelens.sources.folders import Folder
@@ -77,8 +77,7 @@ class StoredTable:
             raise FileNotFoundError(f"No finished table at {self.path}")
         schema = StructType.fromJson(manifest.schema)
         if not manifest.folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(*nulls)
+            return empty_table(self.spark, {column.name: column.dataType for column in schema})
         options = csv_files.READ_OPTIONS if manifest.file_format == "csv" else {}
         folders = [f"{self.path}/{name}" for name in manifest.folders]
         reader = self.spark.read.options(**options, basePath=self.path)

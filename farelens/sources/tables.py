@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from farelens.operators.reshape import stack
+from farelens.operators.reshape import empty_table, stack
 from farelens.session import run_together
 from farelens.sources.csv_files import (
+    InputError,
     cast_columns,
     needs_splitting,
     normalize_names,
@@ -147,16 +148,22 @@ class CsvDelivery:
             cast_columns(rows, types).withColumn("vintage", F.lit(int(folder.rpartition("=")[2])))
             for folder, rows in self._layouts(table).items()
         ]
-        if not vintages:
-            nulls = [F.lit(None).cast(data_type).alias(name) for name, data_type in types.items()]
-            return self.spark.range(0).select(*nulls)
-        return stack(vintages)
+        return stack(vintages) if vintages else empty_table(self.spark, types)
 
-    def _layouts(self, table: str) -> dict[str, DataFrame]:
+    def _folders(self, table: str) -> list[str]:
         root = Folder(self.spark, self.path)
         if not root.find(table):
             raise FileNotFoundError(f"{self.path} has no folder {table}")
-        folders = root.find(f"{table}/vintage=*") if "vintage" in COLUMN_TYPES[table] else [table]
+        if "vintage" not in COLUMN_TYPES[table]:
+            return [table]
+        visible = root.find(f"{table}/[!._]*")
+        for entry in visible:
+            if not entry.startswith(f"{table}/vintage="):
+                raise InputError(f"{self.path}/{entry} must lie in a folder vintage=<year>")
+        return visible
+
+    def _layouts(self, table: str) -> dict[str, DataFrame]:
+        folders = self._folders(table)
         readers = [partial(self._read_text, folder) for folder in folders]
         return dict(zip(folders, run_together(self.spark, readers), strict=True))
 

@@ -12,7 +12,7 @@ from farelens.plans.payment_models_sql import PAYMENT_MODEL_COEFFICIENTS, PAYMEN
 from farelens.plans.profiling_sql import DESCRIBE_COLUMNS, TRAINING_CORRELATIONS
 from farelens.plans.studies_sql import GREEN_STUDY_RESULTS, YELLOW_STUDY_RESULTS
 from farelens.plans.tip_models_sql import TIP_MODEL_COEFFICIENTS, TIP_PREDICTIONS
-from farelens.sources.csv_files import MissingColumnsError
+from farelens.sources.csv_files import InputError, MissingColumnsError
 from farelens.sources.stored_table import StoredTable
 from farelens.sources.tables import CsvDelivery
 from tests.support import assert_matches_sql, assert_rows, stop_at_write
@@ -117,3 +117,12 @@ def test_inputs_are_checked_before_any_job_starts(spark, tmp_path):
     with pytest.raises(MissingColumnsError, match="vintage=2017 lacks the columns id"):
         analysis.run_analysis(CsvDelivery(spark, str(tmp_path)), str(output), jobs)
     assert not output.exists()
+
+
+def test_a_file_outside_the_vintage_folders_is_not_passed_over(spark, tmp_path):
+    write_file(tmp_path / "green_scoring/vintage=2015/a.csv", ["id"], [[1]])
+    (tmp_path / "green_scoring/_SUCCESS").touch()
+    assert_rows(CsvDelivery(spark, str(tmp_path)).read_vintages("green_scoring"), [(1, 2015)])
+    write_file(tmp_path / "green_scoring/stray.csv", ["id"], [[2]])
+    with pytest.raises(InputError, match="stray.csv"):
+        CsvDelivery(spark, str(tmp_path)).read_vintages("green_scoring")
