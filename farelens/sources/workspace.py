@@ -25,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
     with _setup:
         return f"file:{_single_machine_folder().name}"
@@ -54,6 +54,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, but as a compressed Parquet table, which suits rows by the billion.
+
+    Later steps read only the columns that they need, and Spark knows the table's true size.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, label)
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors, in columnar form, for the length of a ``with`` block.
