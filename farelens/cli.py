@@ -10,6 +10,7 @@ from farelens.plans.analysis import run_analysis
 from farelens.plans.raw_files import LINES, read_raw_files
 from farelens.session import submitted_session
 from farelens.sources.csv_files import InputError
+from farelens.sources.published import PublishedCsv
 from farelens.sources.stored_table import StoredTable
 from farelens.sources.tables import CsvDelivery, stored_tables
 from farelens.streaming.runner import StreamRunner
@@ -20,7 +21,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
-    except (FileNotFoundError, InputError) as problem:
+    except (FileExistsError, FileNotFoundError, InputError) as problem:
         raise SystemExit(f"farelens: {problem}") from problem
 
 
@@ -94,7 +95,8 @@ def _report(arguments: argparse.Namespace) -> None:
         return
     has_tables = catalog.accepts(report, "output_dir")
     options = {"output_dir": f"{arguments.output}/tables"} if has_tables else {}
-    result = StoredTable(spark, f"{arguments.output}/result", file_format=arguments.format)
+    stored_as = PublishedCsv if arguments.format == "csv" else StoredTable
+    result = stored_as(spark, f"{arguments.output}/result")
     result.replace(report(spark, arguments.data, **options))
     print(*result.folders())
 
@@ -120,8 +122,9 @@ def _land(arguments: argparse.Namespace) -> None:
 
 
 def _show(arguments: argparse.Namespace) -> None:
-    """Show the first rows of a stored table."""
-    table = StoredTable(submitted_session(), arguments.table)
+    """Show the first rows of a stored table or of published CSV files."""
+    published = PublishedCsv(submitted_session(), arguments.table)
+    table = published if published.exists() else StoredTable(published.spark, arguments.table)
     if arguments.superseded:
         print(*table.superseded_folders(), sep="\n")
     else:

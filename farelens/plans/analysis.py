@@ -1,7 +1,7 @@
 """Running the studies and prediction jobs on a delivery of CSV files, and resuming after a stop.
 
 Each job has its own folder, ``<output_dir>/<job>``, with its ``reports`` and its ``result``. The
-result is published atomically and last, so it exists only if the whole job finished.
+result is stored last, and counts only once it is complete, so it shows that the job finished.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from farelens.operators.reshape import stack_labelled
 from farelens.plans import predictions, studies
 from farelens.plans.for_hire import RIDES
 from farelens.session import run_together
+from farelens.sources.published import PublishedCsv
 from farelens.sources.stored_table import StoredTable
 from farelens.sources.tables import CsvDelivery
 
@@ -28,16 +29,16 @@ class Job:
     name: str
     needs: Mapping[str, Sequence[str]]
     compute: Callable[[CsvDelivery, str], DataFrame]
-    file_format: str = "parquet"
+    stored_as: type[StoredTable | PublishedCsv] = StoredTable
 
     def check(self, delivery: CsvDelivery) -> None:
         """Raise an error unless every input has the columns that the job needs."""
         checks = [partial(delivery.require, *need) for need in self.needs.items()]
         run_together(delivery.spark, checks)
 
-    def result(self, spark: SparkSession, output_dir: str) -> StoredTable:
+    def result(self, spark: SparkSession, output_dir: str) -> StoredTable | PublishedCsv:
         """Return the table that holds the job's result, or will."""
-        return StoredTable(spark, f"{output_dir}/{self.name}/result", file_format=self.file_format)
+        return self.stored_as(spark, f"{output_dir}/{self.name}/result")
 
     def run(self, delivery: CsvDelivery, output_dir: str) -> DataFrame:
         """Run the job, replacing any earlier output, and return the stored result."""
@@ -66,13 +67,13 @@ YELLOW_TIP_PREDICTIONS = Job(
     "yellow_tip_predictions",
     predictions.TIP_PREDICTION_NEEDS,
     predictions.yellow_tip_predictions,
-    file_format="csv",
+    PublishedCsv,
 )
 GREEN_PAYMENT_PREDICTIONS = Job(
     "green_payment_predictions",
     predictions.PAYMENT_PREDICTION_NEEDS,
     predictions.green_payment_predictions,
-    file_format="csv",
+    PublishedCsv,
 )
 JOBS = (
     GREEN_FLEET_STUDY,

@@ -11,9 +11,9 @@ from farelens.operators.counts import add_shares, count_levels
 from farelens.operators.describe import describe
 from farelens.operators.reshape import head, stack_labelled
 from farelens.operators.sampling import sample, split
-from farelens.sources.csv_files import read_csv, write_csv
+from farelens.sources.published import publish
 from farelens.sources.stored_table import StoredTable
-from farelens.sources.tables import read_table, schema_of
+from farelens.sources.tables import read_table
 from farelens.sources.workspace import materialize, new_folder
 
 RIDES = "for_hire_rides"
@@ -123,7 +123,6 @@ def sampled_for_hire_mix(
 def for_hire_csv_repartition(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files: int = 100
 ) -> DataFrame:
-    """Spread the rides evenly over a new folder of CSV files and return what is read back."""
+    """Spread the rides evenly over a folder of CSV files and return what is read back."""
     output_dir = output_dir or new_folder(spark, "for_hire_csv")
-    write_csv(read_table(spark, data_dir, RIDES), output_dir, files=files)
-    return read_csv(spark, output_dir, schema_of(RIDES))
+    return publish(read_table(spark, data_dir, RIDES), output_dir, files)

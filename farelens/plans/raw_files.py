@@ -18,6 +18,7 @@ from farelens.plans.fleets import CARD, TIP_FORMULA
 from farelens.plans.vintages import SCORE, TRAIN, payment_code
 from farelens.session import run_together
 from farelens.sources import raw_lines
+from farelens.sources.published import publish
 from farelens.sources.stored_table import store, store_reports
 from farelens.sources.tables import COLUMN_TYPES, read_table
 from farelens.sources.workspace import new_folder
@@ -157,7 +158,7 @@ def csv_tip_predictions(
         models = fit_linear(card_trips, TIP_FORMULA, ["vintage"])
         scored = models.score(trips.where(role == SCORE), "tip_amount")
         predictions = scored.select("file_name", "line_no", "vintage", "id", "tip_amount")
-        return store(predictions, f"{output_dir}/predictions", file_format="csv")
+        return publish(predictions, f"{output_dir}/predictions")
 
     def incomplete_files() -> DataFrame:
         files = lacking_columns(raw_lines.headers(lines))

@@ -32,7 +32,7 @@ from farelens.plans.fleets import (
 )
 from farelens.plans.vintages import YELLOW_TRAINING, training_trips, vintage_trips
 from farelens.session import run_together
-from farelens.sources.stored_table import store
+from farelens.sources.published import publish
 from farelens.sources.tables import TableReader, stored_tables
 from farelens.sources.workspace import new_folder
 
@@ -72,7 +72,7 @@ def export_tip_predictions(
 ) -> DataFrame:
     """Write the tip predictions as headered CSV files and return what is read back."""
     output_dir = output_dir or new_folder(spark, "tip_predictions")
-    return store(tip_predictions(spark, data_dir), output_dir, file_format="csv")
+    return publish(tip_predictions(spark, data_dir), output_dir)
 
 
 def tip_training_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,10 @@ class Folder:
         matches = self._files.globStatus(self._child(pattern)) or []
         return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
 
+    def has(self, name: str) -> bool:
+        """Tell whether a file or folder exists, without listing anything."""
+        return self._files.exists(self._child(name))
+
     def last(self, pattern: str) -> str | None:
         """Return the file name that sorts last among those that match a glob."""
         matches = self._files.globStatus(self._child(pattern))
@@ -37,14 +41,22 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
-        draft, target = self._child(f".draft-{uuid.uuid4().hex}"), self._child(name)
-        stream = self._files.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(target.toString())
+        self.rename(draft, name)
+
+    def create_folder(self, name: str) -> None:
+        """Create a subfolder unless it exists."""
+        self._files.mkdirs(self._child(name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file a name that nothing has yet."""
+        if self.has(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name}")
 
     def _child(self, name: str):
         return self._path_class(self._root, name)

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, fields
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,33 +24,31 @@ from pyspark.sql.types import StructType
 
 from farelens.operators.reshape import empty_table
 from farelens.session import run_together
-from farelens.sources import csv_files
 from farelens.sources.folders import Folder
 
 
 @dataclass(frozen=True)
 class _Manifest:
     version: int = 0
-    file_format: str = "parquet"
     schema: dict = field(default_factory=dict)
     partition_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     last_batch: int = -1
 
 
-@dataclass(frozen=True)
+@dataclass
 class StoredTable:
-    """A table of Parquet or headered CSV files under ``path``.
+    """A table of Parquet files under ``path``.
 
-    ``partition_by`` and ``file_format`` matter only for writing. The writing methods accept the
-    ``batch_id`` of a stream's micro-batch and store it together with the rows, so that
-    ``has_batch`` can tell a restarted stream which batches are already in the table.
+    ``partition_by`` matters only for writing. The writing methods accept the ``batch_id`` of a
+    stream's micro-batch and store it together with the rows, so that ``has_batch`` can tell a
+    restarted stream which batches are already in the table.
     """
 
     spark: SparkSession
     path: str
     partition_by: Sequence[str] = ()
-    file_format: str = "parquet"
+    _newest_seen: _Manifest = field(default=_Manifest(), init=False, repr=False)
 
     def exists(self) -> bool:
         """Tell whether any write has finished."""
@@ -78,10 +76,9 @@ class StoredTable:
         schema = StructType.fromJson(manifest.schema)
         if not manifest.folders:
             return empty_table(self.spark, {column.name: column.dataType for column in schema})
-        options = csv_files.READ_OPTIONS if manifest.file_format == "csv" else {}
         folders = [f"{self.path}/{name}" for name in manifest.folders]
-        reader = self.spark.read.options(**options, basePath=self.path)
-        return reader.load(folders, manifest.file_format, schema).to(schema)
+        reader = self.spark.read.option("basePath", self.path).schema(schema)
+        return reader.parquet(*folders).to(schema)
 
     def replace(self, rows: DataFrame, batch_id: int = -1) -> None:
         """Make ``rows`` the whole table."""
@@ -92,8 +89,9 @@ class StoredTable:
         self._write(rows, batch_id, keeps=lambda partition, written: partition not in written)
 
     def append(self, rows: DataFrame, batch_id: int = -1) -> None:
-        """Add ``rows`` to the table."""
-        self._write(rows, batch_id, keeps=lambda partition, written: True)
+        """Add ``rows`` to the table. If there are none, an existing table isn't touched."""
+        if not (self.exists() and rows.isEmpty()):
+            self._write(rows, batch_id, keeps=lambda partition, written: True)
 
     def _write(
         self, rows: DataFrame, batch_id: int, keeps: Callable[[str, set[str]], bool]
@@ -101,15 +99,13 @@ class StoredTable:
         current = self._manifest()
         version = current.version + 1
         target = f"version={version}-{uuid.uuid4().hex[:8]}"
-        options = csv_files.WRITE_OPTIONS if self.file_format == "csv" else {}
-        writer = rows.write.options(**options).partitionBy(*self.partition_by)
-        writer.save(f"{self.path}/{target}", self.file_format)
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{target}")
 
         added = self._find_folders(target, self.partition_by)
         written = set(map(_partition_of, added))
         kept = [name for name in current.folders if keeps(_partition_of(name), written)]
-        layout = (self.file_format, rows.schema.toNullable().jsonValue(), list(self.partition_by))
-        if kept and layout != (current.file_format, current.schema, current.partition_by):
+        layout = (rows.schema.toNullable().jsonValue(), list(self.partition_by))
+        if kept and layout != (current.schema, current.partition_by):
             raise ValueError(f"The new rows aren't laid out like those stored at {self.path}")
         manifest = _Manifest(version, *layout, kept + added, max(batch_id, current.last_batch))
         self._manifests().create_text(f"{version:010d}.json", json.dumps(asdict(manifest)))
@@ -122,20 +118,24 @@ class StoredTable:
         return Folder(self.spark, f"{self.path}/_manifests")
 
     def _manifest(self) -> _Manifest:
-        manifests = self._manifests()
-        newest = manifests.last("*.json")
-        return _Manifest(**json.loads(manifests.read_text(newest))) if newest else _Manifest()
+        """List the manifests only once, and from then on just ask whether the next one exists."""
+        manifests, version = self._manifests(), self._newest_seen.version
+        newest = None if version else manifests.last("*.json")
+        while version and manifests.has(following := f"{version + 1:010d}.json"):
+            newest, version = following, version + 1
+        if newest:
+            entries = json.loads(manifests.read_text(newest))
+            self._newest_seen = _Manifest(*(entries[entry.name] for entry in fields(_Manifest)))
+        return self._newest_seen
 
 
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
-def store(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
-) -> DataFrame:
+def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the table at ``path`` and return the stored rows."""
-    table = StoredTable(rows.sparkSession, path, partition_by, file_format)
+    table = StoredTable(rows.sparkSession, path, partition_by)
     table.replace(rows)
     return table.read()
 

@@ -72,7 +72,7 @@ def stop_at_write(table: str, published: bool = False) -> Iterator[None]:
     create_text = Folder.create_text
 
     def create_or_stop(folder: Folder, name: str, text: str) -> None:
-        stops = folder.path.endswith(f"/{table}/_manifests")
+        stops = folder.path.removesuffix("/_manifests").endswith(f"/{table}")
         if published or not stops:
             create_text(folder, name, text)
         if stops:

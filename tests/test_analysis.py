@@ -13,6 +13,7 @@ from farelens.plans.profiling_sql import DESCRIBE_COLUMNS, TRAINING_CORRELATIONS
 from farelens.plans.studies_sql import GREEN_STUDY_RESULTS, YELLOW_STUDY_RESULTS
 from farelens.plans.tip_models_sql import TIP_MODEL_COEFFICIENTS, TIP_PREDICTIONS
 from farelens.sources.csv_files import InputError, MissingColumnsError
+from farelens.sources.published import PublishedCsv
 from farelens.sources.stored_table import StoredTable
 from farelens.sources.tables import CsvDelivery
 from tests.support import assert_matches_sql, assert_rows, stop_at_write
@@ -70,7 +71,8 @@ def resumed_run(spark, delivery, tmp_path_factory):
 
 @pytest.mark.parametrize("table", EXPECTED)
 def test_a_resumed_run_stores_the_right_tables(spark, resumed_run, awkward_dir, table):
-    stored = StoredTable(spark, f"{resumed_run}/{table}").read()
+    stored_as = PublishedCsv if table.endswith("predictions/result") else StoredTable
+    stored = stored_as(spark, f"{resumed_run}/{table}").read()
     assert_matches_sql(stored, EXPECTED[table], awkward_dir)
 
 
@@ -84,7 +86,8 @@ def test_running_again_keeps_the_finished_results(delivery, resumed_run):
     files = set(Path(resumed_run).rglob("*"))
     receipts = {row.job: row for row in analysis.run_analysis(delivery, resumed_run).collect()}
     assert set(Path(resumed_run).rglob("*")) == files
-    assert len(list(Path(resumed_run).glob("*/result/_manifests/*.json"))) == 5
+    assert len(list(Path(resumed_run).glob("*/result/**/*.json"))) == 5
+    assert not list(Path(resumed_run).glob("green*/result/_superseded/*"))
     assert [receipts[f"{fleet}_fleet_study"].n_rows for fleet in ("green", "yellow")] == [13, 11]
     predictions = receipts["yellow_tip_predictions"]
     files = [path.read_text().splitlines() for path in Path(predictions.location).glob("*.csv")]

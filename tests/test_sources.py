@@ -2,6 +2,7 @@
 
 import csv
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,6 +15,8 @@ from farelens.plans.raw_files import read_raw_files
 from farelens.session import session_setting
 from farelens.sources import workspace
 from farelens.sources.csv_files import MissingColumnsError, cast_columns, read_csv, write_csv
+from farelens.sources.folders import Folder
+from farelens.sources.published import PublishedCsv
 from farelens.sources.stored_table import StoredTable
 from farelens.sources.tables import read_table
 from tests.awkward_data import SKIPPED_HOUR, lines_of
@@ -132,14 +135,25 @@ def test_replacing_appending_and_replacing_partitions(spark, table):
     assert len(table.superseded_folders()) == 2
 
 
-@pytest.mark.parametrize("partition_by", [[], ["part"]])
-@pytest.mark.parametrize("file_format", ["parquet", "csv"])
-def test_an_empty_table_keeps_its_columns(spark, tmp_path, partition_by, file_format):
-    StoredTable(spark, str(tmp_path), partition_by, file_format).replace(parts(spark))
-    stored = StoredTable(spark, str(tmp_path)).read()
+@pytest.mark.parametrize(
+    "stored_as", [StoredTable, partial(StoredTable, partition_by=["part"]), PublishedCsv]
+)
+def test_an_empty_table_keeps_its_columns(spark, tmp_path, stored_as):
+    stored_as(spark, str(tmp_path)).replace(parts(spark))
+    stored = stored_as(spark, str(tmp_path)).read()
     assert stored.dtypes == parts(spark).dtypes and stored.isEmpty()
 
 
+def test_later_batches_list_no_manifests_and_store_no_empty_folders(spark, table, monkeypatch):
+    table.append(parts(spark, ("a", 0, 0)), batch_id=0)
+    assert table.has_batch(0)
+    StoredTable(spark, table.path, ["part"]).append(parts(spark, ("a", 1, 1)), batch_id=1)
+    monkeypatch.delattr(Folder, "last")
+    table.append(parts(spark), batch_id=2)
+    table.append(parts(spark, ("a", 3, 3)), batch_id=3)
+    assert table.read().count() == len(list(Path(table.path).glob("version=*"))) == 3
+
+
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, table):
     with stop_at_write("my table"):
         table.replace(parts(spark, ("a", 0, 0)))
@@ -158,11 +172,27 @@ def test_rows_of_another_shape_are_not_mixed_in(spark, table):
         table.append(parts(spark, ("b", 1, 1)).drop("n"))
 
 
-def test_a_csv_table_is_plain_headered_files(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), file_format="csv")
-    table.replace(parts(spark, ("a,b", 1, None)).coalesce(1))
-    [file] = [path for folder in table.folders() for path in Path(folder).glob("*.csv")]
-    assert list(csv.reader(file.read_text().splitlines())) == [["part", "k", "n"], ["a,b", "1", ""]]
+def test_a_plain_reader_finds_only_the_last_publication(spark, tmp_path):
+    def plain_rows():
+        [file] = tmp_path.rglob("*.csv")
+        return list(csv.reader(file.read_text().splitlines()))
+
+    published = PublishedCsv(spark, f"{tmp_path}/out")
+    published.replace(spark.range(9), files=3)
+    with stop_at_write("out"):
+        published.replace(spark.range(9), files=2)
+    assert not published.exists()
+    published.replace(parts(spark, ("a,b", 1, None)), files=1)
+    with pytest.raises(Exception, match="no result"):
+        published.replace(spark.range(1).selectExpr("int(raise_error('no result')) AS id"))
+    assert published.exists() and plain_rows() == [["part", "k", "n"], ["a,b", "1", ""]]
+
+
+def test_files_that_someone_else_wrote_are_not_replaced(spark, tmp_path):
+    (tmp_path / "part-1.csv").write_text("mine")
+    with pytest.raises(FileExistsError, match="part-1.csv"):
+        PublishedCsv(spark, str(tmp_path)).replace(parts(spark))
+    assert [path.name for path in tmp_path.iterdir()] == ["part-1.csv"]
 
 
 @pytest.mark.parametrize(

@@ -15,7 +15,15 @@ from farelens.sources.model_store import load_models
 from farelens.sources.stored_table import StoredTable
 from farelens.sources.tables import schema_of, stored_tables
 from tests.awkward_data import trips
-from tests.support import NAN, assert_matches_sql, assert_rows, frame, stop_at_write, write_tables
+from tests.support import (
+    NAN,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    rows_of,
+    stop_at_write,
+    write_tables,
+)
 
 
 def stored(spark, path):
@@ -64,6 +72,14 @@ def test_exporting_predictions_again_replaces_them(spark, awkward_dir, tmp_path)
     tip_models.export_tip_predictions(spark, awkward_dir, str(tmp_path))
     again = tip_models.export_tip_predictions(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(again, TIP_PREDICTIONS, awkward_dir)
+    plain = spark.read.csv(str(tmp_path), again.schema, header=True)
+    assert_matches_sql(plain, TIP_PREDICTIONS, awkward_dir)
+
+
+def test_rides_can_be_spread_over_the_same_folder_again(spark, awkward_dir, tmp_path):
+    first = rows_of(for_hire.for_hire_csv_repartition(spark, awkward_dir, str(tmp_path), files=5))
+    assert_rows(for_hire.for_hire_csv_repartition(spark, awkward_dir, str(tmp_path), 3), first)
+    assert len(list(tmp_path.rglob("*.csv"))) == 3
 
 
 def test_the_for_hire_sample_is_described(spark, data_dir, tmp_path):
