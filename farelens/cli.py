@@ -41,6 +41,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", required=True, help="folder for the results")
     run.add_argument("--job", action="append", choices=catalog.JOBS, help="default: all jobs")
     run.add_argument("--redo", action="store_true", help="replace finished results too")
+    run.add_argument(
+        "--multiline", nargs="+", default=(), metavar="TABLE", help="may have line breaks in values"
+    )
 
     report = add("report", _report)
     report.add_argument("name", choices=catalog.REPORTS, metavar="name")
@@ -82,7 +85,7 @@ def _list(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     """Run the studies and prediction jobs on CSV files, keeping results that are finished."""
-    delivery = CsvDelivery(submitted_session(), arguments.input)
+    delivery = CsvDelivery(submitted_session(), arguments.input, arguments.multiline)
     jobs = [catalog.JOBS[name] for name in dict.fromkeys(arguments.job or catalog.JOBS)]
     run_analysis(delivery, arguments.output, jobs, arguments.redo).show(truncate=False)
 

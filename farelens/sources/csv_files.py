@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelens.functions.csv_text import parse_whole
+from farelens.functions.csv_text import is_well_quoted, parse_whole
 from farelens.functions.values import quoted
+from farelens.operators.running import running_totals
+from farelens.session import run_together
 
 # RFC 4180 quoting, with outer spaces kept. Null is an empty field and empty text is "".
 _DIALECT = {
@@ -26,12 +29,11 @@ _UNUSED_NULL_MARKER = "null-5b0e7c1d9a4f4e28b6d3c0a17f92e845"
 READ_OPTIONS = {
     **_DIALECT,
     "nullValue": _UNUSED_NULL_MARKER,
-    "multiLine": "true",
     "enforceSchema": "false",
     "mode": "FAILFAST",
 }
 
-LARGE_FILE_BYTES = 512 * 2**20
+_WHITE_LINE = r"\A[\x00- ]++\z"
 
 
 class InputError(ValueError):
@@ -42,45 +44,76 @@ class MissingColumnsError(InputError):
     """An input lacks columns that a job needs."""
 
 
+class DamagedLineError(InputError):
+    """A line of an input can't be read without guessing."""
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: T.StructType | str | None = None,
     *,
     infer_types: bool = True,
-    multiline: bool | None = None,
+    multiline: bool = False,
     partitions: int | None = None,
 ) -> DataFrame:
     """Read a headered CSV file, or a folder of such files with one layout.
 
     A damaged line fails the read, and so does a header that differs from the schema or from the
-    other files' headers; nothing is matched by position or dropped silently.
+    other files' headers; nothing is matched by position or dropped silently. Only empty lines are
+    passed over. To set damaged lines aside instead, use ``raw_lines``.
 
     Args:
         schema: The declared columns. Without it the names come from the header.
         infer_types: Without a schema, find the types in an extra pass; otherwise all is text.
-        multiline: Allow line breaks inside quoted values, which makes Spark read each file in one
-            task. By default ``needs_splitting`` decides.
+        multiline: Declare that quoted values may hold line breaks. Each file is then read by one
+            task; otherwise files of any size are shared among tasks.
         partitions: Spread the rows evenly over this many partitions.
     """
-    if multiline is None:
-        multiline = not needs_splitting(spark, path)
-    if schema is None:
-        found = _reader(spark, multiline).csv(path, inferSchema=infer_types).schema
-        schema = T.StructType([_as_clock_reading(field) for field in found])
-    rows = _reader(spark, multiline).csv(path, schema=schema)
+
+    def find_schema() -> T.StructType | str:
+        return schema or csv_schema(spark, path, infer_types, multiline)
+
+    _, found = run_together(spark, [partial(check_lines, spark, path, multiline), find_schema])
+    rows = parse_csv(spark, path, found, multiline)
     return rows.repartition(partitions) if partitions else rows
 
 
-def needs_splitting(spark: SparkSession, path: str) -> bool:
-    """Tell whether some file is too large for one task and all files can be cut between lines.
+def check_lines(spark: SparkSession, path: str, multiline: bool) -> None:
+    """Raise ``DamagedLineError`` for what Spark's parser would repair or swallow in silence.
 
-    That is safe unless a line ends inside quotes. Without a large file no content is read.
+    That is a quote that never closes or that stands inside a field, and a line of white space.
+    Lines are checked where they are read, without being parsed.
     """
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
-        return False
-    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+    lines = spark.read.text(path).selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start AS block", "value AS line_text"
+    )
+    text, quote = F.col("line_text"), F.lit('"')
+    suspects = lines.where(text.contains(quote) | text.rlike(_WHITE_LINE))
+    if multiline:
+        # A line starts inside a value if an odd number of quotes precedes it in its file.
+        place = F.struct("block", F.monotonically_increasing_id())
+        counted = suspects.withColumns({"place": place, "quotes": F.regexp_count(text, quote)})
+        suspects = running_totals(counted, ["file_path"], "place", ["quotes"])
+        continued = F.when(F.expr("(quotes_through - quotes) % 2 = 1"), quote)
+        text = F.concat_ws("", continued, text, F.when(F.expr("quotes_through % 2 = 1"), quote))
+    damaged = suspects.where(~is_well_quoted(text) | text.rlike(_WHITE_LINE))
+    n, example = damaged.selectExpr("count(*)", "min((file_path, left(line_text, 80)))").first()
+    if n:
+        raise DamagedLineError(f"{n} damaged lines, such as {example[1]!r} in {example[0]}")
+
+
+def csv_schema(spark: SparkSession, path: str, infer_types: bool, multiline: bool) -> T.StructType:
+    """Take the names from the header, and the types from all rows or else as text."""
+    found = _reader(spark, multiline).csv(path, inferSchema=infer_types).schema
+    return T.StructType([_as_clock_reading(field) for field in found])
+
+
+def parse_csv(
+    spark: SparkSession, path: str, schema: T.StructType | str, multiline: bool
+) -> DataFrame:
+    """Read files that ``check_lines`` has passed or ``write_csv`` has written."""
+    return _reader(spark, multiline).csv(path, schema=schema)
 
 
 def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
@@ -99,6 +132,12 @@ def write_csv(rows: DataFrame, path: str, *, files: int | None = None) -> None:
     spread.write.options(**WRITE_OPTIONS).csv(path)
 
 
+def has_multiline_values(spark: SparkSession, path: str) -> bool:
+    """Tell whether files that ``write_csv`` wrote must be declared ``multiline`` to be read."""
+    ends_in_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return spark.read.text(path).where(ends_in_quotes).count() > 0
+
+
 def normalize_names(rows: DataFrame, spellings: Mapping[str, str] | None = None) -> DataFrame:
     """Lower-case and trim the column names, then replace those listed in ``spellings``."""
     names = [name.strip().lower() for name in rows.columns]

@@ -19,9 +19,9 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from farelens.sources.csv_files import READ_OPTIONS, write_csv
+from farelens.sources.csv_files import has_multiline_values, parse_csv, write_csv
 from farelens.sources.folders import Folder
 
 _MARKER, _PARTS, _ARCHIVE = "_published.json", "part-*.csv", "_superseded"
@@ -51,9 +51,9 @@ class PublishedCsv:
         """Return the current rows with the types that they were written with."""
         if not self.exists():
             raise FileNotFoundError(f"No finished result at {self.path}")
-        schema = StructType.fromJson(json.loads(Folder(self.spark, self.path).read_text(_MARKER)))
-        has_text = any(column.dataType == StringType() for column in schema)
-        return self.spark.read.options(**READ_OPTIONS).csv(self.path, schema, multiLine=has_text)
+        noted = json.loads(Folder(self.spark, self.path).read_text(_MARKER))
+        schema = StructType.fromJson(noted["schema"])
+        return parse_csv(self.spark, self.path, schema, noted["multiline"])
 
     def replace(self, rows: DataFrame, files: int | None = None) -> None:
         """Make ``rows`` the folder's content, optionally as ``files`` evenly filled files.
@@ -67,12 +67,16 @@ class PublishedCsv:
 
         draft = f"_draft-{run}"
         write_csv(rows, f"{self.path}/{draft}", files=files)
+        has_text = "string" in dict(rows.dtypes).values()
+        multiline = has_text and has_multiline_values(self.spark, f"{self.path}/{draft}/{_PARTS}")
+
         folder.create_folder(_ARCHIVE)
         for name in [*folder.find(_MARKER), *earlier]:
             folder.rename(name, f"{_ARCHIVE}/{run}-{name}.old")
         for name in folder.find(f"{draft}/{_PARTS}"):
             folder.rename(name, name.removeprefix(f"{draft}/"))
-        folder.create_text(_MARKER, rows.schema.toNullable().json())
+        noted = {"schema": rows.schema.toNullable().jsonValue(), "multiline": multiline}
+        folder.create_text(_MARKER, json.dumps(noted))
 
 
 def publish(rows: DataFrame, path: str, files: int | None = None) -> DataFrame:

@@ -6,8 +6,8 @@ therefore runs on stored Parquet tables, on streams and on delivered CSV files.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from functools import cache, partial
+from collections.abc import Callable, Collection, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,10 @@ from farelens.session import run_together
 from farelens.sources.csv_files import (
     InputError,
     cast_columns,
-    needs_splitting,
+    check_lines,
+    csv_schema,
     normalize_names,
+    parse_csv,
     read_csv,
     require_columns,
 )
@@ -114,12 +116,14 @@ class CsvDelivery:
 
     Tables with vintages have a further level, ``<table>/vintage=<year>/``, and each vintage may
     spell and order its columns in its own way. Each header is read once and then remembered.
+    ``multiline`` names the tables whose quoted values may hold line breaks. A damaged line fails
+    the read, as in ``read_csv``.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, multiline: Collection[str] = ()) -> None:
         self.spark = spark
         self.path = path
-        self._needs_splitting = cache(partial(needs_splitting, spark))
+        self.multiline = multiline
         self._text: dict[str, DataFrame] = {}
 
     def require(self, table: str, columns: Iterable[str]) -> None:
@@ -134,12 +138,13 @@ class CsvDelivery:
         text from the start, so that codes such as ``007`` stay as they are written.
         """
         path, types = f"{self.path}/{table}", _current_types(table)
-        inferred = self._read_csv(path)
+        inferred = read_csv(self.spark, path, multiline=table in self.multiline)
         schema, names = inferred.schema, normalize_names(inferred, OLD_SPELLINGS).columns
         for field, name in zip(schema, names, strict=True):
             if types.get(name) == "string":
                 field.dataType = StringType()
-        return cast_columns(self._read_csv(path, schema=schema).toDF(*names), types)
+        rows = parse_csv(self.spark, path, schema, table in self.multiline)
+        return cast_columns(rows.toDF(*names), types)
 
     def read_vintages(self, table: str) -> DataFrame:
         """Read each vintage by its own header and stack them under the current column names."""
@@ -148,6 +153,7 @@ class CsvDelivery:
             cast_columns(rows, types).withColumn("vintage", F.lit(int(folder.rpartition("=")[2])))
             for folder, rows in self._layouts(table).items()
         ]
+        check_lines(self.spark, f"{self.path}/{table}", table in self.multiline)
         return stack(vintages) if vintages else empty_table(self.spark, types)
 
     def _folders(self, table: str) -> list[str]:
@@ -164,18 +170,17 @@ class CsvDelivery:
 
     def _layouts(self, table: str) -> dict[str, DataFrame]:
         folders = self._folders(table)
-        readers = [partial(self._read_text, folder) for folder in folders]
+        readers = [partial(self._read_text, folder, table in self.multiline) for folder in folders]
         return dict(zip(folders, run_together(self.spark, readers), strict=True))
 
-    def _read_text(self, folder: str) -> DataFrame:
+    def _read_text(self, folder: str, multiline: bool) -> DataFrame:
         if folder not in self._text:
-            rows = self._read_csv(f"{self.path}/{folder}", infer_types=False)
+            path = f"{self.path}/{folder}"
+            schema = csv_schema(self.spark, path, infer_types=False, multiline=multiline)
+            rows = parse_csv(self.spark, path, schema, multiline)
             self._text[folder] = normalize_names(rows, OLD_SPELLINGS)
         return self._text[folder]
 
-    def _read_csv(self, path: str, **options) -> DataFrame:
-        return read_csv(self.spark, path, multiline=not self._needs_splitting(path), **options)
-
 
 def _current_types(table: str) -> dict[str, str]:
     return {OLD_SPELLINGS.get(name, name): kind for name, kind in COLUMN_TYPES[table].items()}

@@ -12,7 +12,7 @@ from farelens.plans.payment_models_sql import PAYMENT_MODEL_COEFFICIENTS, PAYMEN
 from farelens.plans.profiling_sql import DESCRIBE_COLUMNS, TRAINING_CORRELATIONS
 from farelens.plans.studies_sql import GREEN_STUDY_RESULTS, YELLOW_STUDY_RESULTS
 from farelens.plans.tip_models_sql import TIP_MODEL_COEFFICIENTS, TIP_PREDICTIONS
-from farelens.sources.csv_files import InputError, MissingColumnsError
+from farelens.sources.csv_files import DamagedLineError, InputError, MissingColumnsError
 from farelens.sources.published import PublishedCsv
 from farelens.sources.stored_table import StoredTable
 from farelens.sources.tables import CsvDelivery
@@ -54,7 +54,7 @@ def delivery(spark, awkward_dir, tmp_path_factory):
             path = folder / table / (f"vintage={vintage}" if vintage else "") / "trips.csv"
             own = (row for row in rows if row.get("vintage", 0) == vintage)
             write_file(path, header, [[row[name] for name in names] for row in own])
-    return CsvDelivery(spark, str(folder))
+    return CsvDelivery(spark, str(folder), multiline=["for_hire_rides"])
 
 
 @pytest.fixture(scope="module")
@@ -129,3 +129,15 @@ def test_a_file_outside_the_vintage_folders_is_not_passed_over(spark, tmp_path):
     write_file(tmp_path / "green_scoring/stray.csv", ["id"], [[2]])
     with pytest.raises(InputError, match="stray.csv"):
         CsvDelivery(spark, str(tmp_path)).read_vintages("green_scoring")
+
+
+def test_an_unclosed_quote_stops_a_job_before_it_stores_a_result(spark, tmp_path):
+    for folder in ("for_hire_rides", "green_scoring/vintage=2015"):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "a.csv").write_text('hvfhs_license_num,SR_Flag\nHV0003,"1\nHV0005,1\n')
+    delivery = CsvDelivery(spark, str(tmp_path))
+    with pytest.raises(DamagedLineError, match="HV0003"):
+        analysis.FOR_HIRE_STUDY.run(delivery, f"{tmp_path}/out")
+    with pytest.raises(DamagedLineError, match="HV0003"):
+        delivery.read_vintages("green_scoring")
+    assert not (tmp_path / "out").exists()

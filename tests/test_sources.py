@@ -14,7 +14,13 @@ from farelens.operators.merge import add_up, keep_greatest, keep_newest, merge_i
 from farelens.plans.raw_files import read_raw_files
 from farelens.session import session_setting
 from farelens.sources import workspace
-from farelens.sources.csv_files import MissingColumnsError, cast_columns, read_csv, write_csv
+from farelens.sources.csv_files import (
+    DamagedLineError,
+    MissingColumnsError,
+    cast_columns,
+    read_csv,
+    write_csv,
+)
 from farelens.sources.folders import Folder
 from farelens.sources.published import PublishedCsv
 from farelens.sources.stored_table import StoredTable
@@ -33,7 +39,7 @@ def test_text_survives_being_written_and_read(spark, texts):
     schema, folder = "text string, again string", workspace.new_folder(spark, "texts")
     rows = [(text, text) for text in texts] + [("text", "again")]
     write_csv(frame(spark, schema, rows), folder)
-    assert_rows(read_csv(spark, folder, schema), rows)
+    assert_rows(read_csv(spark, folder, schema, multiline=True), rows)
 
 
 def test_numbers_and_clock_readings_survive_with_declared_or_inferred_types(spark, tmp_path):
@@ -63,19 +69,29 @@ def test_windows_line_endings_are_read(spark, tmp_path, multiline):
     assert_rows(read_csv(spark, str(tmp_path), multiline=multiline), [(1, "x"), (2, "")])
 
 
-@pytest.mark.parametrize(("value", "is_split"), [('say "a,b"', True), ("two\nlines", False)])
-def test_a_large_file_is_split_only_where_that_is_safe(
-    spark, tmp_path, monkeypatch, value, is_split
-):
+@pytest.mark.parametrize(("value", "multiline"), [('a 5" nail,', False), ('a\n \n"b",\n', True)])
+def test_a_file_is_split_unless_line_breaks_are_declared(spark, tmp_path, value, multiline):
     rows = [(number, value) for number in range(2000)]
     write_csv(frame(spark, "n int, text string", rows), f"{tmp_path}/out", files=1)
-    monkeypatch.setattr("farelens.sources.csv_files.LARGE_FILE_BYTES", 4096)
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", 4096):
-        found = read_csv(spark, f"{tmp_path}/out")
-        assert (found.rdd.getNumPartitions() > 1) == is_split
+        found = read_csv(spark, f"{tmp_path}/out", multiline=multiline)
+        assert (found.rdd.getNumPartitions() == 1) == multiline
         assert_rows(found, rows)
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("damage", ['HV0003,"1', 'HV0003,"1"2', 'HV0003,"1\nHV0003,"1', "  "])
+def test_a_damaged_line_fails_the_read_and_swallows_nothing(spark, tmp_path, damage, multiline):
+    # The damage is made up for the test.
+    lines = ["licence,flag", *["HV0005,1"] * 10, damage, *["HV0005,1"] * 989]
+    (tmp_path / "rides.csv").write_text("\n".join(lines))
+    with (
+        session_setting(spark, "spark.sql.files.maxPartitionBytes", 4096),
+        pytest.raises(DamagedLineError, match="rides.csv"),
+    ):
+        read_csv(spark, str(tmp_path), multiline=multiline)
+
+
 @pytest.mark.parametrize("content", ["b,a\n1,2\n", "a\n1\n", "a,b,c\n1,2,3\n", "a,b\n1,x\n"])
 def test_a_file_that_does_not_match_the_schema_is_refused(spark, tmp_path, content):
     (tmp_path / "good.csv").write_text("a,b\n1,2\n")
