@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from farelens import catalog
+from farelens.plans import file_predictions, studies
 from farelens.plans.analysis import run_analysis
+from farelens.plans.fleets import FLEETS
 from farelens.plans.raw_files import LINES, read_raw_files
 from farelens.session import submitted_session
 from farelens.sources.csv_files import InputError
 from farelens.sources.published import PublishedCsv
-from farelens.sources.stored_table import StoredTable
+from farelens.sources.stored_table import StoredTable, store
 from farelens.sources.tables import CsvDelivery, stored_tables
 from farelens.streaming.runner import StreamRunner
 
@@ -45,6 +49,19 @@ def _parser() -> argparse.ArgumentParser:
         "--multiline", nargs="+", default=(), metavar="TABLE", help="may have line breaks in values"
     )
 
+    study = add("study", _study)
+    study.add_argument("fleet", choices=[*FLEETS, "for_hire"])
+    study.add_argument("files", nargs="+", help="CSV files or folders, named in any way")
+    study.add_argument("--output", required=True, help="folder for the reports and the result")
+    study.add_argument("--seed", type=int)
+    study.add_argument("--share", type=float, help="of trips that train, or of rides sampled")
+
+    predict = add("predict", _predict)
+    predict.add_argument("fleet", choices=FLEETS)
+    predict.add_argument("vintages", type=Path, help="local JSON file that describes the vintages")
+    predict.add_argument("--output", required=True, help="folder for reports and predictions")
+    predict.add_argument("--column", help="name of the predicted column")
+
     report = add("report", _report)
     report.add_argument("name", choices=catalog.REPORTS, metavar="name")
     report.add_argument("--data", required=True, help="folder of the Parquet input tables")
@@ -90,6 +107,34 @@ def _run(arguments: argparse.Namespace) -> None:
     run_analysis(delivery, arguments.output, jobs, arguments.redo).show(truncate=False)
 
 
+def _study(arguments: argparse.Namespace) -> None:
+    """Run one study on files as they are: at any paths, without ids and partly damaged."""
+    inputs = submitted_session(), arguments.files, f"{arguments.output}/reports"
+    if arguments.fleet in FLEETS:
+        options = _given(seed=arguments.seed, training_share=arguments.share)
+        result = studies.fleet_study_of_files(*inputs, arguments.fleet, **options)
+    else:
+        options = _given(seed=arguments.seed, fraction=arguments.share)
+        result = studies.for_hire_study_of_files(*inputs, **options)
+    store(result, f"{arguments.output}/result").show(truncate=False)
+
+
+def _predict(arguments: argparse.Namespace) -> None:
+    """Publish yellow tips or green payment types from files with any paths and spellings."""
+    described = json.loads(arguments.vintages.read_text())
+    vintages = [file_predictions.Vintage(**entries) for entries in described]
+    publish = {
+        "yellow": file_predictions.publish_tip_predictions,
+        "green": file_predictions.publish_payment_predictions,
+    }[arguments.fleet]
+    publish(submitted_session(), vintages, arguments.output, **_given(column=arguments.column))
+    print(f"{arguments.output}/predictions")
+
+
+def _given(**options: object) -> dict[str, object]:
+    return {name: value for name, value in options.items() if value is not None}
+
+
 def _report(arguments: argparse.Namespace) -> None:
     """Compute one report from the stored input tables."""
     spark, report = submitted_session(), catalog.REPORTS[arguments.name]

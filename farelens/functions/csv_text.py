@@ -49,3 +49,12 @@ def parse_whole(text: Column, data_type: str = "int") -> Column:
     """Read a whole number, also when written ``1.0``; null if it isn't one or doesn't fit."""
     digits = F.regexp_extract(text, _WHOLE, 1)
     return F.nullif(digits, F.lit("")).try_cast(data_type)
+
+
+def parse_field(text: Column, data_type: str) -> Column:
+    """Read an unquoted field as the given type; null if it is empty or unreadable."""
+    if data_type == "double":
+        return parse_decimal(text)
+    if data_type in ("int", "bigint"):
+        return parse_whole(text, data_type)
+    return F.nullif(text, F.lit("")).try_cast(data_type)

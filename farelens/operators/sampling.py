@@ -20,16 +20,24 @@ from farelens.operators.lookup import Lookup
 _DRAWS = 2**32
 
 
-def draws_below(key: str, seed: int, fraction: float) -> Column:
+def draws_below(key: str | Column, seed: int, fraction: float) -> Column:
     """True for the keys whose draw is below ``fraction``. Null keys draw like empty text."""
+    if not 0 <= fraction <= 1:
+        raise ValueError("The fraction must lie between 0 and 1.")
     limit = math.ceil(fraction * _DRAWS)
     if limit >= _DRAWS:
         return F.lit(True)
-    text = F.concat_ws("", F.lit(f"{seed}:"), F.col(key).cast("string"))
+    value = F.col(key) if isinstance(key, str) else key
+    text = F.concat_ws("", F.lit(f"{seed}:"), value.cast("string"))
     # Hex digits sort like the numbers they spell, so the digest needn't be converted.
     return F.md5(text) < f"{limit:08x}"
 
 
+def is_sampled(key: str | Column, seed: int, fraction: float) -> Column:
+    """True for the keys in the last part of a two-way split with the same seed."""
+    return ~draws_below(key, seed, 1 - fraction)
+
+
 def split_label(key: str, seed: int, weights: Mapping[str, float]) -> Column:
     """Name the part that each key falls into. The parts share the keys by their weights."""
     total = sum(weights.values())
@@ -38,7 +46,7 @@ def split_label(key: str, seed: int, weights: Mapping[str, float]) -> Column:
     *first, last = weights
     ends = accumulate(weights[name] for name in first)
     parts = [
-        F.when(draws_below(key, seed, end / total), name)
+        F.when(draws_below(key, seed, min(1, end / total)), name)
         for name, end in zip(first, ends, strict=True)
     ]
     return F.coalesce(*parts, F.lit(last))
@@ -61,7 +69,7 @@ def sample(rows: DataFrame, fraction: float, seed: int, key: str | None = None)
         raise ValueError("The fraction must lie between 0 and 1.")
     if key is None:
         return rows.sample(fraction=float(fraction), seed=seed)
-    return rows.where(~draws_below(key, seed, 1 - fraction))
+    return rows.where(is_sampled(key, seed, fraction))
 
 
 def sample_per_group(

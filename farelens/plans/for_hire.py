@@ -9,8 +9,8 @@ from farelens.functions.clock import month_of
 from farelens.functions.values import label_flag, recode
 from farelens.operators.counts import add_shares, count_levels
 from farelens.operators.describe import describe
-from farelens.operators.reshape import head, stack_labelled
-from farelens.operators.sampling import sample, split
+from farelens.operators.reshape import head
+from farelens.operators.sampling import sample, split_label
 from farelens.sources.published import publish
 from farelens.sources.stored_table import StoredTable
 from farelens.sources.tables import read_table
@@ -24,6 +24,7 @@ SHARED, NOT_SHARED = "Shared Ride", "Non Shared Ride"
 
 SAMPLE_SEED = 1
 SAMPLE_ONE_IN = 1000
+SAMPLE_FRACTION = 1 / SAMPLE_ONE_IN
 
 
 def company() -> Column:
@@ -41,11 +42,15 @@ def is_shared() -> Column:
     return F.col("sr_flag").eqNullSafe(1)
 
 
-def ride_mix(rides: DataFrame) -> DataFrame:
-    """Count the rides per ``dimension`` and ``level``, as ``n`` and as ``pct`` of ``n_within``."""
-    labels = rides.select(company(), ride_type())
-    levels = labels.unpivot([], labels.columns, "dimension", "level")
-    return add_shares(count_levels(levels, levels.columns), ["dimension"])
+def ride_mix(rides: DataFrame, **also: Column) -> DataFrame:
+    """Count the rides per ``dimension`` and ``level``, as ``n`` and as ``pct`` of ``n_within``.
+
+    ``also`` names further counts, of the rides that meet a condition.
+    """
+    labels = rides.select(company(), ride_type(), *[met.alias(name) for name, met in also.items()])
+    levels = labels.unpivot(list(also), None, "dimension", "level").groupBy("dimension", "level")
+    counts = levels.agg(F.count("*").alias("n"), *[F.count_if(name).alias(name) for name in also])
+    return add_shares(counts, ["dimension"])
 
 
 def preview_rides(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
@@ -70,9 +75,14 @@ def ride_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return rides.select("record_id", "sr_flag", ride_type(unflagged=NOT_SHARED))
 
 
-def for_hire_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the company mix and the shared-ride mix of all stored rides."""
-    return ride_mix(read_table(spark, data_dir, RIDES)).drop("n_within")
+def for_hire_mix(
+    spark: SparkSession, data_dir: str, fraction: float | None = None, seed: int = SAMPLE_SEED
+) -> DataFrame:
+    """Give the company mix and the shared-ride mix of all stored rides, or of a fraction."""
+    rides = read_table(spark, data_dir, RIDES)
+    if fraction is not None:
+        rides = sample(rides, fraction, seed, key="record_id")
+    return ride_mix(rides).drop("n_within")
 
 
 def for_hire_monthly_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,15 +99,15 @@ def for_hire_monthly_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def for_hire_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the rides into the one-in-a-thousand sample and the rest."""
-    rides = read_table(spark, data_dir, RIDES).select("record_id")
+    rides = read_table(spark, data_dir, RIDES)
     weights = {"rest": SAMPLE_ONE_IN - 1, "sample": 1}
-    return stack_labelled(split(rides, weights, SAMPLE_SEED, key="record_id"), "part")
+    return rides.select(split_label("record_id", SAMPLE_SEED, weights).alias("part"), "record_id")
 
 
 def for_hire_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable one-in-a-thousand sample of the rides, for a look on one machine."""
     rides = read_table(spark, data_dir, RIDES)
-    return sample(rides, 1 / SAMPLE_ONE_IN, SAMPLE_SEED, key="record_id")
+    return sample(rides, SAMPLE_FRACTION, SAMPLE_SEED, key="record_id")
 
 
 def sampled_for_hire_mix(

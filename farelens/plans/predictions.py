@@ -18,6 +18,7 @@ from farelens.plans.vintages import GREEN_TRAINING, YELLOW_TRAINING
 from farelens.session import run_together
 from farelens.sources.stored_table import store_reports
 from farelens.sources.tables import CsvDelivery
+from farelens.sources.workspace import stored
 
 TIP_PREDICTION_NEEDS = {
     **{source.table: (*TIP_FORMULA.columns, "payment_type") for source in YELLOW_TRAINING},
@@ -31,18 +32,23 @@ PAYMENT_PREDICTION_NEEDS = {
 
 def yellow_tip_predictions(delivery: CsvDelivery, report_dir: str) -> DataFrame:
     """Fit one tip model per yellow vintage and predict the tip of every scoring trip."""
-    spark, read = delivery.spark, delivery.read_vintages
+    spark = delivery.spark
     report = partial(store_reports, spark, report_dir)
 
-    def describe_vintages(table: str) -> DataFrame:
-        return describe(read(table), by=["vintage"])
+    def parse(table: str) -> tuple[str, DataFrame]:
+        return table, stored(delivery.read_vintages(table), table)
+
+    tables = dict(run_together(spark, [partial(parse, table) for table in TIP_PREDICTION_NEEDS]))
 
     def predict() -> DataFrame:
-        models = fit_tip_models(read).computed()
+        models = fit_tip_models(tables.get).computed()
         report({"coefficients": lambda: reported_coefficients(models)})
-        return predict_tips(read("yellow_scoring"), models)
+        return predict_tips(tables["yellow_scoring"], models)
 
-    descriptions = {f"{t}_description": partial(describe_vintages, t) for t in TIP_PREDICTION_NEEDS}
+    descriptions = {
+        f"{table}_description": partial(describe, rows, ["vintage"], columnar=True)
+        for table, rows in tables.items()
+    }
     predictions, _ = run_together(spark, [predict, partial(report, descriptions)])
     return predictions
 

@@ -6,14 +6,14 @@ some of their lines are damaged.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.functions.csv_text import parse_decimal, parse_whole
+from farelens.functions.csv_text import parse_field
 from farelens.operators.linear import fit_linear
-from farelens.operators.reshape import compute_once
 from farelens.plans.fleets import CARD, TIP_FORMULA
 from farelens.plans.vintages import SCORE, TRAIN, payment_code
 from farelens.session import run_together
@@ -21,7 +21,7 @@ from farelens.sources import raw_lines
 from farelens.sources.published import publish
 from farelens.sources.stored_table import store, store_reports
 from farelens.sources.tables import COLUMN_TYPES, read_table
-from farelens.sources.workspace import new_folder
+from farelens.sources.workspace import new_folder, stored
 
 LINES = "csv_lines"
 LINE_COLUMNS = ("file_name", "line_no", "fleet", "vintage", "file_role")
@@ -35,55 +35,69 @@ SPELLINGS = {
     "tip_amount": ("tip_amount", "tip_amt"),
     "trip_distance": ("trip_distance",),
 }
+NUMBER_TYPES = {
+    "id": "bigint",
+    "passenger_count": "int",
+    "trip_distance": "double",
+    "tip_amount": "double",
+}
+
+_FULL_NAME = r"\A(yellow|green|for_hire)_([0-9]{4})_(train|score|study)_[0-9]+\.csv\z"
+_TRIP_FILE_NAME = r"\A(yellow|green)_([0-9]{4})_(train|score)(?![a-z])"
+
 
-_FILE_NAME = r"\A(yellow|green)_([0-9]{4})_(train|score)(?![a-z])"
+def read_file_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read any text files, or folders of them, into numbered lines.
+
+    A name like ``yellow_2009_train_01.csv`` gives ``fleet``, ``vintage`` and ``file_role``. With
+    any other name these are null, and the lines stay.
+    """
+    return _stamped(raw_lines.locate_files(spark, paths), _FULL_NAME, F.lit(None))
 
 
 def read_raw_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Turn a folder of raw files into rows for the ``csv_lines`` table."""
+    """Turn a folder of raw training and scoring files into rows for the ``csv_lines`` table."""
     return stamp_lines(raw_lines.locate_lines(spark.read.text(folder)))
 
 
 def stamp_lines(located: DataFrame) -> DataFrame:
-    """Number the lines of files named like ``yellow_2009_train_01.csv``, adding what names say.
+    """Number the lines of files whose names start like ``yellow_2009_train``, adding what they say.
 
     A file with any other name fails the read, so that none is left out unnoticed.
     """
-    name = F.col("file_name")
-    refusal = F.raise_error(F.concat(F.lit("Not named <fleet>_<year>_<train|score>: "), name))
-    checked = F.when(name.rlike(_FILE_NAME), name).otherwise(refusal)
-    fleet, year, role = (F.regexp_extract(checked, _FILE_NAME, group) for group in (1, 2, 3))
+    refusal = F.concat(F.lit("Not named <fleet>_<year>_<train|score>: "), "file_name")
+    return _stamped(located, _TRIP_FILE_NAME, F.raise_error(refusal))
+
+
+def _stamped(located: DataFrame, pattern: str, if_misnamed: Column) -> DataFrame:
+    name = F.when(F.col("file_name").rlike(pattern), F.col("file_name")).otherwise(if_misnamed)
+    fleet, year, role = (F.regexp_extract(name, pattern, group) for group in (1, 2, 3))
     stamps = {"fleet": fleet, "vintage": year.cast("int"), "file_role": role}
     return raw_lines.number_lines(located).withColumns(stamps).select(*COLUMN_TYPES[LINES])
 
 
 class RawTrips:
-    """Raw lines, each matched with its file's header."""
+    """Raw lines, each matched with its file's header and parsed once."""
 
     def __init__(self, lines: DataFrame) -> None:
-        self._lines = raw_lines.classify_lines(lines, SPELLINGS)
+        payment = parse_field(F.col("payment_type"), "string")
+        values = [parse_field(F.col(name), kind).alias(name) for name, kind in NUMBER_TYPES.items()]
+        values += [payment.alias("payment_raw"), payment_code(payment).alias("payment_type")]
+        classified = raw_lines.classify_lines(lines, SPELLINGS)
+        self._parsed = stored(raw_lines.with_values(classified, LINE_COLUMNS, values), "trips")
 
     def records(self) -> DataFrame:
         """Return the sound lines as typed trips. An unreadable or absent value is null."""
-        payment = F.nullif(F.col("payment_type"), F.lit(""))
-        typed = {
-            "id": parse_whole(F.col("id"), "bigint"),
-            "passenger_count": parse_whole(F.col("passenger_count")),
-            "trip_distance": parse_decimal(F.col("trip_distance")),
-            "tip_amount": parse_decimal(F.col("tip_amount")),
-            "payment_raw": payment,
-            "payment_type": payment_code(payment),
-        }
-        sound = self._lines.where(F.col("kind") == raw_lines.RECORD)
-        return compute_once(sound, typed).select(*LINE_COLUMNS, *typed)
+        return raw_lines.records(self._parsed)
 
     def malformed(self) -> DataFrame:
         """Return the damaged lines, whole, with the ``reason`` why each can't be loaded."""
-        damaged = self._lines.where(F.col("kind").isin(*raw_lines.MALFORMED))
-        return damaged.selectExpr("file_name", "line_no", "kind AS reason", "line_text")
+        return raw_lines.malformed(self._parsed, ["file_name", "line_no"])
 
 
-def lacking_columns(headers: DataFrame) -> DataFrame:
+def lacking_columns(
+    headers: DataFrame, spellings: Mapping[str, raw_lines.Spellings] = SPELLINGS
+) -> DataFrame:
     """Name, as ``missing_columns``, the columns that each header needs and doesn't have."""
     trains = F.col("file_role") == TRAIN
     needed = {
@@ -94,12 +108,20 @@ def lacking_columns(headers: DataFrame) -> DataFrame:
         "trip_distance": F.lit(True),
     }
     lacking = [
-        F.when(needed[name] & raw_lines.position_in_header(SPELLINGS[name]).isNull(), name)
+        F.when(needed[name] & raw_lines.position_in_header(spellings[name]).isNull(), name)
         for name in sorted(needed)
     ]
     return headers.withColumn("missing_columns", F.concat_ws(",", *lacking))
 
 
+def incomplete_files(
+    lines: DataFrame, spellings: Mapping[str, raw_lines.Spellings] = SPELLINGS
+) -> DataFrame:
+    """List the files that lack a needed column, with their ``missing_columns``."""
+    files = lacking_columns(raw_lines.headers(lines), spellings)
+    return files.where("missing_columns != ''").select("file_name", "missing_columns")
+
+
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each file's good and bad lines, and name the needed columns that its header lacks."""
     lines = read_table(spark, data_dir, LINES)
@@ -160,11 +182,7 @@ def csv_tip_predictions(
         predictions = scored.select("file_name", "line_no", "vintage", "id", "tip_amount")
         return publish(predictions, f"{output_dir}/predictions")
 
-    def incomplete_files() -> DataFrame:
-        files = lacking_columns(raw_lines.headers(lines))
-        return files.where("missing_columns != ''").select("file_name", "missing_columns")
-
-    reports = {"quarantine": raw.malformed, "incomplete_files": incomplete_files}
+    reports = {"quarantine": raw.malformed, "incomplete_files": partial(incomplete_files, lines)}
     predictions, _ = run_together(
         spark, [predict, partial(store_reports, spark, output_dir, reports)]
     )

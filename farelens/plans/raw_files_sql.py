@@ -2,7 +2,7 @@
 
 from farelens.plans.shared_sql import least_squares
 
-_LINES = """
+CLASSIFIED_LINES = """
 split AS (
     SELECT *, line_text SIMILAR TO '("([^"]|"")*"|[^",]*)(,("([^"]|"")*"|[^",]*))*' AS well_quoted,
         [if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field)
@@ -22,26 +22,26 @@ lines AS (
 """
 
 
-def _field(name: str) -> str:
+def field(name: str) -> str:
     return f"fields[list_position(names, '{name}')]"
 
 
-def _number(text: str, data_type: str) -> str:
+def number(text: str, data_type: str) -> str:
     fraction = "[0-9]" if data_type == "DOUBLE" else "0"
     digits = rf"regexp_extract({text}, '^ *(-?[0-9]+(\.{fraction}+)?) *$', 1)"
     return f"try_cast({digits} AS {data_type})"
 
 
 CSV_TRIP_LOAD = f"""
-WITH {_LINES}
-SELECT file_name, line_no, fleet, vintage, file_role, {_number(_field("id"), "BIGINT")} AS id,
-    {_number(_field("passenger_count"), "INT")} AS passenger_count,
-    {_number(_field("trip_distance"), "DOUBLE")} AS trip_distance,
-    {_number(f"coalesce({_field('tip_amount')}, {_field('tip_amt')})", "DOUBLE")} AS tip_amount,
-    nullif({_field("payment_type")}, '') AS payment_raw,
+WITH {CLASSIFIED_LINES}
+SELECT file_name, line_no, fleet, vintage, file_role, {number(field("id"), "BIGINT")} AS id,
+    {number(field("passenger_count"), "INT")} AS passenger_count,
+    {number(field("trip_distance"), "DOUBLE")} AS trip_distance,
+    {number(f"coalesce({field('tip_amount')}, {field('tip_amt')})", "DOUBLE")} AS tip_amount,
+    nullif({field("payment_type")}, '') AS payment_raw,
     CASE vintage WHEN 2009 THEN if(payment_raw = 'CREDIT', 1, NULL)
         WHEN 2011 THEN if(payment_raw = 'CRD', 1, NULL)
-        ELSE {_number("payment_raw", "INT")} END AS payment_type
+        ELSE {number("payment_raw", "INT")} END AS payment_type
 FROM lines WHERE kind = 'record'
 """
 
@@ -56,7 +56,7 @@ FROM records LEFT JOIN fits USING (vintage) WHERE file_role = 'score'
 """
 
 CSV_FILE_AUDIT = f"""
-WITH {_LINES},
+WITH {CLASSIFIED_LINES},
 counts AS (
     SELECT file_name, count(*) FILTER (kind = 'blank') AS n_blank,
         count(*) FILTER (kind = 'repeated') AS n_repeated_header,
@@ -76,7 +76,7 @@ FROM counts LEFT JOIN headers USING (file_name)
 """
 
 CSV_SCHEMA_INFERENCE = rf"""
-WITH {_LINES},
+WITH {CLASSIFIED_LINES},
 cells AS (
     SELECT file_name, generate_subscripts(fields, 1) AS position,
         nullif(trim(unnest(fields), ' '), '') AS value

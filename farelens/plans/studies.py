@@ -1,70 +1,122 @@
-"""The exploratory studies. Each reads delivered CSV files, stores reports and returns a result."""
+"""The exploratory studies. Each reads CSV files, stores reports and returns a result.
+
+A study takes either a ``CsvDelivery``, which must be sound and have record ids, or files as they
+are found: at any paths, without ids and with damaged lines, which go to the report ``quarantine``.
+Either way the rows are parsed once and stored by column, and each step reads only its own columns.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.operators.cleaning import drop_missing
 from farelens.operators.correlation import pearson
 from farelens.operators.counts import count_levels
 from farelens.operators.describe import describe
-from farelens.operators.reshape import head, stack
+from farelens.operators.reshape import head, stack, stack_labelled
+from farelens.operators.sampling import draws_below, is_sampled
 from farelens.plans.fleets import (
     PROFILED_COLUMNS,
+    SPLIT_SEED,
+    SPLIT_WEIGHTS,
     STUDY_COLUMNS,
-    is_training,
     reported_coefficients,
 )
-from farelens.plans.for_hire import RIDES, ride_mix
+from farelens.plans.for_hire import RIDES, SAMPLE_FRACTION, SAMPLE_SEED, ride_mix
 from farelens.plans.passenger_effect import PassengerEffects
 from farelens.plans.payment_classifier import PaymentClassifier
 from farelens.plans.profiling import scatter_cells, summaries_around_trimming
 from farelens.session import run_together
+from farelens.sources.delivered_files import ORIGIN, line_key, read_delivered_files
 from farelens.sources.stored_table import store_reports
-from farelens.sources.tables import CsvDelivery
-from farelens.sources.workspace import cached
+from farelens.sources.tables import COLUMN_TYPES, CsvDelivery
+from farelens.sources.workspace import stored
 
 FLEET_STUDY_NEEDS = ("record_id", *STUDY_COLUMNS)
 FOR_HIRE_STUDY_NEEDS = ("hvfhs_license_num", "sr_flag")
 
 
 def fleet_study(
-    delivery: CsvDelivery, report_dir: str, fleet: str, evaluate_linear: bool = True
+    delivery: CsvDelivery,
+    report_dir: str,
+    fleet: str,
+    evaluate_linear: bool = True,
+    seed: int = SPLIT_SEED,
+    training_share: float = SPLIT_WEIGHTS["training"],
 ) -> DataFrame:
     """Profile one fleet, fit its two passenger models and its payment classifier, and test them.
 
-    Returns one row per ``model`` and ``item``, with its ``value``. The trips are parsed and split
-    once, and all reports and models read them from the cache.
+    Returns one row per ``model`` and ``item``, with its ``value``.
     """
-    marks = {"fleet": F.lit(fleet), "is_training": is_training()}
-    with cached(delivery.read_inferred(f"{fleet}_trips").withColumns(marks)) as trips:
-        complete = drop_missing(trips, STUDY_COLUMNS)
-        steps = [
-            partial(_model_passengers, complete, report_dir, fleet, evaluate_linear),
-            partial(_model_payments, complete, report_dir, fleet),
-            partial(_explore, trips, report_dir),
-        ]
-        passengers, payments, _ = run_together(delivery.spark, steps)
-    return stack([passengers, payments]).drop("fleet")
+    trips = stored(delivery.read_inferred(f"{fleet}_trips"), "trips")
+    trains = draws_below("record_id", seed, training_share)
+    return _study(trips, ["record_id"], trains, report_dir, fleet, evaluate_linear)
+
+
+def fleet_study_of_files(
+    spark: SparkSession,
+    paths: Sequence[str],
+    report_dir: str,
+    fleet: str,
+    evaluate_linear: bool = True,
+    seed: int = SPLIT_SEED,
+    training_share: float = SPLIT_WEIGHTS["training"],
+) -> DataFrame:
+    """Run ``fleet_study`` on files without ids, splitting the trips by file name and line number.
+
+    The further model 'input' counts the 'records', the 'malformed' lines, and the complete
+    'training' and 'test' trips.
+    """
+    files = read_delivered_files(spark, paths, COLUMN_TYPES[f"{fleet}_trips"], STUDY_COLUMNS)
+    trains = draws_below(line_key(), seed, training_share)
+    steps = [
+        partial(_study, files.records, ORIGIN, trains, report_dir, fleet, evaluate_linear),
+        partial(store_reports, spark, report_dir, {"quarantine": lambda: files.quarantine}),
+    ]
+    results, _ = run_together(spark, steps)
+
+    complete = drop_missing(files.records, STUDY_COLUMNS)
+    parts = {
+        "records": files.records,
+        "malformed": files.quarantine,
+        "training": complete.where(trains),
+        "test": complete.where(~trains),
+    }
+    counts = {item: rows.selectExpr("double(count(*)) AS value") for item, rows in parts.items()}
+    return stack([results, stack_labelled({"input": stack_labelled(counts, "item")}, "model")])
 
 
-def _explore(trips: DataFrame, report_dir: str) -> None:
-    delivered = trips.drop("fleet", "is_training")
-    delivered_training = trips.where("is_training").drop("fleet", "is_training")
-    training = drop_missing(trips, STUDY_COLUMNS).where("is_training")
+def _study(
+    trips: DataFrame,
+    order: Sequence[str],
+    trains: Column,
+    report_dir: str,
+    fleet: str,
+    evaluate_linear: bool,
+) -> DataFrame:
+    marks = F.lit(fleet).alias("fleet"), trains.alias("is_training")
+    complete = drop_missing(trips.select(*marks, *STUDY_COLUMNS), STUDY_COLUMNS)
+    training = complete.where("is_training")
     reports = {
-        "input_description": lambda: describe(delivered, columnar=True),
-        "preview": lambda: head(delivered, order_by=["record_id"]),
-        "training_description": lambda: describe(delivered_training, columnar=True),
+        "input_description": lambda: describe(trips.drop(*ORIGIN), columnar=True),
+        "preview": lambda: head(trips, order_by=order),
+        "training_description": lambda: describe(trips.where(trains).drop(*ORIGIN), columnar=True),
         "correlations": lambda: pearson(training, PROFILED_COLUMNS, ["fleet"]),
         "summaries": lambda: summaries_around_trimming(training),
         "payment_counts": lambda: count_levels(training, ["fleet", "payment_type"]),
         "scatter_cells": lambda: scatter_cells(training),
     }
-    store_reports(trips.sparkSession, report_dir, reports)
+    steps = [
+        partial(_model_passengers, complete, report_dir, fleet, evaluate_linear),
+        partial(_model_payments, complete, report_dir, fleet),
+        partial(store_reports, trips.sparkSession, report_dir, reports),
+    ]
+    passengers, payments, _ = run_together(trips.sparkSession, steps)
+    return stack([passengers, payments]).drop("fleet")
 
 
 def _model_passengers(trips: DataFrame, report_dir: str, fleet: str, evaluate: bool) -> DataFrame:
@@ -86,9 +138,34 @@ def _model_payments(trips: DataFrame, report_dir: str, fleet: str) -> DataFrame:
 
 def for_hire_study(delivery: CsvDelivery, report_dir: str) -> DataFrame:
     """Describe the for-hire rides and return their company mix and shared-ride mix."""
-    spark, rides = delivery.spark, delivery.read_inferred(RIDES)
+    spark, rides = delivery.spark, stored(delivery.read_inferred(RIDES), "rides")
     reports = {"input_description": lambda: describe(rides)}
     mix, _ = run_together(
         spark, [partial(ride_mix, rides), partial(store_reports, spark, report_dir, reports)]
     )
     return mix.drop("n_within")
+
+
+def for_hire_study_of_files(
+    spark: SparkSession,
+    paths: Sequence[str],
+    report_dir: str,
+    fraction: float = SAMPLE_FRACTION,
+    seed: int = SAMPLE_SEED,
+) -> DataFrame:
+    """Run ``for_hire_study`` on files without ids, and also describe and count a sample.
+
+    The sample is drawn by file name and line number. ``n_sample`` counts a level's rides in it.
+    """
+    files = read_delivered_files(spark, paths, COLUMN_TYPES[RIDES], FOR_HIRE_STUDY_NEEDS)
+    rides, sampled = files.records, is_sampled(line_key(), seed, fraction)
+    reports = {
+        "input_description": lambda: describe(rides.drop(*ORIGIN)),
+        "sample_description": lambda: describe(rides.where(sampled).drop(*ORIGIN)),
+        "quarantine": lambda: files.quarantine,
+    }
+    steps = [
+        partial(ride_mix, rides, n_sample=sampled),
+        partial(store_reports, spark, report_dir, reports),
+    ]
+    return run_together(spark, steps)[0].select("dimension", "level", "n", "pct", "n_sample")

@@ -9,14 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens.functions.csv_text import header_names, is_well_quoted, split_fields, unquote
 from farelens.operators.lookup import Lookup
-from farelens.operators.reshape import compute_once
-from farelens.operators.running import running_totals
-from farelens.sources.workspace import materialize
+from farelens.operators.reshape import compute_once, empty_table
+from farelens.sources.workspace import stored
 
 # What a line can be. The first that applies counts.
 HEADER = "header"
@@ -28,30 +27,42 @@ WRONG_FIELD_COUNT = "wrong_field_count"
 RECORD = "record"
 MALFORMED = (NO_HEADER, BAD_QUOTING, WRONG_FIELD_COUNT)
 
+# The header names of one column, best first. An expression can choose one for each file.
+Spellings = Sequence[str | Column]
+
+
+def locate_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read any number of files or folders as located lines."""
+    if not paths:
+        types = {"file_path": "string", "file_name": "string", "block": "bigint"}
+        return empty_table(spark, {**types, "line_text": "string"})
+    return locate_lines(spark.read.text(list(paths), recursiveFileLookup=True))
+
 
 def locate_lines(text: DataFrame) -> DataFrame:
     """Note the file and block of each line of Spark's text source, which may be a stream."""
     return text.selectExpr(
+        "_metadata.file_path",
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "_metadata.file_block_start AS block",
         "value AS line_text",
     )
 
 
-def number_lines(located: DataFrame) -> DataFrame:
-    """Turn located lines, in the order read, into ``file_name``, ``line_no`` and ``line_text``.
+def number_lines(located: DataFrame, file_keys: Sequence[str] = ("file_path",)) -> DataFrame:
+    """Give located lines, in the order read, a ``line_no`` in place of their block.
 
     Large files are read in blocks by several tasks. A line's number is its place in its block
     plus the number of lines in the file's earlier blocks.
     """
     # The places depend on how Spark cuts the files. Both uses below must see the same cut.
-    lines = materialize(located.withColumn("place", F.monotonically_increasing_id()))
-    keys = ["file_name", "block"]
+    lines = stored(located.withColumn("place", F.monotonically_increasing_id()), "lines")
+    keys = [*file_keys, "block"]
     blocks = lines.groupBy(*keys).agg(F.count("*").alias("n"), F.max("place").alias("last_place"))
-    ends = Lookup(running_totals(blocks, ["file_name"], "block", ["n"]), keys)
-    return ends.attach(lines, ["n_through", "last_place"]).selectExpr(
-        "file_name", "n_through - (last_place - place) AS line_no", "line_text"
-    )
+    last_line = F.sum("n").over(Window.partitionBy(*file_keys).orderBy("block"))
+    shifts = Lookup(blocks.select(*keys, (last_line - F.col("last_place")).alias("shift")), keys)
+    numbered = shifts.attach(lines).withColumn("line_no", F.col("place") + F.col("shift"))
+    return numbered.drop("block", "place", "shift")
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -59,13 +70,15 @@ def headers(lines: DataFrame) -> DataFrame:
     return lines.where("line_no = 1").withColumn("names", header_names(F.col("line_text")))
 
 
-def position_in_header(spellings: Sequence[str]) -> Column:
+def position_in_header(spellings: Spellings) -> Column:
     """Where ``names`` has the first of the lower-case spellings, counted from 1; else null."""
     names = F.transform("names", lambda name: F.lower(name))
     return F.coalesce(*[F.nullifzero(F.array_position(names, name)) for name in spellings])
 
 
-def classify_lines(lines: DataFrame, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
+def classify_lines(
+    lines: DataFrame, wanted: Mapping[str, Spellings], file_keys: Sequence[str] = ("file_name",)
+) -> DataFrame:
     """Add each line's ``kind`` and its still quoted ``fields``.
 
     For each wanted column, given with its accepted spellings, a column of that name holds the
@@ -74,7 +87,7 @@ def classify_lines(lines: DataFrame, wanted: Mapping[str, Sequence[str]]) -> Dat
     text = F.col("line_text")
     length, digest = F.octet_length(text), F.unhex(F.sha2(text, 256))
     layouts = headers(lines).select(
-        "file_name",
+        *file_keys,
         length.alias("_length"),
         digest.alias("_digest"),
         F.size("names").alias("_width"),
@@ -93,11 +106,28 @@ def classify_lines(lines: DataFrame, wanted: Mapping[str, Sequence[str]]) -> Dat
         name: unquote(F.expr(f"try_element_at(fields, _at[{index}])"))
         for index, name in enumerate(wanted)
     }
-    matched = Lookup(layouts, ["file_name"]).attach(lines)
+    matched = Lookup(layouts, file_keys).attach(lines)
     split = compute_once(matched, {"fields": split_fields(text)})
     return compute_once(split, {"kind": kind, **values}).drop("_length", "_digest", "_width", "_at")
 
 
+def with_values(classified: DataFrame, keep: Sequence[str], values: Sequence[Column]) -> DataFrame:
+    """Narrow classified lines for storing: parsed values, and the text only of damaged lines."""
+    damaged = F.when(F.col("kind").isin(*MALFORMED), F.col("line_text"))
+    return classified.select(*keep, "kind", *values, damaged.alias("line_text"))
+
+
+def records(classified: DataFrame) -> DataFrame:
+    """Keep the sound lines."""
+    return classified.where(F.col("kind") == RECORD).drop("kind", "line_text")
+
+
+def malformed(classified: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Return the damaged lines, whole, with the ``reason`` why each can't be loaded."""
+    damaged = classified.where(F.col("kind").isin(*MALFORMED))
+    return damaged.select(*keep, F.col("kind").alias("reason"), "line_text")
+
+
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """Infer every file's column types from all its records.
 
