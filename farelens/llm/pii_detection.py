@@ -28,7 +28,7 @@ _ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _NUMBER_START, _NUMBER_END = r"(?<![A-Za-z\d])(?<!\d\.)", r"(?![A-Za-z\d]|\.\d)"
 
-_NAME_WORD = r"(?:O')?\p{Lu}\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?"
+_NAME_WORD = r"(?:O')?\p{Lu}\p{Ll}+(?:-?\p{Lu}\p{Ll}+){0,3}"
 _PERSON = (
     rf"(?=\p{{Lu}}){_START}"
     rf"(?:(?:{'|'.join(HONORIFICS)})\.? |(?=(?:{'|'.join(_ALL_GIVEN_NAMES)}) \p{{Lu}}))"
