@@ -9,8 +9,8 @@ from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from farelens.llm.arrow_columns import map_column
 from farelens.llm.documents import whole_text
 from farelens.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse_html
 
@@ -45,14 +45,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
     every other column stays; an earlier column ``text`` is replaced. There is no shuffle.
     """
 
-    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = pa.array([render_html(html.as_py()) for html in batch["html"]], pa.string())
-            yield batch.drop_columns("html").append_column("text", texts)
+    def render(batch: pa.Array) -> Iterator[pa.Array]:
+        yield pa.array([render_html(html.as_py()) for html in batch], pa.string())
 
-    rows = pages.drop("text").withColumn("html", whole_text("html"))
-    schema = rows.drop("html").withColumn("text", F.lit(None).cast("string")).schema
-    return rows.mapInArrow(render, schema)
+    rows = pages.withColumn("html", whole_text("html"))
+    return map_column(rows, "html", "text", "string", render)
 
 
 def render_html(html: str) -> str:
