@@ -47,11 +47,12 @@ def row_key() -> Column:
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
     """Put each document, as the struct ``doc``, beside the one finding with its ``row_key``.
 
-    The struct keeps the caller's columns from clashing with any others. The findings are stored
-    first, so Spark broadcasts them only if they really are small, and can split a repeated key.
+    The struct keeps the caller's columns from clashing with any others. Findings grow with the
+    corpus, so they are never broadcast; they are narrow, so they are hashed and no text is sorted.
+    Storing them first lets Spark split a key on which very many repeated rows meet.
     """
     rows = docs.select(F.struct("*").alias("doc"), row_key())
-    return rows.join(stored(findings, "findings"), "row_key", how)
+    return rows.join(stored(findings, "findings").hint("shuffle_hash"), "row_key", how)
 
 
 def with_text(found: DataFrame, text: Column) -> DataFrame:
