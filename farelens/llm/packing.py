@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from farelens.llm.documents import whole_text
-from farelens.llm.token_batches import SegmentEncoder, share_vocabulary, text_slices
+from farelens.llm.token_batches import SegmentEncoder, once_per_worker, text_slices
 from farelens.sources.workspace import stored
 
 SEQUENCE_TOKENS = 4096
@@ -43,15 +43,19 @@ def cut_pieces(
     Set ``word_by_word`` for a tokenizer that splits at white space and drops it. The ids are the
     same, but a word that occurs again isn't tokenized again.
     """
-    vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_buffer(vocabulary.value)
+    def load(content: bytes) -> Callable[[pa.Array], pa.ListArray]:
+        tokenizer = Tokenizer.from_buffer(content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encode = _word_encoder(tokenizer) if word_by_word else _text_encoder(tokenizer)
-        for batch in text_slices(batches):
-            yield _pieces(batch["doc_id"], encode(batch["text"]), end_id, capacity)
+        return _word_encoder(tokenizer) if word_by_word else _text_encoder(tokenizer)
+
+    encoder = once_per_worker(docs.sparkSession, tokenizer_path, load)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, texts in (batch.columns for batch in batches):
+            for some in text_slices(texts):
+                yield _pieces(doc_ids[some], encoder()(texts[some]), end_id, capacity)
 
     texts = docs.select("doc_id", whole_text().alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()

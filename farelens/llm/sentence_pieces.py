@@ -9,12 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from farelens.llm.arrow_columns import map_column
 from farelens.llm.documents import whole_text
 from farelens.llm.piece_model import SPACE, PieceModel
-from farelens.llm.token_batches import SegmentEncoder, share_vocabulary, text_slices
+from farelens.llm.token_batches import SegmentEncoder, once_per_worker, text_slices
 
 _UNKNOWN_TEXT = " ⁇ "
 _ROWS_DECODED_AT_ONCE = 512
@@ -26,17 +26,12 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     Null or empty text has no ids. Of unigram paths that tie, the one with the longer last piece
     wins. Every row and every other column stays; an earlier column ``ids`` is replaced.
     """
-    content = share_vocabulary(docs.sparkSession, model_path)
+    encoder = once_per_worker(docs.sparkSession, model_path, _encoder)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in text_slices(batches):
-            encoder = encoder or _encoder(PieceModel(content.value))
-            yield batch.drop_columns("text").append_column("ids", encoder(batch["text"]))
+    def encode(texts: pa.Array) -> Iterator[pa.Array]:
+        return (encoder()(texts[some]) for some in text_slices(texts))
 
-    texts = docs.drop("ids").withColumn("text", whole_text())
-    schema = texts.drop("text").withColumn("ids", F.lit(None).cast("array<int>")).schema
-    return texts.mapInArrow(encode, schema)
+    return map_column(docs.withColumn("text", whole_text()), "text", "ids", "array<int>", encode)
 
 
 def decode_texts(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -46,25 +41,21 @@ def decode_texts(encoded: DataFrame, model_path: str) -> DataFrame:
     Null ids and control ids spell nothing, ids outside the vocabulary count as unknown, and bytes
     that aren't UTF-8 become U+FFFD. Every row and every other column stays.
     """
-    content = share_vocabulary(encoded.sparkSession, model_path)
+    decoder = once_per_worker(encoded.sparkSession, model_path, _decoder)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = None
-        for batch in batches:
-            decoder = decoder or _decoder(SentencePieceProcessor(model_proto=content.value))
-            for start in range(0, len(batch), _ROWS_DECODED_AT_ONCE):
-                part = batch.slice(start, _ROWS_DECODED_AT_ONCE)
-                yield part.append_column("text", decoder(part["ids"]))
+    def decode(ids: pa.ListArray) -> Iterator[pa.Array]:
+        for start in range(0, len(ids), _ROWS_DECODED_AT_ONCE):
+            yield decoder()(ids.slice(start, _ROWS_DECODED_AT_ONCE))
 
-    rows = encoded.drop("text")
-    return rows.mapInArrow(decode, rows.withColumn("text", F.lit(None).cast("string")).schema)
+    return map_column(encoded, "ids", "text", "string", decode, keep_source=True)
 
 
-def _encoder(model: PieceModel) -> Callable[[pa.Array], pa.ListArray]:
+def _encoder(content: bytes) -> Callable[[pa.Array], pa.ListArray]:
     """Where no piece holds two neighbouring bytes, all paths meet, whatever the context.
 
     Texts are cut there in one vectorized step, so that a repeated word is searched only once.
     """
+    model = PieceModel(content)
     is_cut = np.ones((256, 256), bool)
     is_cut[:, 0x80:0xC0] = False
     for pair in set(chain.from_iterable(pairwise(piece.encode()) for piece in model.ids)):
@@ -106,7 +97,9 @@ def _merge_unknowns(ids: pa.ListArray, unknown: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds, np.delete(values, repeats))
 
 
-def _decoder(processor: SentencePieceProcessor) -> Callable[[pa.ListArray], pa.Array]:
+def _decoder(content: bytes) -> Callable[[pa.ListArray], pa.Array]:
+    processor = SentencePieceProcessor(model_proto=content)
+
     def spelling(number: int, piece: str) -> bytes:
         if processor.is_byte(number):
             return bytes.fromhex(piece[3:-1])

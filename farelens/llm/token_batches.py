@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _SLICE_BYTES = 12 * 2**20
-_REMEMBERED_SEGMENTS = 2_000_000
-_REMEMBERED_IDS = 16_000_000
+_REMEMBERED_SEGMENTS = 1_500_000
+_REMEMBERED_IDS = 12_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,18 +24,31 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ[FOLDER_VARIABLE], name)
 
 
-def share_vocabulary(spark: SparkSession, path: str) -> Broadcast[bytes]:
-    """Send a vocabulary file, whose size doesn't depend on the corpus, to the executors."""
-    return spark.sparkContext.broadcast(Path(path).read_bytes())
+def once_per_worker[T](
+    spark: SparkSession, path: str, build: Callable[[bytes], T]
+) -> Callable[[], T]:
+    """Return a function that gives tasks what ``build`` makes of a vocabulary file's content.
+
+    The file, whose size doesn't depend on the corpus, is broadcast. A Python worker keeps a
+    broadcast from one task to the next, and with it the object and all that it remembers. A new
+    worker builds it again, so results never depend on that.
+    """
+    shared = spark.sparkContext.broadcast({"content": Path(path).read_bytes()})
+
+    def built() -> T:
+        held = shared.value
+        if "built" not in held:
+            held["built"] = build(held["content"])
+        return held["built"]
+
+    return built
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into slices with a few megabytes of text each."""
-    for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        starts = np.flatnonzero(np.diff(ends // _SLICE_BYTES, prepend=-1))
-        for start, end in pairwise([*starts, len(batch)]):
-            yield batch.slice(start, end - start)
+def text_slices(texts: pa.Array) -> list[slice]:
+    """Cut a batch between rows into slices with a few megabytes of text each."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    starts = np.flatnonzero(np.diff(ends // _SLICE_BYTES, prepend=-1))
+    return [slice(*bounds) for bounds in pairwise([*starts.tolist(), len(texts)])]
 
 
 class SegmentEncoder:
