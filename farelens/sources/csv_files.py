@@ -96,7 +96,8 @@ def check_lines(spark: SparkSession, path: str, multiline: bool) -> None:
         counted = suspects.withColumns({"place": place, "quotes": F.regexp_count(text, quote)})
         suspects = running_totals(counted, ["file_path"], "place", ["quotes"])
         continued = F.when(F.expr("(quotes_through - quotes) % 2 = 1"), quote)
-        text = F.concat_ws("", continued, text, F.when(F.expr("quotes_through % 2 = 1"), quote))
+        goes_on = F.when(F.expr("quotes_through % 2 = 1 AND quotes_through < quotes_total"), quote)
+        text = F.concat_ws("", continued, text, goes_on)
     damaged = suspects.where(~is_well_quoted(text) | text.rlike(_WHITE_LINE))
     n, example = damaged.selectExpr("count(*)", "min((file_path, left(line_text, 80)))").first()
     if n:
