@@ -29,6 +29,11 @@ def zero_below(value: Column, floor: float) -> Column:
     return F.when(value < floor, 0.0).otherwise(value)
 
 
+def normal_p_value(statistic: Column) -> Column:
+    """The two-sided p-value of a standard normal statistic; null if the statistic is null."""
+    return F.when(statistic.isNotNull(), _special("Erf", "erfc", F.abs(statistic) / math.sqrt(2)))
+
+
 def student_t_p_value(statistic: Column, degrees: Column) -> Column:
     """The two-sided p-value of a t statistic; null if the statistic is null.
 
@@ -40,7 +45,7 @@ def student_t_p_value(statistic: Column, degrees: Column) -> Column:
     squared = statistic * statistic
     exact = _special("Beta", "regularizedBeta", degrees / (degrees + squared), degrees / 2, 0.5)
     z = F.abs(statistic) * (1 - 1 / (4 * degrees)) / F.sqrt(1 + squared / (2 * degrees))
-    normal = _special("Erf", "erfc", z / math.sqrt(2))
+    normal = normal_p_value(z)
     defined = statistic.isNotNull() & (degrees > 0)
     return F.when(defined, F.when(degrees < _NORMAL_FROM_DEGREES, exact).otherwise(normal))
 

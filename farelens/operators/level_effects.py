@@ -19,18 +19,20 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelens.operators.newton import ConvergenceError
 from farelens.sources.workspace import materialize
 
 Scorer = Callable[[DataFrame, str], DataFrame]
 
 HASHED_LEVELS = 2**14
+# Fits end at MLlib's tolerance after some dozen iterations. Needing this many is a failure.
+MAX_ITERATIONS = 2000
 _SOLVER_SETTINGS = {
     "featuresCol": "_levels",
     "labelCol": "_label",
     "weightCol": "_weight",
     "predictionCol": "_prediction",
     "standardization": False,
-    "maxIter": 20,
 }
 
 
@@ -40,7 +42,7 @@ class LevelEffects:
 
     The fitting methods return a function that adds the prediction to rows under a given name.
     That prediction is null only if there were no training rows. Rows with equal levels are merged
-    before MLlib iterates over them.
+    before MLlib iterates over them. A fit that doesn't reach its tolerance raises an error.
     """
 
     factors: Mapping[str, Column]
@@ -69,7 +71,10 @@ class LevelEffects:
         ).collect()
         if least == most:
             return lambda new, name: new.withColumn(name, F.lit(least).cast("double"))
-        model = learner(self.prior_rows / rows, spread).fit(self._hashed(cells))
+        solver = learner(self.prior_rows / rows, spread).setMaxIter(MAX_ITERATIONS)
+        model = solver.fit(self._hashed(cells))
+        if model.summary.totalIterations >= MAX_ITERATIONS:
+            raise ConvergenceError(f"The loss still falls after {MAX_ITERATIONS} iterations.")
 
         def score(new: DataFrame, name: str) -> DataFrame:
             scored = model.transform(self._hashed(new.select("*", *self._levels())))

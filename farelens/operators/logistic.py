@@ -9,12 +9,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelens.functions.probability import log_loss, sigmoid
+from farelens.functions.probability import log_loss, normal_p_value, sigmoid
 from farelens.functions.values import all_of, quoted
 from farelens.operators.cleaning import drop_missing, keep_values
 from farelens.operators.counts import tally
+from farelens.operators.lookup import Lookup
 from farelens.operators.models import Formula, Models
-from farelens.operators.newton import Loss, Objective, minimize
+from farelens.operators.newton import Loss, Objective, minimize, unless_failed
 
 # One row on the wrong side costs at least log 2. A smaller total proves the classes separable.
 _SEPARATED_LOSS = math.log(2) / 2
@@ -23,15 +24,23 @@ _IMPOSSIBLE = -1e4
 
 
 def fit_logistic(
-    rows: DataFrame, formula: Formula, by: Sequence[str] = (), min_rows: int = 0
+    rows: DataFrame,
+    formula: Formula,
+    by: Sequence[str] = (),
+    min_rows: int = 0,
+    allow_failures: bool = False,
 ) -> Models:
     """Fit the log-odds of a boolean response to each group's complete rows, in one scan."""
     cells = tally(drop_missing(rows, formula.columns), [*by, *formula.columns])
-    return fit_logistic_counts(cells, formula, by, min_rows)
+    return fit_logistic_counts(cells, formula, by, min_rows, allow_failures)
 
 
 def fit_logistic_counts(
-    cells: DataFrame, formula: Formula, by: Sequence[str], min_rows: int = 0
+    cells: DataFrame,
+    formula: Formula,
+    by: Sequence[str],
+    min_rows: int = 0,
+    allow_failures: bool = False,
 ) -> Models:
     """Fit the maximum-likelihood models to a ``tally`` of complete rows.
 
@@ -39,6 +48,9 @@ def fit_logistic_counts(
     and ``iterations``. A group doesn't converge, and has no coefficients, if no unique finite fit
     exists: one class only, separable classes, or a constant or dependent feature. Groups with
     fewer than ``min_rows`` rows aren't tried.
+
+    If a fit may exist but isn't found, ``ConvergenceError`` is raised, or with ``allow_failures``
+    the group is marked as ``failed``. With one feature, a fit exists just if the classes overlap.
     """
     objective, response = binomial_objective(formula), quoted(formula.response)
     groups = cells.groupBy(*by).agg(
@@ -51,7 +63,10 @@ def fit_logistic_counts(
 
     unique = f"(converged AND rank = {objective.size})"
     null_likelihood = "n_true * ln(n_true / n) + (n - n_true) * ln((n - n_true) / n)"
-    table = minimize(cells, groups, by, objective).selectExpr(
+    fits = minimize(cells, groups, by, objective)
+    if len(formula.features) == 1:
+        fits = fits.withColumn("failed", F.expr(f"_eligible IS TRUE AND NOT {unique}"))
+    table = (fits if allow_failures else unless_failed(fits, by)).selectExpr(
         *map(quoted, by),
         "n",
         "n_true",
@@ -62,10 +77,40 @@ def fit_logistic_counts(
         f"if({unique}, 2 * loss + {2 * objective.size}, NULL) AS aic",
         f"{unique} AS converged",
         "iterations",
+        *["failed"] * allow_failures,
     )
     return Models(table, formula, by)
 
 
+def wald_table(models: Models) -> DataFrame:
+    """Return the coefficient table with a two-sided ``p_value`` from the normal distribution."""
+    return models.coefficient_table().withColumn("p_value", normal_p_value(F.col("statistic")))
+
+
+def term_tests(rows: DataFrame, formula: Formula, by: Sequence[str]) -> DataFrame:
+    """Add to the ``wald_table`` each term's likelihood-ratio test, from a fit without the term.
+
+    The new columns are ``deviance_increase`` and ``deviance_p_value``, both null if the full model
+    has no fit. The rows are scanned once, and all reduced models share each pass.
+    """
+    cells = tally(drop_missing(rows, formula.columns), [*by, *formula.columns])
+    full, objective = fit_logistic_counts(cells, formula, by), binomial_objective(formula)
+    groups = full.lookup.attach(cells.groupBy(*by).agg(*objective.group_facts()), ["deviance"])
+    reduced = groups.where("deviance IS NOT NULL").select(
+        "*",
+        F.lit([0.0] * objective.size).alias("start"),
+        F.posexplode(F.lit(list(formula.terms))).alias("fixed", "term"),
+    )
+    increase = F.expr("greatest(2 * loss - deviance, 0D)")
+    tests = unless_failed(minimize(cells, reduced, by, objective), by).select(
+        *by,
+        "term",
+        increase.alias("deviance_increase"),
+        normal_p_value(F.sqrt(increase)).alias("deviance_p_value"),
+    )
+    return Lookup(tests, [*by, "term"]).attach(wald_table(full))
+
+
 def binomial_objective(formula: Formula) -> Objective:
     """The negative log-likelihood of a boolean response."""
     return Objective(formula, partial(_binomial_loss, formula.response), floor=_SEPARATED_LOSS)
@@ -133,7 +178,7 @@ def fit_multinomial(
         with_base = f"concat(array_repeat(0D, {width}), {array})"
         return F.expr(f"if({unique}, slice({with_base}, _class * {width} + 1, {width}), NULL)")
 
-    fits = minimize(cells, groups, by, objective)
+    fits = unless_failed(minimize(cells, groups, by, objective), by)
     table = fits.select("*", F.posexplode("_sizes").alias("_class", "_size")).select(
         *by,
         F.get(F.lit(list(classes)), "_class").alias(formula.response),

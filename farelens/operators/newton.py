@@ -9,8 +9,9 @@ leave the executors, and a bounded number of groups is in progress at a time.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,16 +22,20 @@ from pyspark.sql import functions as F
 from farelens.functions.values import quoted
 from farelens.operators.models import Formula
 from farelens.operators.reshape import stack
-from farelens.sources.workspace import materialize
+from farelens.session import run_together
+from farelens.sources.workspace import materialize, stored
 
 GROUPS_SETTING = "spark.farelens.groupsPerFit"
 DEFAULT_GROUPS_PER_FIT = 50_000
 CELLS_PER_TASK = 50_000
-MAX_PASSES = 100
+# Fits take five to thirty passes. A search that is still going after this many is a failure.
+MAX_PASSES = 400
 
 # A pass costs far more than a candidate, so each pass tries several multiples of the Newton step.
 # Longer steps get past absurd readings, which hold the plain step back for many passes.
 STEP_LENGTHS = np.array([1.0, 0.1, 0.5, 1.5, 2.5, 8.0])
+# Where the loss has levelled off, these cross the rest of a double's range in a few passes.
+_PLATEAU_LENGTHS = np.array([1.0, 2.0, 4.0, 8.0, 16.0, 32.0])
 
 # Sizes of a step, relative to the coefficients that it changes.
 _NEAR = 1e-2
@@ -38,12 +43,17 @@ _NEARLY_CONVERGED = 1e-4
 _CONVERGED = 1e-8
 # Relative differences below this are floating-point noise.
 _NOISE = 1e-13
-# A search ends after this many passes in a row that promise no gain above the noise.
+# There is no minimum if the steps stay long for this many passes in a row that promise no gain
+# above the noise, and in which no longer step descends further.
 _IDLE_PASSES = 8
 # How much shorter or longer the next lengths get when all were too long or too short.
 _REACH = 1e5
 
 
+class ConvergenceError(ArithmeticError):
+    """A search for the best coefficients neither found them nor showed that there are none."""
+
+
 class Loss(NamedTuple):
     """A row's convex loss, with its first and second derivatives by each linear predictor.
 
@@ -65,6 +75,7 @@ class Objective:
         loss: Builds a row's loss from its linear predictors.
         predictors: How many linear predictors there are, each with its own coefficients.
         floor: A total loss below this proves that no minimum exists, and ends the search.
+            Without a floor a minimum is known to exist, and only reaching it ends the search.
     """
 
     formula: Formula
@@ -95,14 +106,17 @@ def minimize(
     Args:
         cells: A stored table of complete rows, each standing for ``n`` equal ones.
         groups: One row per group, with ``objective.group_facts()`` and an array ``start`` of
-            first coefficients. A group whose ``start`` is null is skipped.
+            first coefficients. A group whose ``start`` is null is skipped. An optional column
+            ``fixed`` gives the position of a coefficient that stays as it starts, and a group may
+            be listed several times.
         by: The grouping columns.
         objective: The loss.
 
     Returns:
         The groups with the ``best`` coefficients found, their total ``loss``, the ``rank`` of the
         Hessian there, the roots of its inverse's diagonal as ``errors``, whether the search
-        ``converged``, and the number of passes it took as ``iterations``.
+        ``converged``, and the number of passes it took as ``iterations``. A search has ``failed``
+        if it overflowed or ran out of passes, so that whether a minimum exists is open.
     """
     if not by:
         cells, groups = (rows.withColumn("_all", F.lit(0)) for rows in (cells, groups))
@@ -112,19 +126,29 @@ def minimize(
     first = groups.limit(limit + 1).toArrow()
     if first.num_rows <= limit:
         return _fit_block(cells, first, by, objective)
-    blocks = _blocks(cells, groups, by, limit)
-    return stack(materialize(_fit_block(*block, by, objective)) for block in blocks)
-
 
-def _blocks(
-    cells: DataFrame, groups: DataFrame, by: Sequence[str], limit: int
-) -> Iterator[tuple[DataFrame, pa.Table]]:
-    """Deal the groups, with their cells, out by hash into blocks of about half the limit."""
-    groups = materialize(groups)
     count = math.ceil(2 * groups.count() / limit)
-    for number in range(count):
-        in_block = F.pmod(F.xxhash64(*by), count) == number
-        yield materialize(cells.where(in_block)), groups.where(in_block).toArrow()
+    cells, groups = (_stored_in_blocks(rows, by, count) for rows in (cells, groups))
+
+    def fit(number: int) -> DataFrame:
+        in_block = F.col("block_") == number
+        own_cells, own = (rows.where(in_block).drop("block_") for rows in (cells, groups))
+        return materialize(_fit_block(own_cells, own.toArrow(), by, objective))
+
+    return stack(run_together(cells.sparkSession, [partial(fit, n) for n in range(count)]))
+
+
+def unless_failed(fits: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Return a result of ``minimize``, or raise ``ConvergenceError`` if any search failed."""
+    if failures := fits.where("failed").select(*by, "iterations").take(1):
+        raise ConvergenceError(f"No minimum was reached for {failures[0].asDict()}")
+    return fits
+
+
+def _stored_in_blocks(rows: DataFrame, by: Sequence[str], count: int) -> DataFrame:
+    """Deal the groups out by hash into folders, so that each block reads only its own rows."""
+    dealt = rows.withColumn("block_", F.pmod(F.xxhash64(*by), count))
+    return stored(dealt.hint("rebalance", "block_"), "blocks", ["block_"])
 
 
 def _fit_block(
@@ -136,7 +160,10 @@ def _fit_block(
 
     tasks = 1 + sum(block["_cells"].to_pylist()) // CELLS_PER_TASK
     evaluate = _Pass(cells.coalesce(tasks), block.select(list(by)), objective)
-    search = _Search(matrix("start"), matrix("_extent"), objective.floor)
+    free = np.ones((block.num_rows, objective.size), dtype=bool)
+    if "fixed" in block.column_names:
+        free[np.arange(block.num_rows), block["fixed"].to_numpy()] = False
+    search = _Search(matrix("start"), free, matrix("_extent"), objective.floor)
     while search.active.any():
         active, candidates = search.propose()
         search.advance(active, candidates, evaluate(active, candidates))
@@ -147,6 +174,7 @@ def _fit_block(
         "loss": search.loss,
         "rank": search.rank,
         "converged": search.converged,
+        "failed": search.failed,
         "iterations": search.passes,
     }
     kept = block.drop_columns(["start", "_cells", "_extent"])
@@ -221,7 +249,9 @@ class _Pass:
 class _Search:
     """Where each group's search stands. Every array has one entry per group."""
 
-    def __init__(self, start: np.ndarray, extent: np.ndarray, floor: float) -> None:
+    def __init__(
+        self, start: np.ndarray, free: np.ndarray, extent: np.ndarray, floor: float
+    ) -> None:
         count = len(start)
         self.point = start
         self.errors = np.full_like(start, np.nan)
@@ -229,7 +259,9 @@ class _Search:
         self.rank = np.zeros(count, dtype=np.int32)
         self.passes = np.zeros(count, dtype=np.int32)
         self.converged = np.zeros(count, dtype=bool)
+        self.failed = np.zeros(count, dtype=bool)
         self.active = np.isfinite(start).all(axis=1)
+        self._free = free[:, :, None] & free[:, None, :]
         self._extent = extent
         self._floor = floor
         self._step = np.zeros_like(start)
@@ -251,22 +283,28 @@ class _Search:
         """
         usable = np.isfinite(sums.loss) & np.isfinite(sums.hessian).all(axis=(2, 3))
         slope = np.where(usable, np.einsum("gci,gi->gc", sums.gradient, self._step[active]), np.inf)
-        flat = (abs(slope) <= 0.9 * self._descent[active, None]) | (self._idle[active, None] > 0)
+        steepness = np.where(self._idle[active, None] > 0, slope, abs(slope))
+        flat = steepness <= 0.9 * self._descent[active, None]
         # A convex loss that isn't rising has fallen, even where noise in a long sum hides that.
         current = self.loss[active, None]
         fallen = (sums.loss <= current * (1 + _NOISE)) | (slope <= current * _NOISE)
         loss = np.where(usable & fallen & flat, sums.loss, np.inf)
-        # Among losses that differ only by noise the plain step wins, unless the longest one still
+        # Among losses that differ only by noise the flattest wins, unless a long step still
         # descends: that is the plateau before an absurd reading lets go of a coefficient.
         best = loss <= loss.min(axis=1, keepdims=True) * (1 + _NOISE)
-        choice = np.where(best[:, -1] & (slope[:, -1] < 0), -1, np.argmax(best, axis=1))
+        onward = np.where(best & (slope < 0), self._lengths[active, : slope.shape[1]], 0)
+        is_crossing = onward.max(axis=1) >= 2
+        flattest = np.where(best, abs(slope), np.inf).argmin(axis=1)
+        choice = np.where(is_crossing, onward.argmax(axis=1), flattest)
+        self._idle[active[is_crossing]] = 0
 
         found = np.isfinite(loss).any(axis=1)
         chosen = np.flatnonzero(found), choice[found]
         self._narrow(active[~found], slope[~found])
         self._move(active[found], candidates[chosen], _Sums(*(part[chosen] for part in sums)))
         self.passes[active] += 1
-        self.active &= np.isfinite(self.loss) & (self.passes < MAX_PASSES)
+        self.failed |= self.active & (np.isinf(self.loss) | (self.passes >= MAX_PASSES))
+        self.active &= ~self.failed
 
     def _narrow(self, groups: np.ndarray, slope: np.ndarray) -> None:
         """Try lengths between the longest that still descended and the shortest that didn't."""
@@ -279,11 +317,14 @@ class _Search:
 
     def _move(self, groups: np.ndarray, point: np.ndarray, sums: _Sums) -> None:
         """Settle on a point, work out the next step from there and decide whether to go on."""
-        inverse, self.rank[groups] = _pseudo_inverse(sums.hessian)
+        inverse, self.rank[groups] = _pseudo_inverse(sums.hessian * self._free[groups])
         step = -np.einsum("gij,gj->gi", inverse, sums.gradient)
-        descent = -np.einsum("gi,gi->g", sums.gradient, step)
         extent = self._extent[groups]
-        change = (np.abs(step) * extent / (1 + np.abs(point) * extent)).max(axis=1)
+        changes = np.abs(step) * extent / (1 + np.abs(point) * extent)
+        change = changes.max(axis=1)
+        # The noise in settled coefficients would drown the faint slope of a plateau.
+        step[changes < _NOISE] = 0
+        descent = -np.einsum("gi,gi->g", sums.gradient, step)
         self._idle[groups] = np.where(descent <= _NOISE * sums.loss, self._idle[groups] + 1, 0)
 
         # Without a minimum the loss levels off too, but the steps stay long.
@@ -294,11 +335,13 @@ class _Search:
         self.errors[groups] = np.sqrt(np.einsum("gii->gi", inverse))
         self.loss[groups] = sums.loss
         self.converged[groups] = converged
-        self.active[groups] = ~(converged | level | unbounded)
+        self.active[groups] = ~(converged | unbounded | (level & np.isfinite(self._floor)))
         self._step[groups], self._descent[groups] = step, descent
         # A step that hardly changes any prediction needs no alternatives.
-        spare = (change[:, None] < _NEAR) & (STEP_LENGTHS != 1)
-        self._lengths[groups] = np.where(spare, np.nan, STEP_LENGTHS)
+        idle = self._idle[groups, None] > 0
+        lengths = np.where(idle, _PLATEAU_LENGTHS, STEP_LENGTHS)
+        spare = (change[:, None] < np.where(idle, _NEARLY_CONVERGED, _NEAR)) & (lengths != 1)
+        self._lengths[groups] = np.where(spare, np.nan, lengths)
         self._bracket[groups] = [0, np.inf]
 
 

@@ -18,7 +18,7 @@ from farelens.operators.counts import tally
 from farelens.operators.linear import solve_linear
 from farelens.operators.models import Formula, Models
 from farelens.operators.moments import weighted_moments
-from farelens.operators.newton import Loss, Objective, minimize
+from farelens.operators.newton import Loss, Objective, minimize, unless_failed
 
 # Beyond the threshold the loss has no curvature. A trace of it keeps the step defined when too few
 # rows lie inside, and doesn't move the minimum.
@@ -29,7 +29,8 @@ def fit_huber(rows: DataFrame, formula: Formula, by: Sequence[str], threshold: f
     """Fit a line whose residuals count quadratically up to the threshold and linearly beyond.
 
     The model table has ``mean_loss``, the minimum reached, and no standard errors. A group whose
-    features are linearly dependent has no coefficients.
+    features are linearly dependent has no coefficients. Any other has a minimum, and if that isn't
+    reached, ``ConvergenceError`` is raised.
     """
     cells = tally(drop_missing(rows, formula.columns), [*by, *formula.columns])
     objective = Objective(formula, partial(_huber_loss, formula.response, threshold))
@@ -37,13 +38,15 @@ def fit_huber(rows: DataFrame, formula: Formula, by: Sequence[str], threshold: f
     groups = least_squares.lookup.attach(
         cells.groupBy(*by).agg(*objective.group_facts()), ["coefficients"]
     )
-    fits = minimize(cells, groups.withColumnRenamed("coefficients", "start"), by, objective)
-    table = fits.selectExpr(
+    # One absurd response can put the least-squares line anywhere, so the search starts from zero.
+    start = F.when(F.col("coefficients").isNotNull(), F.lit([0.0] * objective.size))
+    fits = minimize(cells, groups.withColumn("start", start), by, objective)
+    table = unless_failed(fits, by).selectExpr(
         *map(quoted, by),
         "n",
-        "if(rank > 0, best, NULL) AS coefficients",
+        "if(converged, best, NULL) AS coefficients",
         "CAST(NULL AS ARRAY<DOUBLE>) AS std_errors",
-        "if(rank > 0, loss / n, NULL) AS mean_loss",
+        "if(converged, loss / n, NULL) AS mean_loss",
         "converged",
         "iterations",
     )

@@ -88,6 +88,10 @@ def _fitted(spark: SparkSession, data_dir: str) -> PaymentClassifier:
     return PaymentClassifier(study_trips(read_trips(spark, data_dir)))
 
 
+def _fitted_without_tests(spark: SparkSession, data_dir: str) -> PaymentClassifier:
+    return PaymentClassifier(study_trips(read_trips(spark, data_dir)).where("is_training"))
+
+
 def payment_classifier_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the line and the five test metrics of both fleets' payment classifiers."""
     return _fitted(spark, data_dir).results()
@@ -95,12 +99,12 @@ def payment_classifier_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_classifier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each fleet's classifier's deviance, null deviance and AIC on its training trips."""
-    return _fitted(spark, data_dir).summary()
+    return _fitted_without_tests(spark, data_dir).summary()
 
 
 def payment_classifier_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each fleet's classifier's log-odds coefficients with standard errors."""
-    return _fitted(spark, data_dir).models.coefficient_table()
+    return _fitted_without_tests(spark, data_dir).models.coefficient_table()
 
 
 def payment_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,12 +169,17 @@ def payment_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_payment_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the payment classifier separately for every pickup zone, each to convergence."""
+    """Fit the payment classifier separately for every pickup zone, each to convergence.
+
+    A zone has 'no_fit' just if its card and cash totals don't overlap. Should totals near the
+    limits of a double keep an existing fit from being found, its status is 'solver_failed'.
+    """
     keys = ["fleet", "pickup_zone_id"]
     trips = with_cash_label(read_trips(spark, data_dir).where("pickup_zone_id IS NOT NULL"))
-    models = fit_logistic(trips, FORMULA, keys, min_rows=MIN_TRIPS_PER_MODEL)
+    models = fit_logistic(trips, FORMULA, keys, MIN_TRIPS_PER_MODEL, allow_failures=True)
     status = (
         F.when(F.col("n") < MIN_TRIPS_PER_MODEL, "too_few")
+        .when(F.col("failed"), "solver_failed")
         .when(F.col("converged"), "fitted")
         .otherwise("no_fit")
     )

@@ -17,6 +17,7 @@ from farelens.operators.cleaning import drop_missing
 from farelens.operators.correlation import pearson
 from farelens.operators.counts import count_levels
 from farelens.operators.describe import describe
+from farelens.operators.logistic import wald_table
 from farelens.operators.reshape import head, stack, stack_labelled
 from farelens.operators.sampling import draws_below, is_sampled
 from farelens.plans.fleets import (
@@ -129,7 +130,7 @@ def _model_passengers(trips: DataFrame, report_dir: str, fleet: str, evaluate: b
 def _model_payments(trips: DataFrame, report_dir: str, fleet: str) -> DataFrame:
     classifier = PaymentClassifier(trips, [fleet])
     reports = {
-        "classifier_coefficients": classifier.models.coefficient_table,
+        "classifier_coefficients": partial(wald_table, classifier.models),
         "classifier_summary": classifier.summary,
     }
     store_reports(trips.sparkSession, report_dir, reports)

@@ -5,8 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,26 +53,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
+def stored(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``materialize``, but as a compressed Parquet table, which suits rows by the billion.
 
-    Later steps read only the columns that they need, and Spark knows the table's true size.
+    Later steps read only the columns and partitions that they need, and Spark knows the table's
+    true size.
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path, compression="zstd")
+    rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors, in columnar form, for the length of a ``with`` block.
-
-    The lineage stays, so Spark rebuilds whatever a lost executor held.
-    """
-    rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()

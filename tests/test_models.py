@@ -23,7 +23,7 @@ from farelens.operators.linear import fit_linear, influence, significance_table
 from farelens.operators.logistic import binomial_objective, classify, fit_logistic, fit_multinomial
 from farelens.operators.models import Formula
 from farelens.operators.moments import moments, pool
-from farelens.operators.newton import GROUPS_SETTING, minimize
+from farelens.operators.newton import GROUPS_SETTING, ConvergenceError, minimize
 from farelens.operators.robust import fit_huber
 from farelens.operators.validation import bootstrap_linear, slope_within_strata
 from farelens.session import session_setting
@@ -230,6 +230,40 @@ def test_only_overlapping_classes_get_a_classifier(spark):
         assert design.T @ (data[:, 2] - chances) == pytest.approx([0, 0, 0], abs=1e-6)
 
 
+def test_a_fit_is_found_past_huge_readings_or_else_reported_as_failed(spark):
+    draw = np.random.default_rng(6)
+    totals = draw.lognormal(2.5, 0.6, 200)
+    usual = list(zip(totals.tolist(), (draw.logistic(size=200) > totals / 10 - 1).tolist()))
+    extremes = [(1e30, False), (1e30, True), (-1e30, True), (1e100, False), (1e300, False)]
+    groups = {str(row): [*usual, row] for row in extremes} | {"usual": usual}
+    rows = grouped(spark, "x double, y boolean", groups | {"apart": [(1, True), (1e30, False)]})
+
+    models = fit_logistic(rows, LINE, ["g"], allow_failures=True)
+    fits, share = coefficients(models), np.mean([happened for _, happened in usual])
+    for agreeing in ("(1e+30, False)", "(-1e+30, True)", "(1e+100, False)"):
+        assert fits[agreeing] == pytest.approx(fits["usual"])
+    assert fits["(1e+30, True)"] == pytest.approx([math.log(share / (1 - share)), 0])
+    assert fits["apart"] is None
+    assert_rows(models.table.where("failed").select("g"), [("(1e+300, False)",)])
+    with pytest.raises(ConvergenceError, match="1e\\+300"):
+        fit_logistic(rows.where("g LIKE '%300%'"), LINE, ["g"])
+
+
+def test_an_unfinished_fit_is_never_published(noisy, monkeypatch):
+    monkeypatch.setattr("farelens.operators.newton.MAX_PASSES", 2)
+    monkeypatch.setattr("farelens.operators.level_effects.MAX_ITERATIONS", 2)
+    effects = LevelEffects({"z": F.col("z"), "x": F.floor("x")}, prior_rows=1)
+    for fit in (
+        lambda: fit_huber(noisy, PLANE, ["g"], threshold=0.1),
+        lambda: fit_logistic(noisy, Formula("high", PLANE.features), ["g"]),
+        lambda: fit_multinomial(noisy, Formula("kind", ("x",)), ["g"], (0, 1, 2)),
+        lambda: effects.fit_mean(noisy, F.col("y")),
+        lambda: effects.fit_probability(noisy, F.col("high")),
+    ):
+        with pytest.raises(ConvergenceError):
+            fit()
+
+
 def test_a_fit_converges_although_the_loss_is_as_noisy_as_a_very_long_sum(noisy):
     formula = Formula("high", ("x",))
     exact = binomial_objective(formula)
