@@ -65,3 +65,12 @@ def log_band(value: Column, per_doubling: int) -> Column:
     No double is further than 1,024 doublings from zero, which bounds the number of bands.
     """
     return F.floor(F.signum(value) * F.log2(F.abs(value.cast("double")) + 1) * per_doubling)
+
+
+def relative_band(value: Column, per_doubling: int) -> Column:
+    """Number bands that are equally wide relative to their values, however small those are.
+
+    Zero has a band of its own, and every other double is at least 2^-1074 from it.
+    """
+    doublings = F.when(value != 0, F.log2(F.abs(value.cast("double"))) + 1075).otherwise(0)
+    return F.floor(F.signum(value) * doublings * per_doubling)

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farelens.operators.lookup import Lookup
+from farelens.operators.merge import keep_newest, merge_into
+from farelens.operators.reshape import stack
 from farelens.plans.raw_files import LINES, TRIP_PARTITIONS, RawTrips, stamp_lines
 from farelens.session import run_together
 from farelens.sources.raw_lines import locate_lines
@@ -17,9 +20,24 @@ from farelens.streaming.runner import BatchHandler, StreamRunner
 def start_csv_ingest(runner: StreamRunner) -> StreamingQuery:
     """Load files that land as rows of ``csv_lines``, quarantining their damaged lines.
 
-    A file's lines must land in the same batch.
+    A file's lines may be spread over any batches, in any order. The table ``headers`` remembers
+    each file's header, and ``waiting`` holds back the lines whose header hasn't landed yet.
     """
-    return runner.for_each_batch(runner.read(LINES), _loader(runner))
+    load, headers, waiting = _loader(runner), runner.table("headers"), runner.table("waiting")
+
+    def load_headed(batch: DataFrame, batch_id: int) -> None:
+        # The lines held back are replaced last, so a batch that comes again finds the same ones.
+        if waiting.has_batch(batch_id):
+            return
+        merge_into(headers, batch.where("line_no = 1"), keep_newest(["file_name"]))
+        lines = stack([batch, waiting.read()]) if waiting.exists() else batch
+        own = headers.read().join(lines.select("file_name").distinct(), "file_name", "left_semi")
+        known = Lookup(own.withColumn("is_headed", F.lit(True)), ["file_name"])
+        marked = known.attach(lines.where("line_no != 1"), ["is_headed"])
+        load(stack([known.table, marked.where("is_headed")]), batch_id)
+        waiting.replace(marked.where("is_headed IS NULL").drop("is_headed"), batch_id)
+
+    return runner.for_each_batch(runner.read(LINES), load_headed)
 
 
 def start_raw_file_ingest(runner: StreamRunner) -> StreamingQuery:

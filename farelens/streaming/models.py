@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelens.functions.values import log_band
+from farelens.functions.values import relative_band
 from farelens.operators.linear import fit_linear
 from farelens.operators.logistic import binomial_objective
-from farelens.operators.merge import add_up, keep_newest, merge_into
+from farelens.operators.merge import keep_newest, merge_into
 from farelens.operators.models import Models
+from farelens.operators.moments import covariance, mean, moments, pool
 from farelens.operators.newton import minimize
 from farelens.plans.fleets import PAYMENT_FORMULA, SLOPE_NAMES, TIP_FORMULA
 from farelens.plans.payment_models import labelled_trips
@@ -22,8 +23,9 @@ from farelens.sources.tables import TableReader
 from farelens.sources.workspace import materialize
 from farelens.streaming.runner import StreamRunner
 
-# Histogram bands about 4% wide. The loss is close to linear across such a band.
-BANDS_PER_DOUBLING = 16
+# Histogram bands about 2% wide, in any unit. The loss is close to quadratic across such a band.
+BANDS_PER_DOUBLING = 32
+_WEIGHT_PER_TRIP = 6 ** len(PAYMENT_FORMULA.features)
 
 _PREDICTION_SCHEMA = "vintage int, id bigint, pickup_datetime timestamp_ntz, tip_amount double"
 
@@ -70,29 +72,45 @@ def start_payment_learning(runner: StreamRunner) -> StreamingQuery:
 
     A logistic model has no sufficient statistics, and gradient steps depend on the order of the
     batches and are thrown off by one absurd distance. So each batch is folded into a histogram of
-    bounded size, holding a count and the features' sums per class and band. The stored
-    coefficients then move on to the histogram's optimum.
+    bounded size, holding a count and the features' means and variances per class and band. The
+    stored coefficients then move on to the histogram's optimum.
     """
     features = PAYMENT_FORMULA.features
-    bands = {f"{name}_band": log_band(F.col(name), BANDS_PER_DOUBLING) for name in features}
-    add_trips = add_up(["vintage", "is_cash", *bands], ["n", *features])
+    bands = {f"{name}_band": relative_band(F.col(name), BANDS_PER_DOUBLING) for name in features}
+    cell = ["vintage", "is_cash", *bands]
     histogram, models = runner.table("histogram"), runner.table("payment_models")
 
     def learn(trips: DataFrame, batch_id: int) -> None:
         if not histogram.has_batch(batch_id):
-            merge_into(histogram, trips, add_trips, batch_id)
+            add_trips = partial(pool, columns=features, by=cell)
+            merge_into(histogram, moments(trips, features, cell), add_trips, batch_id)
         previous = models.read() if models.exists() else None
         models.replace(_fit_histogram(histogram.read(), previous), batch_id)
 
-    banded = labelled_trips(runner.read).withColumns({**bands, "n": F.lit(1)})
-    return runner.for_each_batch(banded.select("vintage", "is_cash", *bands, "n", *features), learn)
+    banded = labelled_trips(runner.read).withColumns(bands)
+    return runner.for_each_batch(banded.select(*cell, *features), learn)
+
+
+def _stand_ins(histogram: DataFrame) -> DataFrame:
+    """Replace each cell by weighted points with its means and variances (Gauss-Hermite nodes).
+
+    The means alone would make classes that share a band look separable. The weights are whole
+    numbers, which add up to ``_WEIGHT_PER_TRIP`` for each trip.
+    """
+    points = histogram
+    for name in PAYMENT_FORMULA.features:
+        reach = f"sqrt(3 * {covariance(name, name)})"
+        nodes = f"if({reach} > 0, map(-{reach}, 1, 0, 4, {reach}, 1), map(0D, 6))"
+        moved = {name: F.expr(f"{mean(name)} + shift"), "n": F.expr("n * share")}
+        points = points.selectExpr("*", f"explode({nodes}) AS (shift, share)")
+        points = points.withColumns(moved).drop("shift", "share")
+    return points.select("vintage", "n", *PAYMENT_FORMULA.columns)
 
 
 def _fit_histogram(histogram: DataFrame, previous: DataFrame | None) -> DataFrame:
     """Fit each vintage. Where no optimum exists, the best finite coefficients found stand in."""
     objective = binomial_objective(PAYMENT_FORMULA)
-    means = {name: F.col(name) / F.col("n") for name in PAYMENT_FORMULA.features}
-    cells = materialize(histogram.withColumns(means))
+    cells = materialize(_stand_ins(histogram))
     groups = cells.groupBy("vintage").agg(
         *objective.group_facts(), F.expr("sum(if(is_cash, n, 0)) AS n_cash")
     )
@@ -102,8 +120,8 @@ def _fit_histogram(histogram: DataFrame, previous: DataFrame | None) -> DataFram
         groups, start = groups.join(settled, "vintage", "left"), F.coalesce("coefficients", start)
     return minimize(cells, groups.withColumn("start", start), ["vintage"], objective).selectExpr(
         "vintage",
-        "n",
-        "n_cash",
+        f"n DIV {_WEIGHT_PER_TRIP} AS n",
+        f"n_cash DIV {_WEIGHT_PER_TRIP} AS n_cash",
         "best AS coefficients",
         f"converged AND rank = {objective.size} AS settled",
     )

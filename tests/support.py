@@ -98,11 +98,27 @@ def pairwise_auc(scores: np.ndarray, positive: np.ndarray) -> float:
     return float(np.sign(scores[positive, None] - scores[~positive]).mean() + 1) / 2
 
 
+def log_loss_of(design: np.ndarray, happened: np.ndarray, line: np.ndarray) -> float:
+    """The summed log loss of logistic coefficients."""
+    return float(np.logaddexp(0, np.where(happened, -1, 1) * (design @ line)).sum())
+
+
+def plain_logistic(design: np.ndarray, happened: np.ndarray) -> np.ndarray:
+    """Fit a logistic regression in NumPy, by halved Newton steps."""
+    line, happened = np.zeros(design.shape[1]), np.asarray(happened, dtype=float)
+    for _ in range(100):
+        chances = (1 + np.tanh(design @ line / 2)) / 2
+        curvature = design.T * (chances * (1 - chances)) @ design
+        line += np.linalg.solve(curvature, design.T @ (happened - chances)) / 2
+    return line
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in a data folder."""
     with duckdb.connect() as connection:
-        for table in COLUMN_TYPES:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return pa.table(connection.sql(sql))
 
 

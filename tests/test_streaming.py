@@ -17,8 +17,15 @@ from farelens.sources.tables import stored_tables
 from farelens.streaming import ingest, models, monitors
 from farelens.streaming import results_sql as sql
 from farelens.streaming.runner import StreamRunner
-from tests.awkward_data import raw_files
-from tests.support import assert_matches_sql, assert_rows, stop_at_write
+from tests.awkward_data import lines_of, raw_files
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    log_loss_of,
+    plain_logistic,
+    stop_at_write,
+    write_rows,
+)
 
 FLEET_TABLES = ("yellow_trips", "green_trips")
 MONTH = 30 * 86400
@@ -34,7 +41,8 @@ def land(runner, folder, tables, part, parts=2):
     for table in tables:
         rows = pq.read_table(f"{folder}/{table}.parquet")
         if table == "csv_lines":
-            numbers = rows["file_name"].dictionary_encode().combine_chunks().indices.to_numpy()
+            # Counted from 1, so that the first file, which has the damaged lines, lands second.
+            numbers = rows["file_name"].dictionary_encode().combine_chunks().indices.to_numpy() + 1
         else:
             numbers = np.arange(rows.num_rows)
         path = Path(runner.landing_dir, table, f"{part}.parquet")
@@ -70,7 +78,27 @@ def test_raw_files_are_loaded_exactly_once(runner, awkward_dir):
     run_with_a_stop(start, runner, awkward_dir, ["csv_lines"], "quarantine", published=False)
     assert_matches_sql(runner.table("trips").read(), CSV_TRIP_LOAD, awkward_dir)
     assert_matches_sql(ingest.ingest_report(runner), sql.INGEST_REPORT, awkward_dir)
-    assert runner.table("quarantine").read().count() == 7
+    assert runner.table("quarantine").read().count() == 6
+    held_back = runner.table("waiting").read().select("file_name", "line_no")
+    assert_rows(held_back, [("green_2017_score_6.csv", 2), ("green_2017_score_6.csv", 3)])
+
+
+@pytest.mark.parametrize("published", [False, True])
+def test_a_file_may_be_spread_over_batches_in_any_order(runner, published):
+    name = "green_2019_score_1.csv"
+    lines = lines_of({name: ["id,trip_distance", *(f"{n},1.5" for n in range(3000))]})
+
+    def land_and_load(first):
+        path = Path(runner.landing_dir, "csv_lines", f"{first}.parquet")
+        write_rows(path, "csv_lines", lines[first : first + 1001])
+        ingest.start_csv_ingest(runner).awaitTermination()
+
+    land_and_load(1001)
+    with stop_at_write("waiting", published):
+        land_and_load(0)
+    land_and_load(2002)
+    assert_rows(runner.table("trips").read().select("id"), [(n,) for n in range(3000)])
+    assert runner.table("quarantine").read().isEmpty() and runner.table("waiting").read().isEmpty()
 
 
 def test_text_files_are_loaded_as_they_land(runner):
@@ -150,3 +178,27 @@ def test_online_payment_models_come_close_to_the_best_fit(spark, runner, request
             log_odds = np.c_[np.ones(n), rows.trip_distance, rows.passenger_count] @ line
             loss = np.logaddexp(0, np.where(rows.is_cash, -log_odds, log_odds)).mean()
             assert loss - best[vintage].deviance / (2 * n) < 1e-4
+
+
+def test_online_models_keep_their_accuracy_inside_one_band(runner):
+    draw, designs, rows = np.random.default_rng(1), {}, []
+    shapes = [(0.01, 0.03, 0), (0.01, 0.03, 20), (50.1, 0.03, 0), (50.1, 0.03, 4)]
+    for vintage, (least, width, steepness) in enumerate(shapes):
+        place, riders = draw.random(4000), draw.integers(1, 3, 4000)
+        cash = draw.logistic(size=4000) < steepness * (place - 0.5)
+        designs[vintage] = np.c_[np.ones(4000), least + width * place, riders], cash
+        rows += [
+            {"vintage": vintage, "trip_distance": x, "passenger_count": n, "payment_type": 1 + y}
+            for x, n, y in zip(least + width * place, riders, cash, strict=True)
+        ]
+    for part in (0, 1):
+        path = Path(runner.landing_dir, "green_train", f"{part}.parquet")
+        write_rows(path, "green_train", rows[part::2])
+    models.start_payment_learning(runner).awaitTermination()
+
+    assert runner.table("histogram").read().count() < 600
+    for vintage, n, n_cash, *line in models.current_payment_models(runner).collect():
+        design, cash = designs[vintage]
+        least_loss = log_loss_of(design, cash, plain_logistic(design, cash))
+        assert (n, n_cash) == (4000, cash.sum())
+        assert (log_loss_of(design, cash, line) - least_loss) / n < 0.002
