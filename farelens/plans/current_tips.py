@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.functions.values import log_band, nan_to_null
-from farelens.operators.lookup import Lookup
 from farelens.operators.merge import keep_greatest, merge_into
 from farelens.operators.models import Models
+from farelens.operators.reshape import stack
 from farelens.plans.tip_models import fit_tip_models
 from farelens.sources.stored_table import StoredTable
 from farelens.sources.tables import stored_tables
@@ -60,4 +60,5 @@ def current_tip_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
     read = stored_tables(spark, data_dir)
     trips = read("yellow_scoring")
     current = _keep_winner(_candidates(trips, fit_tip_models(read))).select(*KEYS, "tip_amount")
-    return Lookup(current, KEYS).attach(trips.select(*KEYS))
+    keys, has_id = trips.select(*KEYS), F.col("id").isNotNull()
+    return stack([keys.where(has_id).join(current, list(KEYS), "left"), keys.where(~has_id)])
