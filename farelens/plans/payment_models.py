@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.functions.probability import log_loss, sigmoid
+from farelens.functions.probability import log_loss, sigmoid, zero_below
 from farelens.operators.cleaning import drop_missing
 from farelens.operators.counts import tally
-from farelens.operators.logistic import fit_logistic, fit_logistic_counts
+from farelens.operators.logistic import fit_logistic, fit_logistic_counts, term_tests
 from farelens.operators.metrics import area_under_curve, estimate_auc, roc_curve
-from farelens.operators.models import Models
+from farelens.operators.models import Formula, Models
 from farelens.plans.fleets import (
+    CARD,
+    CASH,
     PAYMENT_FORMULA,
     SLOPE_NAMES,
+    SMALLEST_P_VALUE,
     read_trips,
     reported_probability,
     with_cash_label,
 )
 from farelens.plans.payment_classifier import predict_payment
 from farelens.plans.vintages import GREEN_TRAINING, training_trips
+from farelens.session import run_together
 from farelens.sources.model_store import load_models, save_models
 from farelens.sources.tables import TableReader, stored_tables
 from farelens.sources.workspace import new_folder
@@ -62,6 +68,16 @@ def payment_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fitted(spark, data_dir).coefficient_table()
 
 
+def payment_term_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether each term of every green vintage's model matters, by Wald and by deviance."""
+    tests = term_tests(labelled_trips(stored_tables(spark, data_dir)), PAYMENT_FORMULA, ["vintage"])
+    wald, deviance = (
+        zero_below(F.col(name), SMALLEST_P_VALUE).alias(name)
+        for name in ("p_value", "deviance_p_value")
+    )
+    return tests.select("vintage", "term", "n", wald, "deviance_increase", deviance)
+
+
 def payment_model_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every green vintage's deviance, null deviance and AIC."""
     fits = _fitted(spark, data_dir).table.withColumnRenamed("n_true", "n_cash")
@@ -76,12 +92,29 @@ def fleet_payment_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_payment_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the payment type of the fleet trips that were delivered without one."""
+    """Estimate the payment type of the fleet trips that were delivered without one.
+
+    The passenger count mostly goes missing with it. So each trip takes the richest model that can
+    score it, and ``model`` names that one's features.
+    """
     trips = with_cash_label(read_trips(spark, data_dir))
-    models = fit_logistic(trips, PAYMENT_FORMULA, ["fleet"])
-    probability = reported_probability(F.col("probability")).alias("probability")
-    scored = predict_payment(trips.where("payment_type IS NULL"), models)
-    return scored.select("fleet", "record_id", probability, "prediction")
+    labelled = drop_missing(trips, ["trip_distance", "is_cash"])
+    counts = tally(labelled, ["fleet", *PAYMENT_FORMULA.columns])
+    formulas = PAYMENT_FORMULA, Formula("is_cash", ("trip_distance",))
+
+    def fit(formula: Formula) -> Models:
+        return fit_logistic_counts(drop_missing(counts, formula.columns), formula, ["fleet"])
+
+    scored, estimates = trips.where("payment_type IS NULL"), []
+    for rank, models in enumerate(run_together(spark, [partial(fit, f) for f in formulas])):
+        scored, log_odds = models.score(scored, f"log_odds_{rank}"), F.col(f"log_odds_{rank}")
+        estimate = F.struct(
+            reported_probability(sigmoid(log_odds)).alias("probability"),
+            F.when(log_odds > 0, CASH).otherwise(CARD).alias("prediction"),
+            F.lit(" + ".join(models.formula.features)).alias("model"),
+        )
+        estimates.append(F.when(log_odds.isNotNull(), estimate))
+    return scored.withColumn("best", F.coalesce(*estimates)).select("fleet", "record_id", "best.*")
 
 
 def train_stored_models(read: TableReader, model_dir: str, vintage: int | None = None) -> None:

@@ -67,9 +67,17 @@ SELECT fleet, n, b0 AS intercept, b1 AS distance_slope, b2 AS passenger_slope, d
 """
 
 MISSING_PAYMENT_ESTIMATES = f"""
-WITH {_FLEET_FITS}
-SELECT fleet, record_id, {probability("eta")} AS probability, 1 + (eta > 0)::INT AS prediction
+WITH {_FLEET_FITS},
+distances AS MATERIALIZED (
+    SELECT fleet, trip_distance AS x1, (payment_type = 2)::INT AS y
+    FROM trips WHERE payment_type IN (1, 2) AND x1 IS NOT NULL),
+{logistic("plain", "distances", "fleet", features=1)}
+SELECT fleet, record_id, {probability("eta")} AS probability, 1 + (eta > 0)::INT AS prediction,
+    CASE WHEN rich IS NOT NULL THEN 'trip_distance + passenger_count'
+        WHEN eta IS NOT NULL THEN 'trip_distance' END AS model
 FROM (
-    SELECT *, b0 + b1 * trip_distance + b2 * passenger_count AS eta
-    FROM trips LEFT JOIN fits USING (fleet) WHERE payment_type IS NULL)
+    SELECT fleet, record_id, fits.b0 + fits.b1 * trip_distance + fits.b2 * passenger_count AS rich,
+        coalesce(rich, plain.b0 + plain.b1 * trip_distance) AS eta
+    FROM trips LEFT JOIN fits USING (fleet) LEFT JOIN plain USING (fleet)
+    WHERE payment_type IS NULL)
 """

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from farelens.functions.probability import sigmoid
 from farelens.functions.values import within
 from farelens.operators.cleaning import drop_missing, keep_within
+from farelens.operators.distribution import QUARTILES, exact_quantiles
 from farelens.operators.linear import fit_linear, solve_linear
 from farelens.operators.logistic import fit_logistic
 from farelens.operators.metrics import regression_errors
@@ -85,6 +86,30 @@ def tip_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return reported_coefficients(fit_tip_models(stored_tables(spark, data_dir)))
 
 
+def tip_model_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every vintage's tip model: what it explains, and how its residuals are spread.
+
+    ``spread_statistic`` is Koenker's test of whether that spread depends on the features.
+    """
+    trips, n_terms = card_trips(stored_tables(spark, data_dir)), len(TIP_FORMULA.terms)
+    fits = fit_linear(trips, TIP_FORMULA, ["vintage"], min_rows=n_terms + 1).lookup
+    # What a perfect fit leaves over is floating-point noise.
+    error = F.col("tip_amount") - TIP_FORMULA.predictor()
+    residuals = fits.attach(trips, ["coefficients", "rmse"]).withColumn(
+        "value", F.when(F.col("rmse") == 0, 0.0).otherwise(error)
+    )
+    squares = residuals.withColumn("square", F.expr("value * value"))
+    spread = fit_linear(squares, Formula("square", TIP_FORMULA.features), ["vintage"]).table
+    quartiles = {f"residual_{name}": share for name, share in QUARTILES.items()}
+    std_error = f"rmse * sqrt(try_divide(n, n - {n_terms})) AS residual_std_error"
+    middle = exact_quantiles(residuals, ["vintage"], quartiles).select("vintage", *quartiles)
+    return (
+        fits.table.selectExpr("vintage", "n", "r_squared", std_error)
+        .join(middle, "vintage")
+        .join(spread.selectExpr("vintage", "n * r_squared AS spread_statistic"), "vintage", "left")
+    )
+
+
 def expected_tip_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the tip before the payment type is known: the chance of a card times its tip."""
     read = stored_tables(spark, data_dir)

@@ -1,6 +1,7 @@
 """Reports that SQL can't state: each is held to the property that makes it right."""
 
 import hashlib
+import math
 
 import numpy as np
 import pandas as pd
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 
 from farelens.plans import payment_classifier, payment_models, profiling, rich_models, tip_models
 from farelens.plans.fleets import FLEETS, STUDY_COLUMNS, is_training
-from farelens.plans.payment_models_sql import PAYMENT_VINTAGE_TRANSFER
+from farelens.plans.payment_models_sql import PAYMENT_MODEL_COEFFICIENTS, PAYMENT_VINTAGE_TRANSFER
 from farelens.plans.tip_models_sql import TIP_TRAINING_FEATURES
 from farelens.sources.tables import read_table
-from tests.support import assert_rows, pairwise_auc, rows_of, run_sql
+from tests.support import assert_rows, log_loss_of, pairwise_auc, plain_logistic, rows_of, run_sql
 
 
 @pytest.fixture(params=["data_dir", "awkward_dir"])
@@ -132,6 +133,60 @@ def test_robust_tip_models_minimise_the_huber_loss(spark, folder):
         assert mean_loss == pytest.approx(losses.mean())
 
 
+def test_the_tip_diagnostics_match_numpy(spark, folder):
+    def fit(design, response):
+        residuals = response - design @ np.linalg.lstsq(design, response)[0]
+        return residuals, 1 - residuals.var() / response.var()
+
+    expected = []
+    for vintage, (design, tips) in card_designs(folder).items():
+        n, figures = len(tips), [None] * 6
+        if n >= 4 and np.linalg.matrix_rank(design) == 3:
+            residuals, r_squared = fit(design, tips)
+            noise = math.sqrt(residuals @ residuals / (n - 3))
+            spread = n * fit(design, residuals**2)[1]
+            figures = map(float, [r_squared, noise, *np.percentile(residuals, [25, 50, 75]), spread])
+        expected.append((vintage, n, *figures))
+    assert_rows(tip_models.tip_model_diagnostics(spark, folder), expected)
+
+
+def test_the_term_tests_match_refits_in_numpy(spark, folder):
+    def tail(z):
+        return p if (p := math.erfc(abs(z) / math.sqrt(2))) >= 1e-9 else 0.0
+
+    terms = ["intercept", "trip_distance", "passenger_count"]
+    trips = load(folder, "green_train").query("payment_type in (1, 2)").assign(intercept=1.0)
+    expected = []
+    for vintage, term, n, _, _, z in rows_of(run_sql(PAYMENT_MODEL_COEFFICIENTS, folder)):
+        figures = [None] * 3
+        if z is not None:
+            rows = trips[trips.vintage == vintage].dropna(subset=terms)
+            cash = rows.payment_type == 2
+            full, reduced = (
+                2 * log_loss_of(design, cash, plain_logistic(design, cash))
+                for design in (rows[terms].to_numpy(), rows[terms].drop(columns=term).to_numpy())
+            )
+            figures = [tail(z), reduced - full, tail(math.sqrt(reduced - full))]
+        expected.append((vintage, term, n, *figures))
+    assert_rows(payment_models.payment_term_tests(spark, folder), expected, tolerance=1e-6)
+
+
+def test_every_trip_with_a_distance_gets_a_payment_estimate(spark, data_dir):
+    result = to_pandas(payment_models.missing_payment_estimates(spark, data_dir))
+    for fleet in FLEETS:
+        trips = load(data_dir, f"{fleet}_trips").assign(intercept=1.0)
+        unknown = trips.merge(result[result.fleet == fleet], on="record_id")
+        assert len(unknown) == trips.payment_type.isna().sum()
+        assert unknown.prediction.notna().equals(unknown.trip_distance.notna())
+        for model, scored in unknown.groupby("model"):
+            terms = ["intercept", *model.split(" + ")]
+            assert set(scored.passenger_count.notna()) == {"passenger_count" in terms}
+            known = trips.query("payment_type in (1, 2)").dropna(subset=terms)
+            line = plain_logistic(known[terms].to_numpy(), known.payment_type == 2)
+            chances = (1 + np.tanh(scored[terms] @ line / 2)) / 2
+            assert scored.probability.tolist() == pytest.approx(chances.tolist())
+
+
 def test_the_multinomial_model_solves_the_likelihood_equations(spark, data_dir):
     result = to_pandas(payment_classifier.payment_multinomial_model(spark, data_dir))
     for fleet in FLEETS:

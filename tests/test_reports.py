@@ -105,9 +105,11 @@ def test_the_reports_without_sql_are_those_with_tests_of_their_own():
         "export_tip_predictions",
         "payment_multinomial_model",
         "payment_rich_classifier",
+        "payment_term_tests",
         "robust_tip_models",
         "scatter_sample",
         "shared_ride_classifier",
         "tip_bootstrap_errors",
+        "tip_model_diagnostics",
         "tip_nonlinear_model",
     }
