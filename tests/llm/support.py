@@ -5,13 +5,12 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, rows_of
+from tests.support import frame, rows_of
 
 # Names that the operators use for their own columns.
 CLASHING = """doc row_key hash position words lines n_words kept keep_runs n_lines names inserts
@@ -28,7 +27,7 @@ def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("mine") for name in [*CLASHING, "a.b c"]})
 
 
-def without_clashes(rows: DataFrame) -> DataFrame:
+def without_clashes(rows: DataFrame) -> pa.Table:
     """Assert that the columns of ``with_clashes`` are untouched, and drop them."""
     names = [*CLASHING, "a.b c"]
     table = rows.toArrow()
@@ -65,14 +64,3 @@ def odd_rows(long_words: int = 60_000) -> list[tuple]:
 def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
     """Read columns of a sample table without Spark."""
     return rows_of(pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)))
-
-
-def assert_matches_corpus_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
-    """Assert that a result has the columns, types and rows that the SQL gives."""
-    with duckdb.connect() as connection:
-        for table in ("documents", "embeddings", "pages"):
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        wanted = pa.table(connection.sql(sql))
-    found = result.toArrow() if isinstance(result, DataFrame) else result
-    assert (found.column_names, found.schema.types) == (wanted.column_names, wanted.schema.types)
-    assert_rows(found, rows_of(wanted))

@@ -6,14 +6,8 @@ from collections import defaultdict
 from farelens.llm import queries
 from farelens.llm.line_dedup import drop_shared_lines, keep_bitmaps
 from farelens.llm.queries_sql import SHARED_LINE_REPORT
-from tests.llm.support import (
-    assert_matches_corpus_sql,
-    documents,
-    odd_rows,
-    with_clashes,
-    without_clashes,
-)
-from tests.support import assert_rows, plan_of
+from tests.llm.support import documents, odd_rows, with_clashes, without_clashes
+from tests.support import assert_matches_sql, assert_rows, plan_of
 
 FOOTER = "All rights reserved by nobody"
 
@@ -38,7 +32,7 @@ def plain_dedup(rows):
 
 def test_the_report_matches_its_sql(spark, data_dir):
     report = queries.shared_line_report(spark, data_dir)
-    assert_matches_corpus_sql(report, SHARED_LINE_REPORT, data_dir)
+    assert_matches_sql(report, SHARED_LINE_REPORT, data_dir)
 
 
 def test_bitmaps_list_the_runs_of_kept_lines(spark):

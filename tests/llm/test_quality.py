@@ -11,7 +11,6 @@ from farelens.llm.label_model import fit_label_model
 from farelens.llm.quality import RULES, assess_quality, keep_good_documents
 from farelens.llm.queries_sql import QUALITY_SIGNALS
 from tests.llm.support import (
-    assert_matches_corpus_sql,
     documents,
     odd_rows,
     prose,
@@ -19,7 +18,7 @@ from tests.llm.support import (
     with_clashes,
     without_clashes,
 )
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_matches_sql, assert_rows, frame, rows_of
 
 
 def plain_signals(text):
@@ -40,7 +39,7 @@ def verdicts(spark, data_dir):
 
 def test_the_signals_match_their_sql(verdicts, data_dir):
     signals = verdicts.drop_columns(["kept", "probability"])
-    assert_matches_corpus_sql(signals, QUALITY_SIGNALS, data_dir)
+    assert_matches_sql(signals, QUALITY_SIGNALS, data_dir)
 
 
 def test_the_verdicts_agree_with_labels_that_were_never_seen(verdicts, data_dir):

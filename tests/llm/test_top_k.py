@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 from farelens.llm import queries
 from farelens.llm.queries_sql import NEAREST_EMBEDDINGS
 from farelens.llm.top_k import SortedLists, quantize, top_inner_products
-from tests.llm.support import assert_matches_corpus_sql, with_clashes
-from tests.support import NAN, assert_rows, frame
+from tests.llm.support import with_clashes
+from tests.support import NAN, assert_matches_sql, assert_rows, frame
 
 
 def vectors(spark, rows):
@@ -31,7 +31,7 @@ def brute_force(rows, k):
 
 def test_the_nearest_embeddings_match_their_sql(spark, data_dir):
     found = queries.nearest_embeddings(spark, data_dir)
-    assert_matches_corpus_sql(found, NEAREST_EMBEDDINGS, data_dir)
+    assert_matches_sql(found, NEAREST_EMBEDDINGS, data_dir)
 
 
 @settings(deadline=None, derandomize=True, database=None)

@@ -7,8 +7,8 @@ import pytest
 from farelens.llm import queries
 from farelens.llm.queries_sql import URL_VERDICTS
 from farelens.llm.url_filter import judge_urls, rule_table
-from tests.llm.support import assert_matches_corpus_sql, with_clashes
-from tests.support import assert_rows, frame
+from tests.llm.support import with_clashes
+from tests.support import assert_matches_sql, assert_rows, frame
 
 
 def pages(spark, rows):
@@ -16,7 +16,7 @@ def pages(spark, rows):
 
 
 def test_the_verdicts_match_their_sql(spark, data_dir):
-    assert_matches_corpus_sql(queries.url_verdicts(spark, data_dir), URL_VERDICTS, data_dir)
+    assert_matches_sql(queries.url_verdicts(spark, data_dir), URL_VERDICTS, data_dir)
 
 
 def test_odd_addresses(spark):
