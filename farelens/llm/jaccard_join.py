@@ -43,7 +43,7 @@ def similarity_classes(
     that chains of links connect, and is named by its least id, where null is the least of all.
 
     Words are separated by ASCII white space and compared as written. A text with too few words
-    for a shingle is one shingle. Null or wordless text is linked only to repeats of its own row.
+    for a shingle is one shingle. Null and wordless texts have none, and are copies of each other.
     """
     sketches, classes = _classify(docs, forest, block_nodes)
     return sketches.join(stored(classes, "classes"), "digest").select(
@@ -111,8 +111,7 @@ def _sketch(texts: DataFrame, forest: Forest) -> DataFrame:
 
     key_type = texts.schema["row_key"].dataType.simpleString()
     schema = f"row_key {key_type}, digest binary, size long, subtrees array<long>"
-    own_digest = F.when(F.col("size") == 0, F.unhex(F.md5(F.to_json("row_key"))))
-    return texts.mapInArrow(sketch, schema).withColumn("digest", F.coalesce(own_digest, "digest"))
+    return texts.mapInArrow(sketch, schema)
 
 
 def _neighbourhoods(nodes: DataFrame, block_nodes: int) -> DataFrame:

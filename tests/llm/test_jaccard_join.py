@@ -62,15 +62,16 @@ def test_large_groups_chains_and_borderline_pairs(spark, as_if_large, threshold,
 
 def test_odd_rows_have_their_classes(spark):
     rows = [*odd_rows(), (8, prose(60_000, 4) + " more"), (9, prose(90, 9).replace(" ", "\t"))]
-    alone = [(doc_id, doc_id, 0) for doc_id in (1, 2, 3, 5, 6, 7, None, -(2**63))]
+    alone = [(doc_id, doc_id, 0) for doc_id in (5, 6, 7, -(2**63))]
     linked = [(4, 4, 1), (8, 4, 1), (7, 7, 1), (7, 7, 1), (None, None, 1), (9, None, 1)]
+    linked += [(wordless, None, 3) for wordless in (1, 2, 3, None)]
     assert_rows(similarity_classes(with_clashes(documents(spark, rows))), alone + linked)
 
 
 def test_one_row_of_each_class_stays(spark):
     rows = [*odd_rows(500), (8, prose(500, 4) + " more"), (9, prose(90, 9))]
     kept = drop_near_duplicates(with_clashes(documents(spark, rows)))
-    assert_rows(without_clashes(kept), set(odd_rows(500)))
+    assert_rows(without_clashes(kept), {row for row in odd_rows(500) if row[0] not in (1, 2, 3)})
 
 
 @pytest.mark.parametrize("target", [0.5, 0.9, 0.99])

@@ -63,10 +63,11 @@ def test_every_stage_takes_odd_rows(spark, name, stage):
     rows = [*odd_rows(5000), *((n, f"Mary Doe\n{prose(60, 1)}") for n in (10, 11, 12))]
     docs = with_clashes(documents(spark, rows)).selectExpr("*", "bigint(length(text)) AS n_chars")
     result = stored(stage(spark, docs.coalesce(2), "unused"), name)
+    n_kept = {"quality_rules": 8, "near_duplicates": 9}
     if stage is corpus_pipeline.pack:
         assert result.where("piece = 0").count() == len(rows)
     else:
-        assert result.dtypes == docs.dtypes and result.count() >= 8
+        assert result.dtypes == docs.dtypes and result.count() == n_kept.get(name, len(rows))
         assert result.where("NOT n_chars <=> length(text)").isEmpty()
 
 
