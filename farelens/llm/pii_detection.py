@@ -42,7 +42,9 @@ _NUMBERS = {
     "ssn": r"\d{3}-\d\d-\d{4}",
     "ip": rf"{_OCTET}(?:\.{_OCTET}){{3}}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-    r"|\+\d(?:\)?[ .-]?\(?\d){7,14}",
+    r"|\+\d(?:\)?[ .-]?\(?\d){7,14}"
+    # A local number, unless both parts are round, as in a range.
+    r"|(?!\d\d0-\d{3}0)[2-9]\d\d-\d{4}",
 }
 _EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.){1,16}\p{L}{2,}"
 _CREDENTIAL = (

@@ -21,7 +21,7 @@ from tests.support import assert_rows, frame, rows_of
 
 TEXTS = {
     "email": "Jo.Doe7@mail.example.org|jo.doe7@mail.example.org|jodoe7@mail.example.org",
-    "phone": "+1 (415) 555-0134|415.555.0134|+14155550134|+49 30 1234567",
+    "phone": "+1 (415) 555-0134|415.555.0134|+14155550134|+49 30 1234567|555-0199",
     "card": "4111 1111 1111 1111|4111111111111111|3782-822463-10005",
     "iban": "DE89 3704 0044 0532 0130 00|DE89370400440532013000|GB82WEST12345698765432",
     "ip": "192.0.2.14|192.0.2.15",
@@ -31,7 +31,7 @@ TEXTS = {
     "elsewhere": "Mrs. Quenneville|jo.doe7@mail.example.org",
     "cyrillic": "Ольга Петрова|Иван Сидоров|иван@пример.рф",
     "greek": "Ελένη Παπαδάκου",
-    "clean": "Version 1.2.3.4.5 of May 2019-03-10, 3.1415926535897932 or 300.1.1.1; Mary had Fenn.",
+    "clean": "1.2.3.4.5 of May 2019-03-10, 3.1415926535897932, 800-1200, 300.1.1.1; Mary had Fenn.",
 }
 
 
