@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelens.functions.csv_text import is_well_quoted, parse_whole
 from farelens.functions.values import quoted
-from farelens.operators.running import running_totals
 from farelens.session import run_together
 
 # RFC 4180 quoting, with outer spaces kept. Null is an empty field and empty text is "".
@@ -92,13 +91,14 @@ def check_lines(spark: SparkSession, path: str, multiline: bool) -> None:
     suspects = lines.where(text.contains(quote) | text.rlike(_WHITE_LINE))
     if multiline:
         # A line starts inside a value if an odd number of quotes precedes it in its file.
-        place = F.struct("block", F.monotonically_increasing_id())
-        counted = suspects.withColumns({"place": place, "quotes": F.regexp_count(text, quote)})
-        suspects = running_totals(counted, ["file_path"], "place", ["quotes"])
-        continued = F.when(F.expr("(quotes_through - quotes) % 2 = 1"), quote)
-        goes_on = F.when(F.expr("quotes_through % 2 = 1 AND quotes_through < quotes_total"), quote)
+        suspects = suspects.withColumn("place", F.monotonically_increasing_id())
+        quotes, file = F.regexp_count(text, quote), Window.partitionBy("file_path")
+        so_far = F.sum(quotes).over(file.orderBy("block", "place"))
+        continued = F.when((so_far - quotes) % 2 == 1, quote)
+        goes_on = F.when((so_far % 2 == 1) & (so_far < F.sum(quotes).over(file)), quote)
         text = F.concat_ws("", continued, text, goes_on)
-    damaged = suspects.where(~is_well_quoted(text) | text.rlike(_WHITE_LINE))
+    is_sound = is_well_quoted(text) & ~text.rlike(_WHITE_LINE)
+    damaged = suspects.withColumn("is_sound", is_sound).where("NOT is_sound")
     n, example = damaged.selectExpr("count(*)", "min((file_path, left(line_text, 80)))").first()
     if n:
         raise DamagedLineError(f"{n} damaged lines, such as {example[1]!r} in {example[0]}")

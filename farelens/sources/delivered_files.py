@@ -47,7 +47,8 @@ def read_delivered_files(
 
     slots = {f"_column_{position}": name for position, name in enumerate(names)}
     wanted = {slot: [name] for slot, name in slots.items()}
-    values = [parse_field(F.col(s), types.get(name, "string")).alias(s) for s, name in slots.items()]
+    kinds = {slot: types.get(name, "string") for slot, name in slots.items()}
+    values = [parse_field(F.col(slot), kind).alias(slot) for slot, kind in kinds.items()]
     classified = raw_lines.classify_lines(lines, wanted, ["file_path"])
     parsed = stored(raw_lines.with_values(classified, ["file_path", *ORIGIN], values), "records")
     return DeliveredFiles(
