@@ -74,7 +74,7 @@ def test_a_fleet_study_needs_only_the_six_study_columns(spark, tmp_path, fleet):
     riders, miles = draw.integers(1, 7, 400), draw.uniform(1, 9, 400).round(2)
     totals, types = (3 * miles + riders).round(2), 1 + (draw.random(400) < miles / 10)
     header = "passenger_count,trip_distance,fare_amount,tip_amount,total_amount,payment_type"
-    trips = [f"{n},{x},5,1,{t},{k}" for n, x, t, k in zip(riders, miles, totals, types, strict=True)]
+    trips = map("{},{},5,1,{},{}".format, riders, miles, totals, types)
     path = write(tmp_path / "trips.csv", [header, *trips, "1,NA,5,1,9,1", "1,2"])
     main(["study", fleet, path, "--output", f"{tmp_path}/out", "--seed", "5", "--share", "0.6"])
 
@@ -84,7 +84,8 @@ def test_a_fleet_study_needs_only_the_six_study_columns(spark, tmp_path, fleet):
     assert len(found) == 17 and counts == [401, 1, trains.sum(), 400 - trains.sum()]
     line = plain_logistic(np.c_[np.ones(400), totals][trains], types[trains] == 2)
     assert found["payment", "slope"] == pytest.approx(line[1])
-    assert found["total", "slope"] == pytest.approx(np.polyfit(riders[trains], totals[trains], 1)[0])
+    slope, _ = np.polyfit(riders[trains], totals[trains], 1)
+    assert found["total", "slope"] == pytest.approx(slope)
     assert len(list((tmp_path / "out/reports").iterdir())) == 11
 
 
@@ -103,10 +104,12 @@ def test_a_new_vintage_is_published_by_its_description_and_replaced_in_place(spa
 
     files = (tmp_path / "out/predictions").rglob("*.csv")
     rows = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
-    found = [(row["vintage"], row["ID"], round(float(row["tip_amount"] or -1), 6)) for row in rows]
-    assert sorted(found) == [("2013", "", 4), ("2013", "1", 10), ("2013", "1", 10), ("2013", "7", -1)]
-    assert_rows(stored(spark, tmp_path / "out/reports/incomplete_files"), [("c", "passenger_count")])
-    assert stored(spark, tmp_path / "out/reports/quarantine").first().line_no == 13
+    found = [(row["ID"], row["tip_amount"] and round(float(row["tip_amount"]), 6)) for row in rows]
+    assert sorted(found) == [("", 4), ("1", 10), ("1", 10), ("7", "")]
+    assert {row["vintage"] for row in rows} == {"2013"}
+    reports = tmp_path / "out/reports"
+    assert_rows(stored(spark, reports / "incomplete_files"), [("c", "passenger_count")])
+    assert stored(spark, reports / "quarantine").first().line_no == 13
 
 
 def test_payment_types_are_published_under_the_callers_name(spark, tmp_path):

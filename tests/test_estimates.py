@@ -145,7 +145,7 @@ def test_the_tip_diagnostics_match_numpy(spark, folder):
             residuals, r_squared = fit(design, tips)
             noise = math.sqrt(residuals @ residuals / (n - 3))
             spread = n * fit(design, residuals**2)[1]
-            figures = map(float, [r_squared, noise, *np.percentile(residuals, [25, 50, 75]), spread])
+            figures = [r_squared, noise, *np.percentile(residuals, [25, 50, 75]), spread]
         expected.append((vintage, n, *figures))
     assert_rows(tip_models.tip_model_diagnostics(spark, folder), expected)
 

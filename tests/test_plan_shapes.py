@@ -3,8 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from farelens.catalog import REPORTS
+from farelens.operators import newton
+from farelens.plans import studies
+from farelens.plans.raw_files import LINES, RawTrips
+from farelens.session import session_setting
+from farelens.sources.tables import CsvDelivery, read_table
 from tests.support import plan_of
 
 
@@ -51,3 +57,48 @@ def test_quartile_windows_never_span_a_whole_group(spark, awkward_dir):
     text = plan(spark, awkward_dir, "zone_total_quartiles")
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", text)
     assert windows and all("_range" in window for window in windows)
+
+
+def test_splitting_rides_takes_one_scan(spark, awkward_dir):
+    assert operators(plan(spark, awkward_dir, "for_hire_split")).count("Scan") == 1
+
+
+def test_current_tips_are_a_plain_join_that_null_ids_go_around(spark, awkward_dir):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        text = plan(spark, awkward_dir, "current_tip_per_row")
+    assert operators(text).count("SortMergeJoin") == 1
+    assert text.count("IsNotNull(id)") == 2 and text.count("IsNull(id)") == 1
+
+
+def test_records_and_quarantine_share_one_classification(spark, awkward_dir):
+    raw = RawTrips(read_table(spark, awkward_dir, LINES))
+    for rows in (raw.records(), raw.malformed()):
+        assert set(operators(plan_of(rows))) <= {"Scan", "ColumnarToRow", "Filter", "Project"}
+
+
+def test_a_study_parses_its_files_once(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    (tmp_path / "for_hire_rides").mkdir()
+    (tmp_path / "for_hire_rides/a.csv").write_text("hvfhs_license_num,SR_Flag\nHV0004,1\n")
+    mix = studies.for_hire_study(CsvDelivery(spark, str(tmp_path)), f"{tmp_path}/reports")
+    assert len(plans) == 2 and sum("Scan csv" in text for text in [*plans, plan_of(mix)]) == 1
+
+
+def test_each_block_of_groups_reads_only_its_own_cells(spark, awkward_dir, monkeypatch):
+    blocks, fit_block = [], newton._fit_block
+
+    def note_and_fit(cells, *arguments):
+        blocks.append(cells)
+        return fit_block(cells, *arguments)
+
+    monkeypatch.setattr(newton, "_fit_block", note_and_fit)
+    with session_setting(spark, newton.GROUPS_SETTING, 1):
+        REPORTS["fleet_payment_models"](spark, awkward_dir)
+    assert len(blocks) == 4
+    assert all(re.search("PartitionFilters: .*block_", plan_of(cells)) for cells in blocks)
