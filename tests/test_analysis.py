@@ -45,16 +45,18 @@ def write_file(path, header, rows):
 @pytest.fixture(scope="module")
 def delivery(spark, awkward_dir, tmp_path_factory):
     """The awkward tables as CSV files, with odd years spelled and ordered differently."""
-    folder = tmp_path_factory.mktemp("delivery")
+    folder, multiline = tmp_path_factory.mktemp("delivery"), set()
     for table in (table for job in analysis.JOBS for table in job.needs):
         rows = pq.read_table(f"{awkward_dir}/{table}.parquet").to_pylist()
+        if any("\n" in str(value) for row in rows for value in row.values()):
+            multiline.add(table)
         for vintage in {row.get("vintage", 0) for row in rows}:
             names = sorted(set(rows[0]) - {"vintage"}, reverse=vintage % 2)
             header = [f" {name.title()}" if vintage % 2 else name for name in names]
             path = folder / table / (f"vintage={vintage}" if vintage else "") / "trips.csv"
             own = (row for row in rows if row.get("vintage", 0) == vintage)
             write_file(path, header, [[row[name] for name in names] for row in own])
-    return CsvDelivery(spark, str(folder), multiline=["for_hire_rides"])
+    return CsvDelivery(spark, str(folder), multiline)
 
 
 @pytest.fixture(scope="module")
