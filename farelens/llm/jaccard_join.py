@@ -139,7 +139,7 @@ def _neighbourhoods(nodes: DataFrame, block_nodes: int) -> DataFrame:
 
 def _tiles(texts: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Send each text to the tiles in which its block meets a block of the same neighbourhood."""
-    members = texts.join(neighbourhoods, "row_key").dropDuplicates(["node"])
+    members = texts.join(neighbourhoods.hint("shuffle_hash"), "row_key").dropDuplicates(["node"])
     placed = members.select("node", "copies", "text", F.inline("places")).select(
         "*",
         F.pmod(F.xxhash64("node"), F.col("n_blocks")).alias("block"),
