@@ -147,7 +147,8 @@ def _tiles(texts: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     )
     tile = F.array("leader", F.least("block", "other"), F.greatest("block", "other"))
     rows = placed.select(tile.alias("tile"), "block", "node", "copies", "trees", "text")
-    return rows.repartition("tile").sortWithinPartitions("tile", "node")
+    # Tiles differ much in size, and ranges, unlike hashes, give each task about as many rows.
+    return rows.repartitionByRange("tile").sortWithinPartitions("tile", "node")
 
 
 def _link(tiles: DataFrame, forest: Forest) -> DataFrame:
