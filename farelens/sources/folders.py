@@ -58,5 +58,9 @@ class Folder:
         if self.has(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
             raise FileExistsError(f"{self.path}/{new_name}")
 
+    def remove(self) -> None:
+        """Remove the folder with all that it holds. This is only for folders made in this run."""
+        self._files.delete(self._root, True)
+
     def _child(self, name: str):
         return self._path_class(self._root, name)

@@ -5,14 +5,19 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelens.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _setup = threading.RLock()
+_temporary: ContextVar[list[str]] = ContextVar("temporary_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,5 +66,19 @@ def stored(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Dat
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
+    _temporary.get([]).append(path)
     rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of a ``with`` block the tables that this thread ``stored`` inside it."""
+    made: list[str] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for path in made:
+            Folder(spark, path).remove()

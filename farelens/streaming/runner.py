@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from farelens.session import session_setting
 from farelens.sources.stored_table import StoredTable
 from farelens.sources.tables import schema_of
+from farelens.sources.workspace import temporary_tables
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -61,7 +62,12 @@ class StreamRunner:
 
     def for_each_batch(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Pass each batch of rows to ``handle``. After a stop the last batch may come again."""
-        return self._writer(stream).foreachBatch(handle).start()
+
+        def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+            with temporary_tables(self.spark):
+                handle(batch, batch_id)
+
+        return self._writer(stream).foreachBatch(handle_and_tidy_up).start()
 
     def for_each_update(self, aggregate: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Pass the rows of a running aggregate that each batch changed to ``handle``."""

@@ -5,6 +5,7 @@ from datetime import datetime
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import example, given, settings
@@ -228,6 +229,18 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table, combine,
     assert idle in table.folders()
 
 
+def test_only_the_tables_stored_inside_a_block_are_temporary(spark):
+    def folder_of_new_table():
+        [file] = workspace.stored(spark.range(1, numPartitions=1), "numbers").inputFiles()
+        return Path(urlparse(file).path).parent
+
+    before = folder_of_new_table()
+    with workspace.temporary_tables(spark):
+        inside = folder_of_new_table()
+        assert inside.exists()
+    assert before.exists() and not inside.exists() and folder_of_new_table().exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
