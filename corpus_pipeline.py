@@ -1,47 +1,55 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, what the stage before it kept, and the folder of the input tables.
-All but the last return the columns of the documents. Null or empty texts leave in the first
-stage and repeated rows in the third, but every stage also accepts them, as it does null ids,
-further columns and an empty table.
+All but the last return the columns that they were given, whatever their names. Every stage takes
+null ids and texts of any length, and gives no rows for no rows.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm.jaccard_join import drop_near_duplicates
 from farelens.llm.line_dedup import drop_shared_lines
-from farelens.llm.packing import place_pieces
+from farelens.llm.packing import assemble_sequences, place_pieces
 from farelens.llm.pii import replace_personal_data
 from farelens.llm.quality import keep_good_documents
 from farelens.llm.queries import read_documents, training_pieces
-from farelens.sources.workspace import stored
+from farelens.session import submitted_session
+from farelens.sources.workspace import new_folder, temporary_tables
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop what the quality rules reject, null and empty texts too. Good repeats all stay."""
     return keep_good_documents(docs)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each line that many documents share in only one of them."""
+    """Keep each widely shared line only under the largest id. All rows stay, null texts as null."""
     return _recounted(drop_shared_lines(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep one row, with the least id, of each group of exact and near copies.
+
+    Repeated rows are copies, and so are all null and empty texts.
+    """
     return drop_near_duplicates(docs)
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data."""
+    """Put surrogates in place of personal data. All rows stay, null texts as null."""
     return _recounted(replace_personal_data(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return the documents' pieces, each with its token ids, its sequence and its offset there."""
+    """Return the documents' pieces, each with its token ids, its sequence and its offset there.
+
+    Every row is packed, repeats too. A null or empty text is one end token.
+    """
     placed = place_pieces(training_pieces(docs))
     return placed.select(*placed.drop("ids").columns, "ids")
 
@@ -59,7 +67,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``, writing each result to the shared folder."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        path = new_folder(spark, name)
+        with temporary_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
@@ -68,3 +79,16 @@ def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def main() -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    arguments = parser.parse_args()
+    assemble_sequences(run(submitted_session(), arguments.tables)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
