@@ -14,7 +14,7 @@ from farelens.llm.pii import replace_personal_data
 from farelens.llm.quality import assess_quality
 from farelens.llm.randomness import labelled_samples, train_randomness_model
 from farelens.llm.secret_scan import RANDOM, find_secrets
-from farelens.llm.sentence_pieces import decode_texts, encode_texts
+from farelens.llm.sentence_pieces import encode_and_verify
 from farelens.llm.token_batches import tokenizer_file
 from farelens.llm.top_k import quantize, top_inner_products
 from farelens.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
@@ -59,14 +59,9 @@ def sentence_piece_ids(
 ) -> DataFrame:
     """Encode every document, and tell whether decoding its ids gives the text back."""
     path = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    original = F.sha2(whole_text(), 256).alias("original")
-    docs = read_documents(spark, data_dir).select("doc_id", "text", original)
-    return decode_texts(encode_texts(docs, path), path).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_ids"),
-        (F.sha2("text", 256) == F.col("original")).alias("round_trip"),
-    )
+    encoded = encode_and_verify(read_documents(spark, data_dir).select("doc_id", "text"), path)
+    n_ids = F.size("encoding.ids").cast("long").alias("n_ids")
+    return encoded.select("doc_id", "encoding.ids", n_ids, "encoding.round_trip")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

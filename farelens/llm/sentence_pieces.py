@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
 from itertools import chain, pairwise
 
@@ -44,12 +45,32 @@ def decode_texts(encoded: DataFrame, model_path: str) -> DataFrame:
     decoder = once_per_worker(encoded.sparkSession, model_path, _decoder)
 
     def decode(ids: pa.ListArray) -> Iterator[pa.Array]:
-        for start in range(0, len(ids), _ROWS_DECODED_AT_ONCE):
-            yield decoder()(ids.slice(start, _ROWS_DECODED_AT_ONCE))
+        return decoder()(ids)
 
     return map_column(encoded, "ids", "text", "string", decode, keep_source=True)
 
 
+def encode_and_verify(docs: DataFrame, model_path: str) -> DataFrame:
+    """Like ``encode_texts``, but give the struct ``encoding``, of ``ids`` and ``round_trip``.
+
+    The latter tells whether decoding the ids gives the text back exactly. Both steps share one
+    Python worker, so the ids cross over to Spark only once.
+    """
+    coders = once_per_worker(
+        docs.sparkSession, model_path, lambda content: (_encoder(content), _decoder(content))
+    )
+
+    def verify(texts: pa.Array) -> Iterator[pa.Array]:
+        encode, decode = coders()
+        for some in text_slices(texts):
+            ids = encode(texts[some])
+            is_same = pc.equal(pa.concat_arrays(list(decode(ids))), texts[some])
+            yield pc.make_struct(ids, is_same, field_names=["ids", "round_trip"])
+
+    encoding = "struct<ids: array<int>, round_trip: boolean>"
+    return map_column(docs.withColumn("text", whole_text()), "text", "encoding", encoding, verify)
+
+
 def _encoder(content: bytes) -> Callable[[pa.Array], pa.ListArray]:
     """Where no piece holds two neighbouring bytes, all paths meet, whatever the context.
 
@@ -62,11 +83,11 @@ def _encoder(content: bytes) -> Callable[[pa.Array], pa.ListArray]:
         is_cut[pair] = False
 
     def search(segments: list[str]) -> pa.ListArray:
-        ids, ends = [], [0]
+        ids, ends = array("i"), array("i", [0])
         for segment in segments:
             ids.extend(model.encode(segment))
             ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+        return pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
 
     encode_segments = SegmentEncoder(search)
 
@@ -97,7 +118,7 @@ def _merge_unknowns(ids: pa.ListArray, unknown: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds, np.delete(values, repeats))
 
 
-def _decoder(content: bytes) -> Callable[[pa.ListArray], pa.Array]:
+def _decoder(content: bytes) -> Callable[[pa.ListArray], Iterator[pa.Array]]:
     processor = SentencePieceProcessor(model_proto=content)
 
     def spelling(number: int, piece: str) -> bytes:
@@ -112,7 +133,7 @@ def _decoder(content: bytes) -> Callable[[pa.ListArray], pa.Array]:
     unknown = pa.scalar(processor.unk_id(), pa.int32())
     added_prefix = SPACE if processor.normalize("a").startswith(SPACE) else ""
 
-    def decode(ids: pa.ListArray) -> pa.Array:
+    def decode_some(ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten()
         in_range = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(spellings)))
         parts = spellings.take(pc.if_else(in_range, flat, unknown)).fill_null(b"")
@@ -121,4 +142,8 @@ def _decoder(content: bytes) -> Callable[[pa.ListArray], pa.Array]:
         texts = (text.decode(errors="replace").removeprefix(added_prefix) for text in joined)
         return pa.array([text.replace(SPACE, " ") for text in texts], pa.string())
 
+    def decode(ids: pa.ListArray) -> Iterator[pa.Array]:
+        for start in range(0, len(ids), _ROWS_DECODED_AT_ONCE):
+            yield decode_some(ids.slice(start, _ROWS_DECODED_AT_ONCE))
+
     return decode

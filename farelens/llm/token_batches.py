@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Callable
 from itertools import pairwise
@@ -45,9 +46,10 @@ def once_per_worker[T](
 
 
 def text_slices(texts: pa.Array) -> list[slice]:
-    """Cut a batch between rows into slices with a few megabytes of text each."""
+    """Cut a batch between rows into even slices with a few megabytes of text each."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // _SLICE_BYTES, prepend=-1))
+    total = ends.max(initial=0) + 1
+    starts = np.flatnonzero(np.diff(ends * math.ceil(total / _SLICE_BYTES) // total, prepend=-1))
     return [slice(*bounds) for bounds in pairwise([*starts.tolist(), len(texts)])]
 
 
