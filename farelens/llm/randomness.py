@@ -65,7 +65,10 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     for is_random, (before, after), n in transitions.groupBy("label", "pair").count().collect():
         counts[is_random, ALPHABET.index(before), ALPHABET.index(after)] += n
     ordinary, random = np.log2(counts / counts.sum(axis=2, keepdims=True))
-    return RandomnessModel(random - ordinary)
+    ratios = random - ordinary
+    # Texts repeat a character for rules and placeholders, so a repeat never speaks for a secret.
+    np.fill_diagonal(ratios, np.minimum(ratios.diagonal(), 0))
+    return RandomnessModel(ratios)
 
 
 def labelled_samples(docs: DataFrame, sample_size: int = 2000, seed: int = 0) -> DataFrame:
@@ -73,8 +76,7 @@ def labelled_samples(docs: DataFrame, sample_size: int = 2000, seed: int = 0) ->
 
     Random strings are hash digests in the usual encodings. Identifiers are words joined in the
     usual styles: programming words, and words of about ``sample_size`` documents drawn by hash,
-    so that long words of the corpus's own languages count as ordinary. So do runs of one
-    character, which texts use as rules and placeholders.
+    so that long words of the corpus's own languages count as ordinary.
     """
     numbers = docs.sparkSession.range(sample_size, numPartitions=4)
     draws = [F.xxhash64(F.lit(seed), "id", F.lit(n)) for n in range(_WORDS_PER_IDENTIFIER)]
@@ -83,9 +85,7 @@ def labelled_samples(docs: DataFrame, sample_size: int = 2000, seed: int = 0) ->
     phrases = numbers.select(F.concat_ws(" ", *picks).alias("phrase"))
     phrases = phrases.union(_phrases_of(docs, sample_size, seed))
 
-    character = F.substring(F.lit(ALPHABET), (F.col("id") % len(ALPHABET)).cast("int") + 1, 1)
-    identifiers = phrases.select(F.explode(_identifier_styles(F.col("phrase"))))
-    ordinary = identifiers.union(numbers.select(F.repeat(character, 24))).select("*", F.lit(False))
+    ordinary = phrases.select(F.explode(_identifier_styles(F.col("phrase"))), F.lit(False))
     digest = F.sha2(F.concat_ws(":", F.lit(str(seed)), F.col("id").cast("string")), 384)
     random = numbers.select(F.explode(_encodings(digest)), F.lit(True))
     return ordinary.union(random).toDF("sample", "is_random")
