@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from farelens.llm.documents import row_key, with_findings, with_text
 from farelens.llm.pii_detection import entity, mention_pattern, mentions, name_words
-from farelens.llm.surrogates import assign_surrogates, styled_like
-from farelens.operators.lookup import Lookup
+from farelens.llm.surrogates import add_surrogates, styled_like
 from farelens.sources.workspace import stored
 
 KEY_SETTING = "spark.farelens.surrogateSecret"
@@ -39,11 +38,11 @@ def replace_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
     resolved = places.select("*", F.inline(F.array(entity(F.col("mention")))))
     entities = stored(resolved.select("kind", "value").distinct(), "entities")
     key = key or docs.sparkSession.conf.get(KEY_SETTING, None) or _key_from(entities)
-    surrogates = Lookup(assign_surrogates(entities, key), ["kind", "value"])
+    replaced = add_surrogates(resolved, entities, key)
 
     styled = styled_like(*map(F.col, ["mention", "kind", "value", "surrogate"]))
     in_order = F.sort_array(F.collect_list(F.struct("place", styled.alias("text"))))
-    edits = surrogates.attach(resolved).groupBy("row_key").agg(in_order["text"].alias("inserts"))
+    edits = replaced.groupBy("row_key").agg(in_order["text"].alias("inserts"))
     findings = affected.select("row_key", "names").join(edits, "row_key")
 
     text = F.col("doc.text")

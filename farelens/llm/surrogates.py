@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from farelens.llm.documents import let
 from farelens.llm.pii_detection import GIVEN_NAMES, GROUPED_KINDS
+from farelens.operators.lookup import Lookup
+from farelens.operators.reshape import stack
 from farelens.sources.workspace import stored
 
 # A character is replaced by one from the alphabet of the first class that it belongs to.
@@ -32,27 +34,20 @@ ATTEMPTS_PER_LENGTH = 4
 MAX_ATTEMPTS = 64
 
 
-def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """Add a ``surrogate`` to each distinct ``kind`` and ``value``; no two get the same.
+def add_surrogates(mentions: DataFrame, entities: DataFrame, key: str) -> DataFrame:
+    """Give rows with a ``kind`` and a ``value`` their ``surrogate``; no two entities share one.
 
-    Given names trade places within their script and gender. Any other surrogate is drawn from the
-    key and the value, and drawn again while it equals a real value or another surrogate. Where a
-    format is crowded, as short names are, the draws grow longer. Raises ``RuntimeError`` rather
-    than merging entities if a format of fixed length has no room left.
+    ``entities`` lists the distinct ones. Given names trade places within their script and gender.
+    Any other surrogate is drawn from the key and the value, and drawn again while it equals a real
+    value or another surrogate. Where a format is crowded, as short names are, the draws grow
+    longer. Raises ``RuntimeError`` rather than merging entities if a format has no room left.
+
+    Nearly all first draws stand, and each row computes its own. Only the others are looked up.
     """
     is_given = F.col("kind") == "given_name"
-    assigned = entities.where(is_given).withColumn("surrogate", _traded_given_name(key))
-    real = entities.select("kind", F.col("value").alias("surrogate"))
-    waiting = entities.where(~is_given)
-    for attempt in range(MAX_ATTEMPTS):
-        drawn = waiting.select("kind", "value", _draw_surrogate(key, attempt).alias("surrogate"))
-        taken = real.unionByName(assigned.drop("value"))
-        claims = stored(_settle_claims(stored(drawn, "draws"), taken), "claims")
-        assigned = assigned.unionByName(claims.where("granted").drop("granted"))
-        waiting = claims.where("NOT granted")
-        if waiting.isEmpty():
-            return assigned
-    raise RuntimeError(f"No free surrogate is left for entities of kind {waiting.first().kind}.")
+    first = F.when(is_given, _traded_given_name(key)).otherwise(_draw_surrogate(key, 0))
+    redrawn = Lookup(_redrawn(entities.where(~is_given), key), ["kind", "value"])
+    return redrawn.attach(mentions).withColumn("surrogate", F.coalesce("surrogate", first))
 
 
 def styled_like(mention: Column, kind: Column, value: Column, surrogate: Column) -> Column:
@@ -74,6 +69,21 @@ def styled_like(mention: Column, kind: Column, value: Column, surrogate: Column)
     return F.array_join(cased, "")
 
 
+def _redrawn(entities: DataFrame, key: str) -> DataFrame:
+    """Return the entities whose first draw collides, each with the later draw that it gets."""
+    real = entities.select("kind", F.col("value").alias("surrogate"))
+    waiting, granted = entities, []
+    for attempt in range(MAX_ATTEMPTS):
+        drawn = waiting.select("kind", "value", _draw_surrogate(key, attempt).alias("surrogate"))
+        taken = stack([real, *granted]).select("kind", "surrogate")
+        claims = stored(_settle_claims(stored(drawn, "draws"), taken), "claims")
+        granted.append(claims.where("granted").drop("granted"))
+        waiting = claims.where("NOT granted").drop("granted")
+        if waiting.isEmpty():
+            return stack([waiting, *granted[1:]])
+    raise RuntimeError(f"No free surrogate is left for entities of kind {waiting.first().kind}.")
+
+
 def _settle_claims(drawn: DataFrame, taken: DataFrame) -> DataFrame:
     """Grant each free surrogate to the least value that drew it."""
     same = ["kind", "surrogate"]

@@ -109,7 +109,7 @@ def test_a_format_without_room_fails_instead_of_merging_entities(spark, monkeypa
     monkeypatch.setattr(surrogates, "MAX_ATTEMPTS", 2)
     entities = frame(spark, "kind string, value string", [("ssn", str(n)) for n in range(10)])
     with pytest.raises(RuntimeError, match="ssn"):
-        surrogates.assign_surrogates(entities, "made-up key")
+        surrogates.add_surrogates(entities, entities, "made-up key")
 
 
 def test_the_key_decides_the_surrogates(spark, new):
