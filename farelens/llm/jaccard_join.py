@@ -7,6 +7,9 @@
    once instead of once per tree. Large neighbourhoods are cut into tiles of bounded size.
 4. A tile climbs its part of the tries and verifies the pairs that meet there first. It returns
    link counts and a spanning forest, never the pairs.
+
+Counting links takes every tile. Removing duplicates takes only the classes, so it skips the tiles
+whose nodes are already known to be connected.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -29,6 +32,8 @@ from farelens.sources.workspace import stored
 BLOCK_NODES = 512
 BLOCK_SHINGLES = 1_000_000
 
+_SCOUTING_DEALS = 2
+_ALL_TREES = -1
 _LINKS = pa.schema({"node": pa.int64(), "anchor": pa.int64(), "n_links": pa.int64()})
 
 
@@ -45,48 +50,78 @@ def similarity_classes(
     Words are separated by ASCII white space and compared as written. A text with too few words
     for a shingle is one shingle. Null and wordless texts have none, and are copies of each other.
     """
-    sketches, classes = _classify(docs, forest, block_nodes)
+    texts = docs.select(row_key(), _text_bytes("text"))
+    sketches = stored(_sketch(texts, forest), "sketches")
+    nodes = _nodes(sketches)
+    seats = stored(_per_node(_seat_fully(_members(nodes, block_nodes))), "seats")
+    seated = texts.join(seats.hint("shuffle_hash"), "row_key").dropDuplicates(["node"])
+    links = stored(_link(_tiles(seated), forest), "links")
+
+    counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    named = _name_classes(component_roots(links.select("node", "anchor")), nodes)
+    classes = nodes.join(named.drop("row_key").join(counts, "node"), "node", "left").select(
+        "digest",
+        F.coalesce("first_of_class", "row_key")["doc_id"].alias("class_id"),
+        (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
+    )
     return sketches.join(stored(classes, "classes"), "digest").select(
-        "row_key.doc_id", F.col("first_of_class.doc_id").alias("class_id"), "n_links"
+        "row_key.doc_id", "class_id", "n_links"
     )
 
 
 def drop_near_duplicates(
     docs: DataFrame, forest: Forest = Forest(), block_nodes: int = BLOCK_NODES
 ) -> DataFrame:
-    """Keep one row, unchanged, of each class of ``similarity_classes``: one with its least id."""
-    _, classes = _classify(docs, forest, block_nodes)
-    firsts = classes.where("first_copy = first_of_class").selectExpr("first_copy AS row_key")
-    return with_findings(docs, firsts).dropDuplicates(["row_key"]).select("doc.*")
+    """Keep one row, unchanged, of each class of ``similarity_classes``: one with its least id.
 
+    A crowded neighbourhood is first scouted, which connects a group of near copies with work in
+    proportion to its size. Only the nodes left outside its largest class then meet all the others,
+    so no link between two classes is lost.
+    """
+    nodes = _nodes(_sketch(docs.select(row_key(), _text_bytes("text")), forest))
+    members = _members(nodes, block_nodes)
+    is_crowded = F.col("n_blocks") > _SCOUTING_DEALS
+    crowds = members.where(is_crowded)
+    seats = _per_node(_seat_fully(members.where(~is_crowded)).union(_seat_scouts(crowds)))
 
-def _classify(docs: DataFrame, forest: Forest, block_nodes: int) -> tuple[DataFrame, DataFrame]:
-    """Return the sketch of every row, and the class of every distinct set of shingles."""
-    texts = docs.select(row_key(), whole_text().cast("binary").alias("text"))
-    sketches = stored(_sketch(texts, forest), "sketches")
+    every_node = nodes.select("row_key").join(seats, "row_key", "left")
+    distinct = stored(with_findings(docs, every_node).dropDuplicates(["row_key"]), "distinct")
+    in_company = distinct.where("node IS NOT NULL")
+    seated = in_company.select("node", "copies", "seats", _text_bytes("doc.text"))
+    roots = component_roots(_link(_tiles(seated), forest).drop("n_links"))
+
+    late_seats = stored(_per_node(_seat_outsiders(crowds, roots, block_nodes)), "seats")
+    if not late_seats.isEmpty():
+        scouts = seated.where(F.array_contains("seats.trees", _ALL_TREES)).select("node", "text")
+        late = _link(_tiles(scouts.join(late_seats.hint("shuffle_hash"), "node")), forest)
+        roots = component_roots(roots.union(late.drop("n_links")))
+
+    dropped = _name_classes(roots, nodes).where("row_key != first_of_class").select("node")
+    firsts = in_company.join(dropped.hint("shuffle_hash"), "node", "left_anti")
+    return distinct.where("node IS NULL").select("doc.*").union(firsts.select("doc.*"))
+
+
+def _text_bytes(column: str) -> Column:
+    return whole_text(column).cast("binary").alias("text")
+
+
+def _nodes(sketches: DataFrame) -> DataFrame:
+    """Number the distinct sets of shingles, each with its ``copies`` and their least key."""
     distinct = sketches.groupBy("digest").agg(
         F.min("row_key").alias("row_key"),
         F.count("*").alias("copies"),
         F.first("size").alias("size"),
         F.first("subtrees").alias("subtrees"),
     )
-    nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    return stored(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    tiles = _tiles(texts, _neighbourhoods(nodes, block_nodes))
-    links = stored(_link(tiles, forest), "links")
-    roots = component_roots(links.select("node", "anchor"))
-    counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    linked = counts.join(roots, "node", "left").join(nodes.select("node", "row_key"), "node")
-    linked = stored(linked.withColumn("root", F.coalesce("root", "node")), "linked")
-    firsts = linked.groupBy("root").agg(F.min("row_key").alias("first_of_class"))
-    named = linked.drop("row_key").join(stored(firsts, "firsts"), "root")
 
-    return sketches, nodes.join(named, "node", "left").select(
-        "digest",
-        F.col("row_key").alias("first_copy"),
-        F.coalesce("first_of_class", "row_key").alias("first_of_class"),
-        (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
-    )
+def _name_classes(roots: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Give every linked ``node`` its ``row_key`` and the least one of its class."""
+    linked = roots.union(roots.select("root", "root").distinct())
+    linked = stored(linked.join(nodes.select("node", "row_key"), "node"), "linked")
+    firsts = linked.groupBy("root").agg(F.min("row_key").alias("first_of_class"))
+    return linked.join(stored(firsts, "firsts"), "root").drop("root")
 
 
 def _sketch(texts: DataFrame, forest: Forest) -> DataFrame:
@@ -114,8 +149,8 @@ def _sketch(texts: DataFrame, forest: Forest) -> DataFrame:
     return texts.mapInArrow(sketch, schema)
 
 
-def _neighbourhoods(nodes: DataFrame, block_nodes: int) -> DataFrame:
-    """List, per node with company, each neighbourhood's ``leader``, ``trees`` and ``n_blocks``.
+def _members(nodes: DataFrame, block_nodes: int) -> DataFrame:
+    """Put each node with company beside each neighbourhood's ``leader``, ``trees``, ``n_blocks``.
 
     Aggregates are stored before they are joined back, which lets Spark split the hot keys.
     """
@@ -129,22 +164,72 @@ def _neighbourhoods(nodes: DataFrame, block_nodes: int) -> DataFrame:
         .join(nodes.select("node", "row_key", "copies", "size"), "node")
     )
     members = stored(members, "members")
+    cuts = members.groupBy("leader").agg(_n_blocks(F.col("size"), block_nodes).alias("n_blocks"))
+    return members.join(stored(cuts, "cuts"), "leader")
 
-    n_blocks = F.ceil(F.greatest(F.count("*") / block_nodes, F.sum("size") / BLOCK_SHINGLES))
-    cuts = members.groupBy("leader").agg(F.least(n_blocks, F.count("*")).alias("n_blocks"))
-    places = F.collect_list(F.struct("leader", "trees", "n_blocks")).alias("places")
-    placed = members.join(stored(cuts, "cuts"), "leader")
-    return stored(placed.groupBy("node", "row_key", "copies").agg(places), "neighbourhoods")
 
+def _n_blocks(size: Column, block_nodes: int) -> Column:
+    """Aggregate how many blocks hold the nodes whose size isn't null."""
+    needed = F.ceil(F.greatest(F.count(size) / block_nodes, F.sum(size) / BLOCK_SHINGLES))
+    return F.least(needed, F.count(size))
 
-def _tiles(texts: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
-    """Send each text to the tiles in which its block meets a block of the same neighbourhood."""
-    members = texts.join(neighbourhoods.hint("shuffle_hash"), "row_key").dropDuplicates(["node"])
-    placed = members.select("node", "copies", "text", F.inline("places")).select(
-        "*",
-        F.pmod(F.xxhash64("node"), F.col("n_blocks")).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other"),
+
+def _seat(members: DataFrame, block: Column, first: Column, last: Column) -> DataFrame:
+    """Give each member a ``seat`` in a block that meets the blocks from ``first`` to ``last``."""
+    meetings = block.alias("block"), first.alias("first"), last.alias("last")
+    seat = F.struct("leader", "trees", *meetings)
+    return members.select("node", "row_key", "copies", seat.alias("seat"))
+
+
+def _seat_fully(members: DataFrame) -> DataFrame:
+    """Let every block of a neighbourhood meet every block."""
+    n_blocks = F.col("n_blocks")
+    return _seat(members, F.pmod(F.xxhash64("node"), n_blocks), F.lit(0), n_blocks - 1)
+
+
+def _seat_scouts(members: DataFrame) -> DataFrame:
+    """Deal a neighbourhood several times into blocks that meet only themselves.
+
+    A block of one deal overlaps many of the next, so what is connected within blocks joins up.
+    """
+    deal, n_blocks = F.col("deal"), F.col("n_blocks")
+    dealt = members.withColumn("deal", F.explode(F.lit(list(range(_SCOUTING_DEALS)))))
+    block = deal * n_blocks + F.pmod(F.xxhash64("node", "leader", deal), n_blocks)
+    return _seat(dealt.withColumn("trees", F.lit(_ALL_TREES).cast("long")), block, block, block)
+
+
+def _seat_outsiders(members: DataFrame, roots: DataFrame, block_nodes: int) -> DataFrame:
+    """Let all nodes of a neighbourhood meet, but for pairs within its largest known class.
+
+    The outsiders' blocks come first. A neighbourhood without outsiders gets no seats.
+    """
+    classed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    classed = stored(classed, "classed")
+    sizes = classed.groupBy("leader", "root").count()
+    largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "root"))["root"].alias("core"))
+    marked = classed.join(stored(largest, "cores"), "leader")
+
+    is_outside, outer, inner = F.col("root") != F.col("core"), F.col("outer"), F.col("inner")
+    cuts = marked.groupBy("leader").agg(
+        _n_blocks(F.when(is_outside, F.col("size")), block_nodes).alias("outer"),
+        _n_blocks(F.when(~is_outside, F.col("size")), block_nodes).alias("inner"),
     )
+    draw = F.xxhash64("node")
+    block = F.when(is_outside, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
+    n_met = F.when(is_outside, outer + inner).otherwise(outer)
+    unsettled = marked.join(stored(cuts.where(outer > 0), "cuts"), "leader")
+    return _seat(unsettled, block, F.lit(0), n_met - 1)
+
+
+def _per_node(seats: DataFrame) -> DataFrame:
+    """Gather each node's ``seats``, of which it has at most one per tree and deal."""
+    return seats.groupBy("node", "row_key", "copies").agg(F.collect_list("seat").alias("seats"))
+
+
+def _tiles(seated: DataFrame) -> DataFrame:
+    """Send each text to the tiles in which its block meets a block of the same neighbourhood."""
+    placed = seated.select("node", "copies", "text", F.inline("seats"))
+    placed = placed.withColumn("other", F.explode(F.sequence("first", "last")))
     tile = F.array("leader", F.least("block", "other"), F.greatest("block", "other"))
     rows = placed.select(tile.alias("tile"), "block", "node", "copies", "trees", "text")
     # Tiles differ much in size, and ranges, unlike hashes, give each task about as many rows.

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from farelens.llm import queries
+from farelens.llm import jaccard_join, queries
 from farelens.llm.components import component_roots
 from farelens.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from farelens.llm.lsh_forest import Forest
@@ -74,6 +74,33 @@ def test_one_row_of_each_class_stays(spark):
     assert_rows(without_clashes(kept), {row for row in odd_rows(500) if row[0] not in (1, 2, 3)})
 
 
+def test_removal_finds_the_only_links_between_crowds(spark, as_if_large):
+    # Two crowds hang together by one chain, a third stays apart, and some texts only come close.
+    draw, words = random.Random(2), prose(200, 1).split()
+    texts = [[*words[at : at + 100], f"w{n}"] for at in (0, 30, 43) for n in range(60)]
+    texts += [words[at : at + 100] for at in (10, 20)]
+    texts += [[*words[:85], *prose(15, seed).split()] for seed in range(2, 12)]
+    texts += [[*words[:kept], *prose(100 - kept, 0).split()] for kept in (92, 88)]
+    rows = list(zip(draw.sample(range(999), len(texts)), map(" ".join, texts), strict=True))
+    firsts = {class_id for _, class_id, _ in brute_force(rows)}
+    kept = drop_near_duplicates(documents(spark, rows), block_nodes=4)
+    assert_rows(kept, [row for row in rows if row[0] in firsts])
+
+
+def test_removal_work_is_in_proportion_to_a_group_of_near_copies(spark, monkeypatch):
+    link, sent = jaccard_join._link, []
+
+    def counted(tiles, forest):
+        sent.append(tiles.count())
+        return link(tiles, forest)
+
+    monkeypatch.setattr(jaccard_join, "_link", counted)
+    rows = [(doc_id, f"{prose(100, 1)} w{doc_id}") for doc_id in range(1600)]
+    assert_rows(drop_near_duplicates(documents(spark, rows), block_nodes=16), rows[:1])
+    # If all blocks met, each text would travel to at least a hundred tiles.
+    assert sum(sent) < 12 * len(rows)
+
+
 @pytest.mark.parametrize("target", [0.5, 0.9, 0.99])
 def test_prefixes_are_shortened_until_the_target_recall(target):
     forest, draw = Forest(target_recall=target, trees=6), np.random.default_rng(1)
