@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelens.llm.documents import row_key, with_findings, with_text
+from farelens.llm.documents import with_text
 from farelens.llm.pii_detection import entity, mention_pattern, mentions, name_words
 from farelens.llm.surrogates import add_surrogates, styled_like
 from farelens.sources.workspace import stored
@@ -22,19 +22,21 @@ def replace_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
 
     Throughout the corpus, all mentions of an entity get one surrogate, each in its own case and
     grouping, and different entities get different ones. Other text, null text and all other
-    columns stay as they are.
+    columns stay as they are. Only texts that hold personal data are shuffled.
 
     ``key`` defaults to the setting ``spark.farelens.surrogateSecret``. Without either, a key is
     derived from all the personal data found, so a run repeats exactly but another corpus gets
     other surrogates. The tables left in the shared folder hold the real values: guard them, and
     the key in Spark's query plans, like the input.
     """
-    named = docs.select(row_key(), "text", name_words(F.col("text")).alias("names"))
-    listed = mentions(F.col("text"), F.col("names")).alias("mentions")
-    found = stored(named.select("row_key", "names", listed), "mentions")
-    affected = found.where(F.size("mentions") > 0).distinct()
+    text = F.col("doc.text")
+    named = docs.select(F.struct("*").alias("doc"), name_words(F.col("text")).alias("names"))
+    listed = mentions(text, F.col("names")).alias("mentions")
+    row = F.monotonically_increasing_id().alias("row")
+    found = stored(named.select("*", listed, row), "mentions")
+    is_affected = F.size("mentions") > 0
 
-    places = affected.select("row_key", F.posexplode("mentions").alias("place", "mention"))
+    places = found.select("row", F.posexplode("mentions").alias("place", "mention"))
     resolved = places.select("*", F.inline(F.array(entity(F.col("mention")))))
     entities = stored(resolved.select("kind", "value").distinct(), "entities")
     key = key or docs.sparkSession.conf.get(KEY_SETTING, None) or _key_from(entities)
@@ -42,14 +44,13 @@ def replace_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
 
     styled = styled_like(*map(F.col, ["mention", "kind", "value", "surrogate"]))
     in_order = F.sort_array(F.collect_list(F.struct("place", styled.alias("text"))))
-    edits = replaced.groupBy("row_key").agg(in_order["text"].alias("inserts"))
-    findings = affected.select("row_key", "names").join(edits, "row_key")
+    edits = replaced.groupBy("row").agg(in_order["text"].alias("inserts"))
+    affected = found.where(is_affected).join(edits.hint("shuffle_hash"), "row")
 
-    text = F.col("doc.text")
     between = F.split(text, mention_pattern(F.col("names")))
     spliced = F.zip_with(between, "inserts", lambda kept, insert: F.concat_ws("", kept, insert))
-    rewritten = F.when(F.col("inserts").isNull(), text).otherwise(F.array_join(spliced, ""))
-    return with_text(with_findings(docs, findings, "left"), rewritten)
+    rewritten = with_text(affected, F.array_join(spliced, ""))
+    return found.where(~is_affected).select("doc.*").union(rewritten)
 
 
 def _key_from(entities: DataFrame) -> str:
