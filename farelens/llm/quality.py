@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelens.llm.documents import let, lines, row_key, whole_text, with_findings, words
+from farelens.llm.documents import let, lines, row_key, whole_text, words
 from farelens.llm.label_model import ABSTAIN, APPROVE, OBJECT, fit_label_model
 from farelens.sources.workspace import stored
 
@@ -85,7 +85,22 @@ def assess_quality(
 
     Null or empty text has no words, so all rules abstain and it fails. Ids play no part.
     """
-    signals = stored(_signals(docs), "quality-signals")
+    return _judge(_signals(docs, row_key()), rules, min_probability)
+
+
+def keep_good_documents(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5
+) -> DataFrame:
+    """Return the rows that ``assess_quality`` keeps, unchanged and as often as they occur.
+
+    Each row waits for the model beside its own signals, so no text is shuffled.
+    """
+    signals = _signals(docs, F.struct("*").alias("doc"))
+    return _judge(signals, rules, min_probability).verdicts.where("kept").select("doc.*")
+
+
+def _judge(signals: DataFrame, rules: Sequence[Rule], min_probability: float) -> Assessment:
+    signals = stored(signals, "quality-signals")
     votes = [rule.vote() for rule in rules]
     model = fit_label_model(signals, votes)
 
@@ -97,17 +112,10 @@ def assess_quality(
     return Assessment(scored.withColumn("kept", kept), accuracies)
 
 
-def keep_good_documents(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5
-) -> DataFrame:
-    """Return the rows that ``assess_quality`` keeps, unchanged and as often as they occur."""
-    verdicts = assess_quality(docs, rules, min_probability).verdicts
-    return with_findings(docs, verdicts.where("kept").select("row_key").distinct()).select("doc.*")
-
-
-def _signals(docs: DataFrame) -> DataFrame:
+def _signals(docs: DataFrame, carried: Column) -> DataFrame:
+    """Return the column ``carried`` and the counts on which the rules vote."""
     text = F.col("text")
-    parts = docs.select(row_key(), whole_text().alias("text")).withColumns(
+    parts = docs.select(carried, whole_text().alias("text")).withColumns(
         {"words": words(text), "lines": F.filter(lines(text), lambda line: line.rlike(r"\S"))}
     )
     counts = {
@@ -119,7 +127,8 @@ def _signals(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
     }
     counts |= {name: F.regexp_count(text, F.lit(p)) for name, p in _COUNTED_PATTERNS.items()}
-    return parts.select("row_key", *[n.cast("long").alias(name) for name, n in counts.items()])
+    measured = [count.cast("long").alias(name) for name, count in counts.items()]
+    return parts.select(parts.columns[0], *measured)
 
 
 def _words_in_repeated_windows(all_words: Column, width: int = 3) -> Column:

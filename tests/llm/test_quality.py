@@ -18,7 +18,7 @@ from tests.llm.support import (
     with_clashes,
     without_clashes,
 )
-from tests.support import assert_matches_sql, assert_rows, frame, rows_of
+from tests.support import assert_matches_sql, assert_rows, frame, plan_of, rows_of
 
 
 def plain_signals(text):
@@ -66,6 +66,12 @@ def test_the_filter_keeps_clean_rows_as_often_as_they_occur(spark):
     assert_rows(without_clashes(kept), expected)
 
 
+def test_filtering_shuffles_no_text(spark):
+    kept = keep_good_documents(documents(spark, [(1, prose(99, 1)), (2, "short")]))
+    assert "Exchange" not in plan_of(kept)
+    assert_rows(kept, [(1, prose(99, 1))])
+
+
 def test_one_objection_is_outvoted_and_several_are_not(spark):
     # Made-up junk: shouting, and symbols after every word.
     junk = [prose(99, seed).upper().replace(" ", "!! ") for seed in range(10)]
