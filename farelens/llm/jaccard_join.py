@@ -84,9 +84,12 @@ def drop_near_duplicates(
     crowds = members.where(is_crowded)
     seats = _per_node(_seat_fully(members.where(~is_crowded)).union(_seat_scouts(crowds)))
 
-    every_node = nodes.select("row_key").join(seats, "row_key", "left")
-    distinct = stored(with_findings(docs, every_node).dropDuplicates(["row_key"]), "distinct")
-    in_company = distinct.where("node IS NOT NULL")
+    every_node = nodes.select("node", "row_key", "copies").join(
+        seats.select("node", "seats"), "node", "left"
+    )
+    least_copies = stored(with_findings(docs, every_node), "least-copies")
+    is_alone = F.col("seats").isNull() & (F.col("copies") == 1)
+    in_company = stored(least_copies.where(~is_alone).dropDuplicates(["node"]), "in-company")
     seated = in_company.select("node", "copies", "seats", _text_bytes("doc.text"))
     roots = component_roots(_link(_tiles(seated), forest).drop("n_links"))
 
@@ -98,7 +101,7 @@ def drop_near_duplicates(
 
     dropped = _name_classes(roots, nodes).where("row_key != first_of_class").select("node")
     firsts = in_company.join(dropped.hint("shuffle_hash"), "node", "left_anti")
-    return distinct.where("node IS NULL").select("doc.*").union(firsts.select("doc.*"))
+    return least_copies.where(is_alone).select("doc.*").union(firsts.select("doc.*"))
 
 
 def _text_bytes(column: str) -> Column:
