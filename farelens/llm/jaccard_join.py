@@ -167,14 +167,14 @@ def _members(nodes: DataFrame, block_nodes: int) -> DataFrame:
         .join(nodes.select("node", "row_key", "copies", "size"), "node")
     )
     members = stored(members, "members")
-    cuts = members.groupBy("leader").agg(_n_blocks(F.col("size"), block_nodes).alias("n_blocks"))
+    n_blocks = _n_blocks(F.count("*"), F.sum("size"), block_nodes)
+    cuts = members.groupBy("leader").agg(n_blocks.alias("n_blocks"))
     return members.join(stored(cuts, "cuts"), "leader")
 
 
-def _n_blocks(size: Column, block_nodes: int) -> Column:
-    """Aggregate how many blocks hold the nodes whose size isn't null."""
-    needed = F.ceil(F.greatest(F.count(size) / block_nodes, F.sum(size) / BLOCK_SHINGLES))
-    return F.least(needed, F.count(size))
+def _n_blocks(n_nodes: Column, n_shingles: Column, block_nodes: int) -> Column:
+    """How many blocks hold so many nodes with so many shingles in all."""
+    return F.least(F.ceil(F.greatest(n_nodes / block_nodes, n_shingles / BLOCK_SHINGLES)), n_nodes)
 
 
 def _seat(members: DataFrame, block: Column, first: Column, last: Column) -> DataFrame:
@@ -204,23 +204,26 @@ def _seat_scouts(members: DataFrame) -> DataFrame:
 def _seat_outsiders(members: DataFrame, roots: DataFrame, block_nodes: int) -> DataFrame:
     """Let all nodes of a neighbourhood meet, but for pairs within its largest known class.
 
-    The outsiders' blocks come first. A neighbourhood without outsiders gets no seats.
+    The outsiders' blocks come first. A neighbourhood without outsiders gets no seats. Blocks are
+    counted from the totals of classes, so a crowd's members never meet in one task to be counted.
     """
     classed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classed = stored(classed, "classed")
-    sizes = classed.groupBy("leader", "root").count()
-    largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "root"))["root"].alias("core"))
-    marked = classed.join(stored(largest, "cores"), "leader")
+    totals = F.count("*").alias("n_nodes"), F.sum("size").alias("n_shingles")
+    classes = classed.groupBy("leader", "root").agg(*totals)
+    core = F.max(F.struct("n_nodes", "root", "n_shingles"))
+    rest = F.sum("n_nodes") - core.n_nodes, F.sum("n_shingles") - core.n_shingles
+    cuts = classes.groupBy("leader").agg(
+        core.root.alias("core"),
+        _n_blocks(*rest, block_nodes).alias("outer"),
+        _n_blocks(core.n_nodes, core.n_shingles, block_nodes).alias("inner"),
+    )
 
     is_outside, outer, inner = F.col("root") != F.col("core"), F.col("outer"), F.col("inner")
-    cuts = marked.groupBy("leader").agg(
-        _n_blocks(F.when(is_outside, F.col("size")), block_nodes).alias("outer"),
-        _n_blocks(F.when(~is_outside, F.col("size")), block_nodes).alias("inner"),
-    )
     draw = F.xxhash64("node")
     block = F.when(is_outside, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
     n_met = F.when(is_outside, outer + inner).otherwise(outer)
-    unsettled = marked.join(stored(cuts.where(outer > 0), "cuts"), "leader")
+    unsettled = classed.join(stored(cuts.where(outer > 0), "cuts"), "leader")
     return _seat(unsettled, block, F.lit(0), n_met - 1)
 
 
