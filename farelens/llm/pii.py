@@ -1,7 +1,8 @@
 """Replacing personal data with surrogates, so that texts still read naturally.
 
-Covered are e-mail addresses, phone numbers, IPv4 addresses, card numbers, IBANs, US social
-security numbers, assigned passwords and tokens, and names in Latin, Cyrillic or Greek script.
+Covered are e-mail addresses, phone numbers, IPv4 and public IPv6 addresses, English street
+addresses, card numbers, IBANs, US social security numbers, assigned passwords and tokens, and
+names in Latin, Cyrillic or Greek script.
 """
 
 from __future__ import annotations

@@ -23,6 +23,7 @@ GIVEN_NAMES = {
     ("Greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης".split(),
 }
 HONORIFICS = "Mr Mrs Ms Miss Mx Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sra".split()
+STREET_TYPES = r"Street Avenue Road Lane Boulevard St\. Ave Rd Blvd".split()
 
 _ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
@@ -36,11 +37,16 @@ _PERSON = (
 )
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"\p{XDigit}{1,4}"
+_HEXTETS = rf"{_HEXTET}(?::{_HEXTET}){{0,5}}"
 _NUMBERS = {
     "iban": r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     "card": r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "ip": rf"{_OCTET}(?:\.{_OCTET}){{3}}",
+    # Only public addresses, those in 2000::/3, which leaves times and scoped names in code alone.
+    "ipv6": r"(?=[23]\p{XDigit}{3}:\p{XDigit})"
+    rf"(?:{_HEXTET}(?::{_HEXTET}){{7}}|{_HEXTETS}::{_HEXTETS})",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     r"|\+\d(?:\)?[ .-]?\(?\d){7,14}"
     # A local number, unless both parts are round, as in a range.
@@ -51,9 +57,12 @@ _CREDENTIAL = (
     r"(?<![\w+/-])(?=[\w+/-]{12})(?=[\w+/-]*\d)"
     r"""(?<=(?i:password|passwd|secret|token|api_?key)["']? {0,3}[:=] {0,3}["']?)[\w+/-]++"""
 )
+# A house number that isn't a recent year, and a street's name. The type of street stays.
+_HOUSE = rf"(?!(?:19|20)\d\d )[1-9]\d{{0,4}}[A-Z]?(?: {_NAME_WORD}){{1,3}}"
+_STREET = rf"{_HOUSE}(?= (?:{'|'.join(STREET_TYPES)}){_END})"
 _STRUCTURED = (
     rf"{_EMAIL}|{_CREDENTIAL}"
-    rf"|(?=[\d+(A-Z]){_NUMBER_START}(?:{'|'.join(_NUMBERS.values())}){_NUMBER_END}"
+    rf"|(?=[\d+(A-Z]){_NUMBER_START}(?:{'|'.join(_NUMBERS.values())}|{_STREET}){_NUMBER_END}"
 )
 _COUNTRY_CODE = r"^\+(?:1|\d{1,3}(?=\D)|\d\d)"
 
@@ -86,14 +95,25 @@ def mentions(text: Column, names: Column) -> Column:
 def entity(mention: Column) -> Column:
     """A mention's ``kind`` and its ``value``, in which case and grouping no longer show."""
     kinds = F.when(mention.contains("@"), "email")
-    for kind, pattern in _NUMBERS.items():
+    for kind, pattern in (_NUMBERS | {"street": _HOUSE}).items():
         kinds = kinds.when(mention.rlike(f"^(?:{pattern})$"), kind)
     kinds = kinds.when(mention.rlike(r"\d"), "credential")
     kinds = kinds.when(mention.isin(_ALL_GIVEN_NAMES), "given_name").otherwise("family_name")
 
     def with_value(kind: Column) -> Column:
         ungrouped = F.regexp_replace(mention, rf"{_COUNTRY_CODE}|\W", "")
-        value = F.lower(F.when(kind.isin(*GROUPED_KINDS), ungrouped).otherwise(mention))
-        return F.struct(kind.alias("kind"), value.alias("value"))
+        value = (
+            F.when(kind.isin(*GROUPED_KINDS), ungrouped)
+            .when(kind == "ipv6", _with_all_groups(mention))
+            .otherwise(mention)
+        )
+        return F.struct(kind.alias("kind"), F.lower(value).alias("value"))
 
     return let(kinds, with_value)
+
+
+def _with_all_groups(address: Column) -> Column:
+    """Write an IPv6 address without ``::`` and without leading zeros."""
+    left_out = F.repeat(F.lit(":0"), 9 - F.size(F.split(address, ":")))
+    whole = F.replace(address, F.lit("::"), F.concat(left_out, F.lit(":")))
+    return F.regexp_replace(whole, r"\b0+(?=\w)", "")

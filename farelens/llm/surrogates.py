@@ -61,14 +61,31 @@ def styled_like(mention: Column, kind: Column, value: Column, surrogate: Column)
     grouped = F.concat_ws(
         "", F.transform(F.split(mention, ""), regrouped), F.substr(surrogate, F.length(value) + 1)
     )
+    spelled = (
+        F.when(kind.isin(*GROUPED_KINDS), grouped)
+        .when(kind == "ipv6", _abbreviated_like(mention, surrogate))
+        .otherwise(surrogate)
+    )
     cased = F.zip_with(
         F.split(mention, ""),
-        F.split(F.when(kind.isin(*GROUPED_KINDS), grouped).otherwise(surrogate), ""),
+        F.split(spelled, ""),
         lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new),
     )
     return F.array_join(cased, "")
 
 
+def _abbreviated_like(mention: Column, address: Column) -> Column:
+    """Write an IPv6 address with the case, the leading zeros and the ``::`` of a mention."""
+    written = F.split(mention, ":")
+    groups = F.split(F.when(mention == F.lower(mention), address).otherwise(F.upper(address)), ":")
+
+    def group(old: Column, at: Column) -> Column:
+        skipped = F.when(at >= F.array_position(written, ""), F.size(groups) - F.size(written))
+        return F.lpad(groups[at + skipped.otherwise(0)], F.length(old), "0")
+
+    return F.array_join(F.transform(written, group), ":")
+
+
 def _redrawn(entities: DataFrame, key: str) -> DataFrame:
     """Return the entities whose first draw collides, each with the later draw that it gets."""
     real = entities.select("kind", F.col("value").alias("surrogate"))
@@ -123,12 +140,16 @@ def _draw_surrogate(key: str, attempt: int) -> Column:
         return (
             F.when(kind == "card", _card(F.left(value, F.lit(1)), F.substr(fresh, F.lit(3))))
             .when(kind == "iban", _iban(F.left(value, F.lit(2)), F.substr(fresh, F.lit(5))))
+            .when(kind == "street", F.regexp_replace(fresh, "^0", "1"))
             .otherwise(F.concat(fresh, ending))
         )
 
     def from_seed(seed: Column) -> Column:
-        address = F.when(kind == "ip", _ip_address(value, seed, keep_widths=growth == 0))
-        return address.otherwise(let(_scramble(stem, seed), finished))
+        return (
+            F.when(kind == "ip", _ip_address(value, seed, keep_widths=growth == 0))
+            .when(kind == "ipv6", _ipv6_address(value, seed))
+            .otherwise(let(_scramble(stem, seed), finished))
+        )
 
     seed = F.sha2(F.concat_ws("\n", F.lit(key), kind, F.lit(str(attempt)), value), 256)
     return let(seed, from_seed)
@@ -165,6 +186,21 @@ def _ip_address(address: Column, seed: Column, keep_widths: bool) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), octet), ".")
 
 
+def _ipv6_address(address: Column, seed: Column) -> Column:
+    """Draw a public address with the same widths and zero groups, so that every spelling fits."""
+
+    def group(old: Column, at: Column) -> Column:
+        lowest = F.lit([0x1, 0x10, 0x100, 0x1000])[F.length(old) - 1]
+        number = (
+            F.when(at == 0, 0x2000 + _below(F.lit(0x2000), seed, at))
+            .when(old == "0", 0)
+            .otherwise(lowest + _below(15 * lowest, seed, at))
+        )
+        return F.lower(F.hex(number))
+
+    return F.array_join(F.transform(F.split(address, ":"), group), ":")
+
+
 def _card(network: Column, account: Column) -> Column:
     """Append the Luhn check digit."""
     number = F.concat(network, account)

@@ -25,6 +25,9 @@ TEXTS = {
     "card": "4111 1111 1111 1111|4111111111111111|3782-822463-10005",
     "iban": "DE89 3704 0044 0532 0130 00|DE89370400440532013000|GB82WEST12345698765432",
     "ip": "192.0.2.14|192.0.2.15",
+    "ipv6": "2001:db8::a:1|2001:0DB8:0000:0:0:0:000A:0001|2001:db8:0::0a:1|2001:db8:a::1|2001:0::0",
+    "overlong": "2001:1:2:3:4:5::6:7:8:9",
+    "street": "48B Fennimore Street|48B Fennimore St.|7 Upper Quenby Road",
     "ssn": "078-05-1120",
     "credential": "Password: 'Xk29-mmQ7_zz81'",
     "latin": "Mary Quenneville|John F. Quenneville|Dr. McAdoo-Fenn|Quenneville|Mary",
@@ -32,6 +35,7 @@ TEXTS = {
     "cyrillic": "Ольга Петрова|Иван Сидоров|иван@пример.рф",
     "greek": "Ελένη Παπαδάκου",
     "clean": "1.2.3.4.5 of May 2019-03-10, 3.1415926535897932, 800-1200, 300.1.1.1; Mary had Fenn.",
+    "harmless": "At 12:30:45, face::add(a[2000::2]) ran; in 2008 Wall Street had 3 Red Roadsters.",
 }
 
 
@@ -54,7 +58,7 @@ def new(spark):
     return {name: text.split("|") for name, text in zip(TEXTS, rewritten, strict=True)}
 
 
-@pytest.mark.parametrize("kind", ["email", "phone", "card", "iban", "ip", "ssn", "credential"])
+@pytest.mark.parametrize("kind", "email phone card iban ip street ssn credential".split())
 def test_a_surrogate_has_the_format_but_not_the_value(new, kind):
     for real, surrogate in zip(TEXTS[kind].split("|"), new[kind], strict=True):
         assert surrogate != real and shape(surrogate) == shape(real)
@@ -81,6 +85,21 @@ def test_surrogates_are_valid_values_of_their_type(new):
     assert new["email"][0].endswith(".org") and new["credential"][0].startswith("Password: '")
 
 
+def test_every_spelling_of_an_ipv6_address_gets_one_surrogate_in_that_spelling(new):
+    real, made = ([*map(ipaddress.IPv6Address, s)] for s in (TEXTS["ipv6"].split("|"), new["ipv6"]))
+    assert made[0] == made[1] == made[2] and len({*made, *real}) == 6
+    assert all(address in ipaddress.IPv6Network("2000::/3") for address in made)
+    assert new["ipv6"][1] == new["ipv6"][1].upper()
+    for kind in ("ipv6", "overlong"):
+        assert re.sub(r"\w", "x", "|".join(new[kind])) == re.sub(r"\w", "x", TEXTS[kind])
+
+
+def test_a_street_keeps_its_type_and_stays_linked_when_that_is_abbreviated(new):
+    full, abbreviated, other = new["street"]
+    assert full.removesuffix(" Street") == abbreviated.removesuffix(" St.")
+    assert re.fullmatch(r"[1-9] \w+ \w+ Road", other) and "Quenby" not in other
+
+
 def test_names_keep_their_gender_and_script(new):
     people = [*new["latin"][:2], *new["cyrillic"][:2], *new["greek"]]
     for person, names in zip(people, GIVEN_NAMES.values(), strict=False):
@@ -96,6 +115,7 @@ def test_names_keep_their_gender_and_script(new):
 
 def test_look_alikes_are_left_alone(new):
     assert new["clean"] == [TEXTS["clean"]]
+    assert new["harmless"] == [TEXTS["harmless"]]
 
 
 def test_crowded_formats_still_get_distinct_surrogates_that_are_nobodys_own(spark, as_if_large):
