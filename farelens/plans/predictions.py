@@ -55,6 +55,10 @@ def yellow_tip_predictions(delivery: CsvDelivery, report_dir: str) -> DataFrame:
 
 def green_payment_predictions(delivery: CsvDelivery, report_dir: str) -> DataFrame:
     """Fit one payment model per green vintage and predict the type of every scoring trip."""
-    models = fit_payment_models(labelled_trips(delivery.read_vintages))
+    steps = [
+        lambda: fit_payment_models(labelled_trips(delivery.read_vintages)),
+        partial(delivery.read_vintages, "green_scoring"),
+    ]
+    models, trips = run_together(delivery.spark, steps)
     store_reports(delivery.spark, report_dir, {"coefficients": models.coefficient_table})
-    return predict_payment_types(delivery.read_vintages("green_scoring"), models)
+    return predict_payment_types(trips, models)
