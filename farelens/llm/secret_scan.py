@@ -30,9 +30,10 @@ def find_secrets(
 ) -> DataFrame:
     """Return every row's ``doc_id`` and ``spans``: the ``kind``, ``start`` and ``end`` of secrets.
 
-    Each of ``PATTERNS`` gives its leftmost matches that don't overlap. The kind ``random`` is
-    added for any run of at least ``min_length`` key characters that is 2^``min_bits`` times as
-    likely to be random as ordinary, unless those matches already cover it.
+    Each of ``PATTERNS`` gives its leftmost matches that don't overlap. A span is the whole match,
+    so an assignment runs from its keyword to the end of its value. The kind ``random`` is added
+    for any run of at least ``min_length`` key characters that is 2^``min_bits`` times as likely to
+    be random as ordinary, unless those matches already cover it.
 
     Positions count code points, and ends are exclusive. Spans are ordered by start, and ties by
     the order of the kinds. Null or empty text has none. Null ids and repeated rows are scanned too.
@@ -41,7 +42,7 @@ def find_secrets(
 
     def spans_of(text: str) -> list[tuple[str, int, int]]:
         spans = [
-            (kind, *match.span(1))
+            (kind, *match.span())
             for kind, (pattern, least) in PATTERNS.items()
             for match in re.finditer(pattern, text)
             if len(match[1]) >= least
