@@ -56,6 +56,8 @@ def cut_pieces(
         for doc_ids, texts in (batch.columns for batch in batches):
             for some in text_slices(texts):
                 yield _pieces(doc_ids[some], encoder()(texts[some]), end_id, capacity)
+                # Arrow keeps freed memory, and Spark keeps this worker while other stages run.
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select("doc_id", whole_text().alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()

@@ -67,13 +67,28 @@ class SegmentEncoder:
 
     def __call__(self, texts: pa.ListArray) -> pa.ListArray:
         """Return the ids of texts that are given as lists of segments."""
-        n_known = len(self._known)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._known, texts.values]))
-        ids = pa.concat_arrays([self._ids, self._encode(coded.dictionary[n_known:].to_pylist())])
+        coded = pc.dictionary_encode(texts.values)
+        places = self._places_of(coded.dictionary)
+        is_new = places < 0
+        new = coded.dictionary.filter(is_new)
+        places[is_new] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._encode(new.to_pylist())])
 
         fitting = np.searchsorted(ids.offsets.to_numpy(), _REMEMBERED_IDS, side="right") - 1
         room = min(fitting, _REMEMBERED_SEGMENTS)
-        self._known, self._ids = coded.dictionary[:room], ids[:room]
+        if room > len(self._known):
+            self._known, self._ids = pa.concat_arrays([self._known, new])[:room], ids[:room]
 
-        per_segment = ids.take(coded.indices[n_known:])
+        per_segment = ids.take(pc.take(places, coded.indices))
         return pa.ListArray.from_arrays(per_segment.offsets.take(texts.offsets), per_segment.values)
+
+    def _places_of(self, distinct: pa.Array) -> np.ndarray:
+        """Return where each segment stands among the known ones, or -1.
+
+        The hash table holds the batch's segments. One of all the known ones would take several
+        times as much memory as they do.
+        """
+        met = pc.index_in(self._known, distinct)
+        places = np.full(len(distinct), -1, np.int32)
+        places[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
+        return places

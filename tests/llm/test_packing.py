@@ -1,9 +1,11 @@
 """Cutting documents into pieces and packing them into sequences."""
 
 import math
+import mmap
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from farelens.llm.packing import (
     sum_of_squares_packing,
 )
 from farelens.llm.token_batches import SegmentEncoder, tokenizer_file
-from tests.llm.support import documents, odd_rows, stored_rows, with_clashes
+from tests.llm.support import documents, odd_rows, prose, stored_rows, with_clashes
 from tests.support import assert_rows, frame, rows_of
 
 
@@ -129,3 +131,32 @@ def test_segments_beyond_the_memory_limit_are_encoded_again(monkeypatch):
         ids = encoder(pa.array([["a", "bb", "a"], [], ["c", "c"]]))
         assert list(map(bytes, ids.to_pylist())) == [b"abba", b"", b"cc"]
     assert asked == ["a", "bb", "c", "c"]
+
+
+def test_a_batch_takes_little_memory_beside_the_remembered_segments():
+    def encode(segments):
+        return pa.array([[int(text)] for text in segments], pa.list_(pa.int32()))
+
+    encoder, pool = SegmentEncoder(encode), pa.default_memory_pool()
+    seen = pa.array([list(map(str, range(300_000)))])
+    remembered = seen.nbytes + 2 * encoder(seen).nbytes
+    before = pool.total_bytes_allocated()
+    ids = encoder(pa.array([["400000", "7", "400000"], [], ["0", "500000", "299999"]]))
+    assert ids.to_pylist() == [[400_000, 7, 400_000], [], [0, 500_000, 299_999]]
+    assert pool.total_bytes_allocated() - before < 3 * remembered
+
+
+def test_a_tokenizing_task_gives_its_working_memory_back(spark, monkeypatch):
+    def resident_bytes():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    # The task runs in this process, where its memory can be watched.
+    docs, pool = documents(spark, [(1, "")]), pa.default_memory_pool()
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda rows, task, schema: task)
+    task = cut_pieces(docs, tokenizer_file(queries.WORD_TOKENIZER), 1, word_by_word=True)
+    batch = pa.record_batch({"doc_id": range(2000), "text": [prose(900, 1)] * 2000})
+    pool.release_unused()
+    assert sum(map(len, task([batch]))) == 2000
+    held = resident_bytes()
+    pool.release_unused()
+    assert held - resident_bytes() < batch.nbytes
